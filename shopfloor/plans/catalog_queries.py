@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import catalog as cat
 from shopfloor.operators.components import connected_components, star_edges
 from shopfloor.plans.inputs import clean_catalog
+from shopfloor.plans.sql_views import CATALOG_CTES, MISSING_SQL_LIST, OFFERS, statement
 from shopfloor.schemas import CATALOG
 from shopfloor.session import fresh_location
 from shopfloor.sources import snapshots, tables
@@ -149,3 +150,52 @@ def item_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
                                            F.count_distinct("item_id").alias("n_ids"))
     return (lines.join(sizes, "component")
             .select("line_no", F.col("component").alias("cluster_id"), "cluster_size", "n_ids"))
+
+
+# Plain-SQL statements of the catalog queries (DuckDB), used by the tests.
+
+CATALOG_INGEST_SQL = statement(CATALOG_CTES, "SELECT * FROM clean_catalog")
+CATALOG_REJECTS_SQL = statement(CATALOG_CTES, """
+SELECT line_no, stock, price, stock_value IS NULL AS bad_stock, price_value IS NULL AS bad_price
+FROM tagged_lines WHERE complete AND (stock_value IS NULL OR price_value IS NULL)""")
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ({MISSING_SQL_LIST})) AS missing"
+    f" FROM stock_list"
+    for c in ("item_id", "item_name", "item_group", "stock", "price"))
+CATALOG_PREVIEW_SQL = "SELECT * FROM stock_list ORDER BY line_no LIMIT 5"
+NORMALIZE_GROUPS_SQL = statement(CATALOG_CTES, """
+SELECT line_no, item_id, item_name, lower(item_group) AS item_group, stock, price FROM clean_catalog""")
+GROUP_ITEM_COUNTS_SQL = statement(CATALOG_CTES, """
+SELECT item_group, COUNT(*) AS item_count FROM clean_catalog WHERE item_group IS NOT NULL
+GROUP BY item_group ORDER BY item_group""")
+SKU_COUNT_SQL = statement(CATALOG_CTES, """
+SELECT lower(item_group) AS group_key, COUNT(*) AS sku_count FROM clean_catalog
+WHERE item_group IS NOT NULL GROUP BY 1""")
+DISTINCT_NAMES_SQL = statement(CATALOG_CTES, """
+SELECT lower(item_group) AS group_key, item_name, MIN(line_no) AS first_line_no, COUNT(*) AS n_lines
+FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2""")
+NAME_LIST_SQL = statement(CATALOG_CTES, """
+SELECT group_key, string_agg(item_name, ', ' ORDER BY first_line_no) AS names, COUNT(*) AS n_names
+FROM (SELECT lower(item_group) AS group_key, item_name, MIN(line_no) AS first_line_no
+      FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2) d
+GROUP BY group_key""")
+GROUP_BROWSE_SQL = statement(CATALOG_CTES, "SELECT * FROM clean_catalog WHERE lower(item_group) = 'dairy'")
+ITEM_OFFERS_SQL = statement(CATALOG_CTES + [OFFERS], "SELECT * FROM offers")
+KEYWORD_SEARCH_SQL = statement(CATALOG_CTES, "SELECT * FROM clean_catalog WHERE contains(lower(item_name), 'milk')")
+DUPLICATE_CATALOG_ITEMS_SQL = statement(CATALOG_CTES, """
+SELECT lower(item_group) AS group_key, lower(item_name) AS name_key, COUNT(*) AS n_lines,
+       COUNT(DISTINCT item_id) AS n_ids, COUNT(DISTINCT price) AS n_prices,
+       MIN(price) AS min_price, MAX(price) AS max_price,
+       COUNT(DISTINCT (item_group, item_name)) AS spellings
+FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 2""")
+UNORDERABLE_LINES_SQL = statement(CATALOG_CTES, """
+SELECT line_no, item_id, item_name, stock, price FROM clean_catalog WHERE item_group IS NULL""")
+STOCK_VALUE_BY_GROUP_SQL = statement(CATALOG_CTES, """
+SELECT lower(item_group) AS group_key, COUNT(*) AS n_lines, SUM(stock) AS units,
+       SUM(stock * price) AS value, COUNT(*) FILTER (WHERE stock = 0) AS zero_lines,
+       COUNT(*) FILTER (WHERE stock < 0) AS negative_lines
+FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1""")
+SORT_BY_GROUP_SQL = statement(CATALOG_CTES, """
+SELECT row_number() OVER (ORDER BY item_group DESC NULLS LAST, line_no) AS position, *
+FROM clean_catalog""")
+SNAPSHOT_ROUNDTRIP_SQL = CATALOG_INGEST_SQL

@@ -26,3 +26,44 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
         "basket_requests": tables.read_with_arrival(spark, folder, "basket_requests"),
         "payment_attempts": tables.read_with_arrival(spark, folder, "payment_attempts"),
     })
+
+
+# Plain-SQL statements of the event queries (DuckDB), used by the tests.
+ORDER_SESSIONS_SQL = """
+WITH events AS (
+  SELECT DISTINCT order_id, seq, ts, 'request' AS kind FROM basket_requests
+  UNION ALL
+  SELECT DISTINCT order_id, seq, ts, 'payment' AS kind FROM payment_attempts),
+flagged AS (
+  SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY order_id ORDER BY ts, seq))
+                      > 1800000000 THEN 1 ELSE 0 END AS new_session
+  FROM events),
+numbered AS (
+  SELECT *, CAST(1 + SUM(new_session) OVER (PARTITION BY order_id ORDER BY ts, seq
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+              AS session_no
+  FROM flagged)
+SELECT order_id, session_no, MIN(ts) AS session_start, MAX(ts) AS session_end,
+       COUNT(*) FILTER (WHERE kind = 'request') AS n_requests,
+       COUNT(*) FILTER (WHERE kind = 'payment') AS n_payments
+FROM numbered GROUP BY 1, 2"""
+EVENT_LOG_VALIDATION_SQL = """
+WITH shared AS (
+  SELECT COUNT(*) AS n FROM (SELECT DISTINCT order_id, seq FROM basket_requests) a
+  JOIN (SELECT DISTINCT order_id, seq FROM payment_attempts) b USING (order_id, seq)),
+stats AS (
+  SELECT 'basket_requests' AS table_name, (SELECT COUNT(*) FROM basket_requests) AS n_rows,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM basket_requests)) AS n_distinct,
+         (SELECT COUNT(*) FROM (SELECT order_id, seq FROM (SELECT DISTINCT * FROM basket_requests)
+                                GROUP BY 1, 2 HAVING COUNT(*) >= 2)) AS n_key_conflicts,
+         (SELECT COUNT(*) FROM basket_requests WHERE order_id IS NULL OR seq IS NULL OR ts IS NULL)
+           AS n_null_required
+  UNION ALL
+  SELECT 'payment_attempts', (SELECT COUNT(*) FROM payment_attempts),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM payment_attempts)),
+         (SELECT COUNT(*) FROM (SELECT order_id, seq FROM (SELECT DISTINCT * FROM payment_attempts)
+                                GROUP BY 1, 2 HAVING COUNT(*) >= 2)),
+         (SELECT COUNT(*) FROM payment_attempts WHERE order_id IS NULL OR seq IS NULL OR ts IS NULL))
+SELECT table_name, n_rows, n_distinct, n_rows - n_distinct AS n_repeat_copies, n_key_conflicts,
+       (SELECT n FROM shared) AS n_shared_keys, n_null_required
+FROM stats"""

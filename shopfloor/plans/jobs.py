@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
 from shopfloor.operators import inventory as inv
-from shopfloor.operators import members
+from shopfloor.operators import events, members
 from shopfloor.schemas import CATALOG
+from shopfloor.session import fresh_location
 from shopfloor.sources import snapshots, tables
 
 
@@ -42,12 +43,6 @@ def run_catalog(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str
     }
 
 
-def group_item_counts_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """The catalog summary job; returns the per-group counts in group order."""
-    written = run_catalog(spark, tables_dir, out)
-    return spark.read.parquet(written["group_item_counts"]).orderBy("item_group")
-
-
 def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
     """Check, price, bill, settle and close every order, then commit sold stock.
 
@@ -104,6 +99,69 @@ def run_membership(spark: SparkSession, tables_dir: str, out: str,
     return {"member_roster": snapshots.write_snapshot(enrolled, f"{out}/member_roster")}
 
 
+# Jobs as queries: each runs a job into a fresh folder below the shared
+# checkpoint folder (or ``out``) and returns the main output read back.
+
+def catalog_ingest_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the clean catalog snapshot and the quarantine; return the catalog."""
+    out = out or fresh_location(spark, "catalog_ingest")
+    raw = tables.read_stock_list(spark, tables_dir)
+    snapshots.write_snapshot(cat.catalog_rejects(raw), f"{out}/catalog_rejects")
+    snapshots.write_snapshot(cat.clean_catalog(raw), f"{out}/catalog")
+    return snapshots.read_snapshot(spark, f"{out}/catalog", CATALOG)
+
+
+def catalog_summary_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The whole catalog job; returns the lines per group spelling in group order."""
+    written = run_catalog(spark, tables_dir, out or fresh_location(spark, "catalog_job"))
+    return spark.read.parquet(written["group_item_counts"]).orderBy("item_group")
+
+
+def checkout_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The whole checkout job; returns the order outcomes it wrote."""
+    written = run_checkout(spark, tables_dir, out or fresh_location(spark, "checkout_job"))
+    return spark.read.parquet(written["order_outcomes"])
+
+
+def allocated_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Commit sold stock with the allocation rule as a new catalog snapshot."""
+    out = out or fresh_location(spark, "stock_allocated")
+    clean = cat.clean_catalog(tables.read_stock_list(spark, tables_dir))
+    checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
+                               cat.item_offers(clean))
+    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
+    sold = inv.sold_quantities(co.paid_lines(activity))
+    snapshots.write_snapshot(inv.allocate_stock(clean, sold), f"{out}/stock")
+    return snapshots.read_snapshot(spark, f"{out}/stock")
+
+
+def parity_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Commit sold stock with the original name-matching rule as a new snapshot."""
+    out = out or fresh_location(spark, "stock_parity")
+    clean = cat.clean_catalog(tables.read_stock_list(spark, tables_dir))
+    checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
+                               cat.item_offers(clean))
+    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
+    snapshots.write_snapshot(inv.parity_stock(clean, co.paid_lines(activity)), f"{out}/stock")
+    return snapshots.read_snapshot(spark, f"{out}/stock")
+
+
+def enrolment_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Append accepted sign-ups as a new roster snapshot; return the roster."""
+    written = run_membership(spark, tables_dir, out or fresh_location(spark, "membership"))
+    return spark.read.parquet(written["member_roster"])
+
+
+def event_validation_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Validate the event tables, quarantining rows of conflicting keys."""
+    out = out or fresh_location(spark, "event_validation")
+    requests = tables.read_requests(spark, tables_dir)
+    payments = tables.read_payments(spark, tables_dir)
+    snapshots.write_snapshot(events.key_conflicts(requests), f"{out}/basket_requests_conflicts")
+    snapshots.write_snapshot(events.key_conflicts(payments), f"{out}/payment_attempts_conflicts")
+    return events.validate_event_tables(requests, payments)
+
+
 def main(argv: list[str] | None = None) -> None:
     from shopfloor.session import build_session
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import members
 from shopfloor.operators.components import connected_components, star_edges
+from shopfloor.plans.sql_views import utc_date_sql
 from shopfloor.sources import tables
 
 
@@ -34,3 +35,30 @@ def member_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def signup_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Membership offers answered and accepted per UTC day."""
     return members.signup_conversion_daily(tables.read_signups(spark, folder))
+
+
+# Plain-SQL statements of the membership queries (DuckDB), used by the tests.
+_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+ENROLMENT_CTE = f"""enrolled AS (
+  SELECT signup_id, joined_at, name, phone_number FROM member_roster
+  UNION ALL
+  SELECT signup_id, ts, {_strip_sql('name')}, {_strip_sql('phone_number')} FROM membership_signups
+  WHERE lower({_strip_sql('response')}) = 'yes'
+    AND signup_id NOT IN (SELECT signup_id FROM member_roster))"""
+MEMBERSHIP_ENROLMENT_SQL = f"WITH {ENROLMENT_CTE} SELECT * FROM enrolled"
+MEMBER_DUPLICATES_SQL = f"""WITH {ENROLMENT_CTE}
+SELECT phone_key, COUNT(*) AS n_members, list_sort(list(signup_id)) AS signup_ids,
+       COUNT(DISTINCT name) AS n_names
+FROM (SELECT *, regexp_replace(phone_number, '{_SPACE}', '', 'g') AS phone_key FROM enrolled) e
+WHERE phone_key IS NOT NULL AND phone_key <> '' GROUP BY phone_key HAVING COUNT(*) >= 2"""
+SIGNUP_CONVERSION_DAILY_SQL = f"""
+SELECT {utc_date_sql('ts')} AS offer_date, COUNT(*) AS n_offers,
+       COUNT(*) FILTER (WHERE lower({_strip_sql('response')}) = 'yes') AS n_accepted,
+       COUNT(*) FILTER (WHERE lower({_strip_sql('response')}) = 'yes') / COUNT(*) AS accept_rate
+FROM membership_signups GROUP BY 1"""

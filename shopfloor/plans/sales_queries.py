@@ -13,6 +13,8 @@ from shopfloor.operators import reports, sketches
 from shopfloor.operators.baskets import pair_counts
 from shopfloor.operators.forecast import forecast_item_demand
 from shopfloor.plans import inputs
+from shopfloor.plans.sql_views import (CHECK_CTES, CHECKOUT_CTES, OUTCOME_CTES, PAID_LINES, statement,
+                                       utc_date_sql, utc_hour_sql)
 
 
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +109,84 @@ def basket_pair_counts(spark: SparkSession, folder: str, min_orders: int = 3) ->
 def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Forecast daily requested units per item for the days after the history."""
     return forecast_item_demand(inputs.checks(spark, folder), horizon_days)
+
+
+# Plain-SQL statements of the sales queries (DuckDB), used by the tests.
+_D = utc_date_sql
+SALES_CTES = OUTCOME_CTES + [PAID_LINES]
+
+DAILY_SALES_SUMMARY_SQL = statement(SALES_CTES, f"""
+SELECT {_D('first_ts')} AS start_date, COUNT(*) AS n_orders,
+       COUNT(*) FILTER (WHERE outcome = 'paid') AS n_paid,
+       COUNT(*) FILTER (WHERE outcome = 'abandoned') AS n_abandoned,
+       COUNT(*) FILTER (WHERE outcome = 'empty') AS n_empty,
+       COALESCE(SUM(total_amount) FILTER (WHERE outcome = 'paid'), 0) AS revenue,
+       COALESCE(SUM((SELECT SUM(quantity) FROM paid_lines p WHERE p.order_id = o.order_id)), 0) AS units
+FROM outcomes o GROUP BY 1""")
+HOURLY_ORDER_VOLUME_SQL = statement(SALES_CTES, f"""
+SELECT {utc_hour_sql('first_ts')} AS hour, COUNT(*) AS n_orders,
+       COUNT(*) FILTER (WHERE outcome = 'paid') AS n_paid,
+       COUNT(*) FILTER (WHERE outcome = 'abandoned') AS n_abandoned,
+       COUNT(*) FILTER (WHERE outcome = 'empty') AS n_empty
+FROM outcomes GROUP BY 1""")
+ABANDONED_CART_VALUE_DAILY_SQL = statement(SALES_CTES, f"""
+SELECT {_D('last_ts')} AS last_date, COUNT(*) AS n_orders, SUM(total_amount) AS total_amount,
+       SUM(n_lines) AS n_lines
+FROM outcomes WHERE outcome = 'abandoned' GROUP BY 1""")
+BASKET_SIZE_DISTRIBUTION_SQL = statement(SALES_CTES, """
+SELECT n_lines, COUNT(*) AS n_orders, SUM(total_amount) AS total_amount
+FROM outcomes WHERE outcome = 'paid' GROUP BY 1""")
+PAYMENT_RETRY_STATS_SQL = statement(SALES_CTES, """
+SELECT n_attempts, COUNT(*) AS n_orders, SUM(total_amount) AS amount FROM (
+  SELECT o.order_id, o.total_amount,
+         (SELECT COUNT(*) FROM settled s WHERE s.order_id = o.order_id AND s.seq <= o.paid_seq) AS n_attempts
+  FROM outcomes o WHERE outcome = 'paid') t
+GROUP BY 1""")
+PAYMENT_METHOD_MIX_SQL = statement(CHECKOUT_CTES, """
+SELECT method, status, COUNT(*) AS n_attempts, SUM(amount_due) AS amount,
+       COUNT(*) FILTER (WHERE paid) AS n_paid
+FROM settled GROUP BY 1, 2""")
+CASH_CHANGE_DAILY_SQL = statement(CHECKOUT_CTES, f"""
+SELECT {_D('s.ts')} AS pay_date, COUNT(*) AS n_cash_paid, SUM(s.amount_due) AS amount,
+       SUM(s.change) AS total_change
+FROM settled s JOIN paid_at p ON p.order_id = s.order_id AND p.paid_seq = s.seq
+WHERE s.status IN ('paid_exact', 'paid_change') GROUP BY 1""")
+REVENUE_BY_GROUP_SQL = statement(SALES_CTES, """
+SELECT group_key, COUNT(DISTINCT order_id) AS n_orders, SUM(quantity) AS units, SUM(line_total) AS revenue
+FROM paid_lines GROUP BY 1""")
+REVENUE_BY_ITEM_DAILY_SQL = statement(SALES_CTES, f"""
+SELECT {_D('s.ts')} AS pay_date, l.group_key, l.name_key, SUM(l.quantity) AS units,
+       SUM(l.line_total) AS revenue, COUNT(DISTINCT l.order_id) AS n_orders
+FROM paid_lines l JOIN settled s ON s.order_id = l.order_id AND s.seq = l.paid_seq
+GROUP BY 1, 2, 3""")
+TOP_SELLING_ITEMS_SQL = statement(SALES_CTES, """
+SELECT CAST(row_number() OVER (ORDER BY units DESC, revenue DESC, group_key, name_key) AS INTEGER) AS rank,
+       group_key, name_key, units, revenue
+FROM (SELECT group_key, name_key, SUM(quantity) AS units, SUM(line_total) AS revenue
+      FROM paid_lines GROUP BY 1, 2) s
+ORDER BY rank LIMIT 20""")
+GROUP_REQUEST_FUNNEL_SQL = statement(SALES_CTES, """
+SELECT c.group_key, COUNT(*) AS n_requests,
+       COUNT(*) FILTER (WHERE status = 'unknown_item') AS n_unknown_item,
+       COUNT(*) FILTER (WHERE status = 'out_of_stock') AS n_out_of_stock,
+       COUNT(*) FILTER (WHERE status = 'accepted') AS n_accepted,
+       COALESCE(SUM(quantity) FILTER (WHERE status = 'accepted'), 0) AS units_accepted,
+       COALESCE(ANY_VALUE(s.units_sold), 0) AS units_sold,
+       COALESCE(ANY_VALUE(s.revenue), 0) AS revenue
+FROM checks c
+LEFT JOIN (SELECT group_key, SUM(quantity) AS units_sold, SUM(line_total) AS revenue
+           FROM paid_lines GROUP BY 1) s ON s.group_key = c.group_key
+WHERE status <> 'unknown_group' GROUP BY c.group_key""")
+REQUEST_STATUS_MIX_BY_GROUP_SQL = statement(CHECK_CTES, """
+SELECT group_key, status, COUNT(*) AS n_requests, COALESCE(SUM(quantity), 0) AS units
+FROM checks GROUP BY 1, 2""")
+UNKNOWN_ITEM_SEARCHES_SQL = statement(CHECK_CTES, """
+SELECT group_key, name_key, COUNT(*) AS n_requests, COUNT(DISTINCT order_id) AS n_orders
+FROM checks WHERE status = 'unknown_item' GROUP BY 1, 2""")
+BASKET_PAIR_COUNTS_SQL = statement(SALES_CTES, """
+, baskets AS (SELECT DISTINCT order_id, group_key, name_key FROM paid_lines)
+SELECT a.group_key AS item_a_group, a.name_key AS item_a_name,
+       b.group_key AS item_b_group, b.name_key AS item_b_name, COUNT(*) AS n_orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id
+ AND (a.group_key < b.group_key OR (a.group_key = b.group_key AND a.name_key < b.name_key))
+GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 3""")
