@@ -33,12 +33,15 @@ BILL_RULE = "-" * 35
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows equal in (order_id, seq) are copies.
+    """Drop redelivered copies: rows equal in (order_id, seq) are exact copies.
 
-    Deduplication is an aggregate, so copies collapse in the map-side partial
-    aggregation before anything is shuffled.
+    A whole-row ``distinct`` is a hash aggregate with no aggregate functions,
+    so copies collapse in the map-side partial aggregation before anything is
+    shuffled, however many copies one event has. (Deduplicating on the key
+    alone would keep ``first()`` of every other column, which Spark plans as
+    a slower sort-based aggregate.)
     """
-    return events.dropDuplicates(EVENT_KEYS)
+    return events.distinct()
 
 
 def checked_product(a: Column, b: Column) -> Column:
