@@ -1,8 +1,8 @@
 """shopfloor: grocery catalog, checkout, inventory and membership jobs on Spark.
 
-The package turns a single-shopper checkout program into table-at-a-time Spark
-jobs. Every typed answer of a shopper is a column, and every printed verdict is
-a ``status`` value, so one plan checks, bills and settles all orders at once.
+The package runs a grocery shop's checkout as table-at-a-time Spark jobs.
+Every typed answer of a shopper is a column, and every printed verdict is a
+``status`` value, so one plan checks, bills and settles all orders at once.
 
 Layout:
 

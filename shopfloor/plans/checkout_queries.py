@@ -57,7 +57,7 @@ def sold_quantities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_commit_parity(spark: SparkSession, folder: str) -> DataFrame:
-    """New stock under the original program's name-matching rule."""
+    """New stock under the legacy name-matching rule."""
     return inv.parity_stock(inputs.clean_catalog(spark, folder),
                             co.paid_lines(inputs.activity(spark, folder)))
 

@@ -136,7 +136,7 @@ def allocated_stock_job(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def parity_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Commit sold stock with the original name-matching rule as a new snapshot."""
+    """Commit sold stock with the legacy name-matching rule as a new snapshot."""
     out = out or fresh_location(spark, "stock_parity")
     clean = cat.clean_catalog(tables.read_stock_list(spark, tables_dir))
     checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),

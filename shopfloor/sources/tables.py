@@ -53,3 +53,37 @@ def read_with_arrival(spark: SparkSession, folder: str, name: str) -> DataFrame:
             .select("*",
                     F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.row_index").alias("row_index")))
+
+
+def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename columns by position; a wrong number of names is an error."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)
+
+
+def read_stock_sheet_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read an exported stock sheet (CSV with a header) as the raw ``stock_list``.
+
+    Every field is read as text (``NA`` and friends stay text; ``is_missing``
+    decides later) and columns are named by position, whatever the header
+    says. ``line_no`` is the line's 1-based position in file order across all
+    files, numbered by a range-partitioned sort rather than on one task.
+    Quoted line breaks need ``multi_line``, which stops Spark from splitting
+    a file between tasks, so it is off unless asked for.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from shopfloor.operators.ordering import with_global_position
+
+    text_schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(5)])
+    raw = (spark.read.schema(text_schema)
+           .options(header="true", quote='"', escape='"', nullValue=None, emptyValue="",
+                    multiLine=str(multi_line).lower(), mode="FAILFAST")
+           .csv(path))
+    named = rename_positional(raw, ["item_id", "item_name", "item_group", "stock", "price"])
+    placed = named.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_pos"))
+    numbered = with_global_position(placed, [F.col("_file"), F.col("_block"), F.col("_pos")], "line_no")
+    return numbered.select(F.col("line_no").cast("bigint"), "item_id", "item_name", "item_group", "stock", "price")

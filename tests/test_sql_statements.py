@@ -77,7 +77,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, folder_name):
+def test_matches_sql_statement(spark, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
     query, sql = CASES[name]
     df = query(spark, folder)
