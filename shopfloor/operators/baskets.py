@@ -1,9 +1,11 @@
 """Items bought together.
 
 Pairs are formed inside one paid order, which is bounded by what one shopper
-buys in a session. Items bought in fewer than ``min_orders`` paid orders cannot
-reach the threshold in any pair, so they are dropped before pairing (the
-Apriori pruning step); that keeps the pair stage to frequent items only.
+buys in a session. Each order's distinct items are gathered into one sorted
+array on the order partitioning the checkout already has, and the pairs
+``(items[i], items[j])``, ``i < j``, are generated with higher-order array
+functions, so there is no self-join and no extra shuffle before the pair
+count. Pair counts then combine map-side before the only shuffle.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ ITEM_KEYS = ["group_key", "name_key"]
 
 def pair_counts(paid: DataFrame, min_orders: int = 3) -> DataFrame:
     """Unordered item pairs with the number of paid orders holding both."""
-    baskets = paid.select("order_id", *ITEM_KEYS).distinct()
-    frequent = (baskets.groupBy(*ITEM_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= min_orders).drop("_n"))
-    kept = baskets.join(frequent, ITEM_KEYS, "left_semi")
-    a = kept.select("order_id", F.col("group_key").alias("item_a_group"), F.col("name_key").alias("item_a_name"))
-    b = kept.select("order_id", F.col("group_key").alias("item_b_group"), F.col("name_key").alias("item_b_name"))
-    first = (F.col("item_a_group") < F.col("item_b_group")) | (
-        (F.col("item_a_group") == F.col("item_b_group")) & (F.col("item_a_name") < F.col("item_b_name")))
-    return (a.join(b, "order_id").where(first)
-            .groupBy("item_a_group", "item_a_name", "item_b_group", "item_b_name")
+    baskets = (paid.groupBy("order_id")
+               .agg(F.array_sort(F.collect_set(F.struct(*ITEM_KEYS))).alias("_items"))
+               .where(F.size("_items") >= 2))
+    n = F.size("_items")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(0), n - 2),
+        lambda i: F.transform(F.sequence(i + 1, n - 1),
+                              lambda j: F.struct(F.col("_items")[i].alias("a"), F.col("_items")[j].alias("b")))))
+    return (baskets.select(F.explode(pairs).alias("_p"))
+            .groupBy(F.col("_p.a.group_key").alias("item_a_group"), F.col("_p.a.name_key").alias("item_a_name"),
+                     F.col("_p.b.group_key").alias("item_b_group"), F.col("_p.b.name_key").alias("item_b_name"))
             .agg(F.count(F.lit(1)).alias("n_orders"))
             .where(F.col("n_orders") >= min_orders))

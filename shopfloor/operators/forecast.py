@@ -34,14 +34,18 @@ def daily_item_demand(checks: DataFrame) -> DataFrame:
 
 
 def forecast_from_daily(daily: DataFrame, horizon_days: int = 7, level_days: int = 28,
-                        season_weeks: int = 8, weekday_weight: float = 0.5) -> DataFrame:
+                        season_weeks: int = 8, weekday_weight: float = 0.5,
+                        history: DataFrame | None = None) -> DataFrame:
     """Forecast rows (item, forecast_date) from a daily demand table.
 
-    The history runs from the first to the last day present in ``daily``;
-    both ends come from scalar subqueries over it.
+    The history runs from the first to the last ``day`` of ``history`` (by
+    default ``daily`` itself); both ends are scalar subqueries. Passing the
+    request log's days lets the span come from a one-column scan, and counts
+    trailing days without any demand as zero days.
     """
-    first_day = daily.select(F.min("day")).scalar()
-    last_day = daily.select(F.max("day")).scalar()
+    span = daily if history is None else history
+    first_day = span.select(F.min("day")).scalar()
+    last_day = span.select(F.max("day")).scalar()
     level_start = F.greatest(first_day, F.date_sub(last_day, level_days - 1))
     season_start = F.greatest(first_day, F.date_sub(last_day, 7 * season_weeks - 1))
     level_len = F.datediff(last_day, level_start) + 1
@@ -73,6 +77,12 @@ def forecast_from_daily(daily: DataFrame, horizon_days: int = 7, level_days: int
     )
 
 
-def forecast_item_demand(checks: DataFrame, horizon_days: int = 7, **kwargs) -> DataFrame:
-    """Forecast daily requested units per item for the days after the history."""
-    return forecast_from_daily(daily_item_demand(checks), horizon_days, **kwargs)
+def forecast_item_demand(checks: DataFrame, horizon_days: int = 7, request_log: DataFrame | None = None,
+                         **kwargs) -> DataFrame:
+    """Forecast daily requested units per item for the days after the history.
+
+    ``request_log`` (any frame with ``ts``, such as the raw requests) sets the
+    history span; by default it is the span of the demand itself.
+    """
+    history = None if request_log is None else request_log.select(utc_date("ts").alias("day"))
+    return forecast_from_daily(daily_item_demand(checks), horizon_days, history=history, **kwargs)

@@ -13,6 +13,7 @@ from shopfloor.operators import reports, sketches
 from shopfloor.operators.baskets import pair_counts
 from shopfloor.operators.forecast import forecast_item_demand
 from shopfloor.plans import inputs
+from shopfloor.sources import tables
 from shopfloor.plans.sql_views import (CHECK_CTES, CHECKOUT_CTES, OUTCOME_CTES, PAID_LINES, statement,
                                        utc_date_sql, utc_hour_sql)
 
@@ -108,7 +109,8 @@ def basket_pair_counts(spark: SparkSession, folder: str, min_orders: int = 3) ->
 
 def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Forecast daily requested units per item for the days after the history."""
-    return forecast_item_demand(inputs.checks(spark, folder), horizon_days)
+    return forecast_item_demand(inputs.checks(spark, folder), horizon_days,
+                                request_log=tables.read_requests(spark, folder))
 
 
 # Plain-SQL statements of the sales queries (DuckDB), used by the tests.

@@ -30,7 +30,7 @@ from shopfloor.operators import inventory as inv
 from shopfloor.operators import members
 from shopfloor.operators.catalog import item_offers
 from shopfloor.operators.events import EVENT_LOG_COLUMNS, event_log
-from shopfloor.schemas import BASKET_REQUESTS, MEMBERSHIP_SIGNUPS, PAYMENT_ATTEMPTS
+from shopfloor.schemas import BASKET_REQUESTS, CATALOG, MEMBERSHIP_SIGNUPS, PAYMENT_ATTEMPTS
 from shopfloor.sources import snapshots
 
 DEFAULT_DELAY = "3 days"
@@ -98,10 +98,12 @@ def settle_sessions(batch: DataFrame, offers: DataFrame) -> DataFrame:
 class CheckoutSink:
     """foreachBatch sink of the streaming checkout.
 
-    Per batch it writes the sessions' event state once, derives closed
-    sessions, counted lines, settled attempts and sold quantities from that
-    written table, then commits new stock from the opening catalog and all
-    sold rows so far as a new stock snapshot.
+    Per batch it writes the closed sessions' event state once (every request
+    and attempt with its status, bill, settlement and ``counted`` flag), then
+    the session outcomes and the sold rows derived from that written table,
+    and finally commits new stock from the opening catalog and all sold rows
+    so far as a new stock snapshot. Counted lines and settled attempts are
+    read from the event state (``read_counted_lines``, ``read_settled_attempts``).
     """
 
     def __init__(self, catalog: DataFrame, out: str):
@@ -116,15 +118,6 @@ class CheckoutSink:
             events = spark.read.parquet(written)
             summary = co.order_summary(events, SESSION_KEYS)
             snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
-            snapshots.write_batch_once(
-                co.counted_lines(events).select(*SESSION_KEYS, *co.CART_LINE_COLUMNS[1:]),
-                f"{self.out}/counted_lines", batch_id)
-            settled = events.where(F.col("billed") & (F.col("paid_seq").isNull()
-                                                      | (F.col("seq") <= F.col("paid_seq"))))
-            snapshots.write_batch_once(
-                settled.select(*SESSION_KEYS, "seq", "method", "confirmation", "cash_raw",
-                               "amount_due", "status", "paid", "change"),
-                f"{self.out}/settled_attempts", batch_id)
             sold = co.paid_lines(events).select("group_key", "name_key", "quantity", "order_id")
             snapshots.write_batch_once(sold, f"{self.out}/sold", batch_id)
         self.commit_stock(spark)
@@ -135,9 +128,43 @@ class CheckoutSink:
         return snapshots.write_snapshot(inv.allocate_stock(self.catalog, sold), f"{self.out}/stock")
 
 
+def _read_events(spark: SparkSession, out: str) -> DataFrame:
+    paths = snapshots.committed_batches(spark, f"{out.rstrip('/')}/events")
+    return spark.read.parquet(*paths)
+
+
+def read_counted_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Counted cart lines of every closed session."""
+    return co.counted_lines(_read_events(spark, out)).select(*SESSION_KEYS, *co.CART_LINE_COLUMNS[1:])
+
+
+def read_settled_attempts(spark: SparkSession, out: str) -> DataFrame:
+    """Settled attempts of every closed session, up to its first success."""
+    events = _read_events(spark, out)
+    return (events.where(F.col("billed") & (F.col("paid_seq").isNull() | (F.col("seq") <= F.col("paid_seq"))))
+            .select(*SESSION_KEYS, "seq", "method", "confirmation", "cash_raw",
+                    "amount_due", "status", "paid", "change"))
+
+
 SOLD_SCHEMA = "group_key string, name_key string, quantity bigint, order_id bigint"
 
 
+def opening_catalog(catalog: DataFrame, out: str) -> DataFrame:
+    """The opening stock, written once as a snapshot and read back.
+
+    Every micro-batch checks requests against it and allocates sold stock
+    from it; reading the written snapshot avoids re-cleaning the stock sheet
+    in every batch. A restarted stream reuses the snapshot already written.
+    """
+    spark = catalog.sparkSession
+    table = f"{out.rstrip('/')}/opening_catalog"
+    try:
+        return snapshots.read_snapshot(spark, table, CATALOG)
+    except FileNotFoundError:
+        snapshots.write_snapshot(catalog, table)
+        return snapshots.read_snapshot(spark, table, CATALOG)
+
+
 def start_checkout_stream(spark: SparkSession, requests_path: str, payments_path: str,
                           catalog: DataFrame, out: str, checkpoint: str,
                           gap_minutes: int = DEFAULT_GAP_MINUTES, delay: str = DEFAULT_DELAY,
@@ -146,7 +173,7 @@ def start_checkout_stream(spark: SparkSession, requests_path: str, payments_path
     """Start the streaming checkout; ``catalog`` is the clean catalog (opening stock)."""
     events = order_event_stream(spark, requests_path, payments_path, delay, max_files_per_trigger)
     sessions = checkout_sessions(events, gap_minutes)
-    sink = CheckoutSink(catalog, out)
+    sink = CheckoutSink(opening_catalog(catalog, out), out)
     return (_writer(sessions, checkpoint, available_now)
             .outputMode("append").foreachBatch(sink).start())
 
