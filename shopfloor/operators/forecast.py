@@ -86,3 +86,21 @@ def forecast_item_demand(checks: DataFrame, horizon_days: int = 7, request_log:
     """
     history = None if request_log is None else request_log.select(utc_date("ts").alias("day"))
     return forecast_from_daily(daily_item_demand(checks), horizon_days, history=history, **kwargs)
+
+
+def restock_suggestions(forecast: DataFrame, stock: DataFrame) -> DataFrame:
+    """Items whose forecast demand over the horizon exceeds the stock left.
+
+    ``stock`` is a committed stock table (``stock_after`` per clean line);
+    stock left is the sum of its positive ``stock_after`` per item. Returns
+    one row per short item with ``reorder_units``, the shortfall rounded up.
+    """
+    left = (stock.where(F.col("item_group").isNotNull())
+            .groupBy(F.lower("item_group").alias("group_key"), F.lower("item_name").alias("name_key"))
+            .agg(F.sum(F.greatest(F.col("stock_after"), F.lit(0))).alias("stock_left")))
+    demand = forecast.groupBy(*ITEM_KEYS).agg(F.sum("forecast_units").alias("forecast_units"))
+    joined = demand.join(left, ITEM_KEYS, "left").withColumn(
+        "stock_left", F.coalesce(F.col("stock_left"), F.lit(0)))
+    return (joined.where(F.col("forecast_units") > F.col("stock_left"))
+            .select(*ITEM_KEYS, "stock_left", "forecast_units",
+                    F.ceil(F.col("forecast_units") - F.col("stock_left")).cast("bigint").alias("reorder_units")))

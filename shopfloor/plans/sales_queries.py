@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shopfloor.operators import checkout as co
 from shopfloor.operators import reports, sketches
 from shopfloor.operators.baskets import pair_counts
-from shopfloor.operators.forecast import forecast_item_demand
+from shopfloor.operators import inventory as inv
+from shopfloor.operators.forecast import forecast_item_demand, restock_suggestions as suggest_restock
 from shopfloor.plans import inputs
 from shopfloor.sources import tables
 from shopfloor.plans.sql_views import (CHECK_CTES, CHECKOUT_CTES, OUTCOME_CTES, PAID_LINES, statement,
@@ -113,6 +114,15 @@ def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7
                                 request_log=tables.read_requests(spark, folder))
 
 
+def restock_suggestions(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
+    """Items to reorder: next week's forecast demand beyond the stock left after paid sales."""
+    checks = inputs.checks(spark, folder)
+    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder))
+    stock = inv.allocate_stock(inputs.clean_catalog(spark, folder), inv.sold_quantities(co.paid_lines(activity)))
+    forecast = forecast_item_demand(checks, horizon_days, request_log=tables.read_requests(spark, folder))
+    return suggest_restock(forecast, stock)
+
+
 # Plain-SQL statements of the sales queries (DuckDB), used by the tests.
 _D = utc_date_sql
 SALES_CTES = OUTCOME_CTES + [PAID_LINES]

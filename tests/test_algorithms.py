@@ -160,3 +160,25 @@ def test_pair_counts_never_pair_an_item_with_itself(spark, sf001):
     same = pairs.where((F.col("item_a_group") == F.col("item_b_group")) & (F.col("item_a_name") == F.col("item_b_name")))
     assert same.count() == 0
     assert pairs.where(F.col("n_orders") < 3).count() == 0
+
+
+def test_restock_suggestions_cover_every_short_item(spark, sf001):
+    from shopfloor.operators import checkout as co
+    from shopfloor.operators import inventory as inv
+    from shopfloor.operators.forecast import forecast_item_demand
+    from shopfloor.sources import tables
+
+    checks = inputs.checks(spark, sf001)
+    activity = co.order_activity(checks, inputs.distinct_payments(spark, sf001))
+    stock = inv.allocate_stock(inputs.clean_catalog(spark, sf001), inv.sold_quantities(co.paid_lines(activity)))
+    forecast = forecast_item_demand(checks, 7, request_log=tables.read_requests(spark, sf001))
+    week = {}
+    for r in forecast.collect():
+        week[(r.group_key, r.name_key)] = week.get((r.group_key, r.name_key), 0.0) + r.forecast_units
+    left = {}
+    for r in stock.where("item_group IS NOT NULL").collect():
+        key = (r.item_group.lower(), r.item_name.lower())
+        left[key] = left.get(key, 0) + max(r.stock_after, 0)
+    expected = {k: math.ceil(v - left.get(k, 0)) for k, v in week.items() if v > left.get(k, 0)}
+    got = {(r.group_key, r.name_key): r.reorder_units for r in sq.restock_suggestions(spark, sf001).collect()}
+    assert got == expected
