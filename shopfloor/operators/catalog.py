@@ -18,19 +18,34 @@ TEXT_COLUMNS = ["item_id", "item_name", "item_group", "stock", "price"]
 REQUIRED_COLUMNS = ["item_id", "item_name", "stock", "price"]
 
 
+def is_complete(required=REQUIRED_COLUMNS):
+    """True when every required field is present (not null, not a missing token)."""
+    complete = None
+    for name in required:
+        present = ~is_missing(name)
+        complete = present if complete is None else complete & present
+    return complete
+
+
+def drop_incomplete(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
+    """Lines with every required field present; the group is not required."""
+    return raw.where(is_complete(required))
+
+
+def cast_integers(df: DataFrame, cols=("stock", "price")) -> DataFrame:
+    """Replace text columns by whole numbers truncated toward zero (null when not numeric)."""
+    return df.withColumns({c: whole_number(c) for c in cols})
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Tag every stock-sheet line with what cleaning will do to it.
 
     Adds ``complete`` (all required fields present), ``stock_value`` and
     ``price_value`` (whole numbers, null when the text is not a number).
     """
-    complete = None
-    for name in REQUIRED_COLUMNS:
-        present = ~is_missing(name)
-        complete = present if complete is None else complete & present
     return raw.select(
         *CATALOG_COLUMNS,
-        complete.alias("complete"),
+        is_complete().alias("complete"),
         whole_number("stock").alias("stock_value"),
         whole_number("price").alias("price_value"),
     )
@@ -40,16 +55,17 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     """Drop incomplete lines, keep numeric ones, truncate stock and price.
 
     ``item_group`` is not required: a line without a group stays in the
-    catalog (it counts as stock) but no request can reach it.
+    catalog (it counts as stock) but no request can reach it. Missing-value
+    tokens in the group become null.
     """
-    tagged = classify_lines(raw)
-    return (tagged
-            .where(F.col("complete") & F.col("stock_value").isNotNull()
-                   & F.col("price_value").isNotNull())
-            .select("line_no", "item_id", "item_name",
-                    blank_to_null("item_group").alias("item_group"),
-                    F.col("stock_value").alias("stock"),
-                    F.col("price_value").alias("price")))
+    numeric = cast_integers(drop_incomplete(raw.select(*CATALOG_COLUMNS)))
+    return (numeric.where(F.col("stock").isNotNull() & F.col("price").isNotNull())
+            .withColumn("item_group", blank_to_null("item_group")))
+
+
+def list_products(catalog: DataFrame) -> DataFrame:
+    """Every saleable line with its five catalog fields, zero stock included."""
+    return catalog.select(*CATALOG_COLUMNS)
 
 
 def catalog_rejects(raw: DataFrame) -> DataFrame:

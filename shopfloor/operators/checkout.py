@@ -63,6 +63,22 @@ def request_checks(requests: DataFrame, offers: DataFrame) -> DataFrame:
     smaller than the requests; adaptive execution broadcasts them once their
     real size is known, and otherwise splits the hot item's partition.
     """
+    joined = match_requests(requests, offers)
+    q = F.col("quantity")
+    status = (F.when(F.col("_group_known").isNull(), "unknown_group")
+              .when(F.col("_item_known").isNull(), "unknown_item")
+              .when(q.isNull(), "invalid_quantity")
+              .when(q > F.col("available"), "out_of_stock")
+              .otherwise("accepted"))
+    return joined.withColumn("status", status).drop("_item_known", "_group_known")
+
+
+def match_requests(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """Requests with lower-cased keys, parsed quantity and their item's offer.
+
+    Adds ``available`` and ``unit_price`` (null when no offer matches),
+    ``_item_known`` and ``_group_known`` flags.
+    """
     reqs = requests.select(
         *[c for c in requests.columns if c not in ("group_key", "name_key", "quantity")],
         F.lower("item_group").alias("group_key"),
@@ -71,15 +87,8 @@ def request_checks(requests: DataFrame, offers: DataFrame) -> DataFrame:
     items = offers.select("group_key", "name_key", "available", "unit_price",
                           F.lit(True).alias("_item_known"))
     groups = offers.select("group_key").distinct().withColumn("_group_known", F.lit(True))
-    joined = (reqs.join(items, ["group_key", "name_key"], "left")
-              .join(groups, ["group_key"], "left"))
-    q = F.col("quantity")
-    status = (F.when(F.col("_group_known").isNull(), "unknown_group")
-              .when(F.col("_item_known").isNull(), "unknown_item")
-              .when(q.isNull(), "invalid_quantity")
-              .when(q > F.col("available"), "out_of_stock")
-              .otherwise("accepted"))
-    return joined.withColumn("status", status).drop("_item_known", "_group_known")
+    return (reqs.join(items, ["group_key", "name_key"], "left")
+            .join(groups, ["group_key"], "left"))
 
 
 REQUEST_CHECK_COLUMNS = ["order_id", "seq", "group_key", "name_key", "quantity",

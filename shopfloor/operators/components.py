@@ -57,9 +57,9 @@ def connected_components(entities: DataFrame, entity: str, edges: DataFrame,
                   .select("node", F.least(F.col("label"), F.coalesce(F.col("_gl"), F.col("label"))).alias("label")))
         if rounds % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        settled = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+                   .where(F.col("label") != F.col("_old")).isEmpty())
         labels = jumped
-        if changed == 0:
+        if settled:
             break
     return labels.select(F.col("node").alias(entity), F.col("label").alias("component"))
