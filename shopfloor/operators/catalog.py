@@ -252,7 +252,7 @@ def sort_by_group(catalog: DataFrame) -> DataFrame:
         catalog.select(*CATALOG_COLUMNS),
         [F.col("item_group").desc_nulls_last(), F.col("line_no").asc()],
         "position")
-    return ordered.select("position", *CATALOG_COLUMNS)
+    return ordered.select("position", *CATALOG_COLUMNS).orderBy("position")
 
 
 

@@ -1,12 +1,12 @@
 """Checkout operators: check requests, price cart lines, bill, settle, close.
 
-All orders are processed at once. The plan shuffles the events once by order:
-requests (joined to the item offers) and payment attempts are unioned,
-partitioned by the order key and ordered by ``seq``. One pass of window
-functions then gives every attempt its bill (the running cart total), settles
-it, finds the first successful payment and marks which cart lines count. The
-per-order summary is an aggregate over the same partitioning, so it needs no
-further shuffle.
+All orders are processed at once. Requests (joined to the item offers) and
+payment attempts are unioned and shuffled once, by order and block of
+``seq``. A blocked running sum gives every attempt its bill (the cart built
+before it); the attempt is settled, the order's first successful payment is
+found and the counted cart lines are marked, all on that partitioning. Per
+order summaries are aggregates with map-side partial aggregation, so no
+order, however large, is gathered into a single task.
 
 ``order_keys`` defaults to ``["order_id"]``; the streaming checkout passes
 ``["order_id", "session_start"]`` so that each shopping session is billed as an
@@ -15,12 +15,13 @@ order of its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import pad_right, parse_cash, parse_quantity, upper_first
+from shopfloor.operators.ordering import prefix_aggregate
 
 EVENT_KEYS = ["order_id", "seq"]
 
@@ -135,7 +136,9 @@ def settle(attempts: DataFrame) -> DataFrame:
 
 
 def order_activity(checks: DataFrame, payments: DataFrame,
-                   order_keys: Sequence[str] = ("order_id",)) -> DataFrame:
+                   order_keys: Sequence[str] = ("order_id",), block_size: int = 1 << 16,
+                   stage: Callable[[DataFrame], DataFrame] | None = None,
+                   max_order_size: int | None = None, single_block: bool = False) -> DataFrame:
     """Every request and payment attempt of every order, with checkout state.
 
     ``checks`` are checked distinct requests and ``payments`` distinct payment
@@ -148,8 +151,38 @@ def order_activity(checks: DataFrame, payments: DataFrame,
       (``status`` is the request status on request rows);
     * ``paid_seq``, ``paid_ts``: the order's first successful payment;
     * ``counted``: a cart line that the order's bill includes.
+
+    The running cart of each order is a prefix sum over ``seq``. Events are
+    shuffled by order and block of ``block_size`` consecutive ``seq`` values,
+    so no task ever holds more than one block of one order:
+
+    * when ``max_order_size`` (a proven bound on events per order, such as
+      ``seq_span`` of the inputs) is below ``block_size``, no order exceeds a
+      block and one window pass per order does everything on one shuffle;
+    * otherwise (or when no bound is known) running sums use the blocked
+      prefix sum of ``operators.ordering``, and the first successful payment
+      is combined across an order's blocks in a small per-order table. Several
+      branches then read the events, so ``stage`` (for example
+      ``shopfloor.session.materialize``) can write them once.
+
+    ``single_block`` states that the caller already holds each order in one
+    task (the streaming checkout gathers each session into one row).
     """
     keys = list(order_keys)
+    events = _order_events(checks, payments, keys)
+    if single_block or (max_order_size is not None and max_order_size < block_size):
+        settled = _settle_single_block(events, keys)
+    else:
+        if stage is not None:
+            events = stage(events)
+        settled = _settle_blocked(events, keys, block_size)
+    counted = F.col("is_line") & (F.col("paid_seq").isNull() | (F.col("seq") < F.col("paid_seq")))
+    return (settled.withColumn("counted", counted)
+            .drop("_cart_before", "_lines_before", "_one_line", "_first_paid", "request_status", "_blk"))
+
+
+def _order_events(checks: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
+    """Checked requests (priced when accepted) and payment attempts as one frame."""
     accepted = F.col("status") == "accepted"
     req = (checks.withColumn("line_total",
                              F.when(accepted, checked_product(F.col("quantity"), F.col("unit_price"))))
@@ -172,32 +205,68 @@ def order_activity(checks: DataFrame, payments: DataFrame,
                           F.lit(None).cast("bigint").alias("line_total"),
                           F.lit(None).cast("string").alias("request_status"),
                           "method", "confirmation", "cash_raw")
-    events = req.unionByName(pay).withColumn("is_line", F.col("line_total").isNotNull())
+    return (req.unionByName(pay)
+            .withColumns({"is_line": F.col("line_total").isNotNull(),
+                          "_one_line": F.when(F.col("line_total").isNotNull(), F.lit(1))}))
 
-    so_far = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.withColumns({
-        "_cart_total": F.sum("line_total").over(so_far),
-        "_cart_lines": F.count("line_total").over(so_far),
-    })
-    is_payment = F.col("kind") == "payment"
-    billed = running.withColumns({
-        "billed": is_payment & (F.col("_cart_lines") > 0),
-    }).withColumn("amount_due", F.when(F.col("billed"), F.col("_cart_total")))
+
+def _bill_and_settle(running: DataFrame) -> DataFrame:
+    """Bill attempts from ``_cart_before``/``_lines_before`` and settle them."""
+    billed = running.withColumn(
+        "billed", (F.col("kind") == "payment") & (F.coalesce(F.col("_lines_before"), F.lit(0)) > 0))
+    billed = billed.withColumn("amount_due", F.when(F.col("billed"), F.coalesce(F.col("_cart_before"), F.lit(0))))
     settled = settle(billed)
-    settled = settled.withColumns({
+    return settled.withColumns({
         "status": F.when(F.col("billed"), F.col("status")).otherwise(F.col("request_status")),
         "paid": F.when(F.col("billed"), F.col("paid")),
         "change": F.when(F.col("billed"), F.col("change")),
     })
-    whole_order = Window.partitionBy(*keys)
-    first_paid = F.min(F.when(F.col("paid"), F.struct("seq", "ts"))).over(whole_order)
-    closed = settled.withColumn("_first_paid", first_paid).withColumns({
+
+
+def _settle_single_block(events: DataFrame, keys: list[str]) -> DataFrame:
+    """All window passes on one shuffle by order (orders known to be small)."""
+    before = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = events.withColumns({
+        "_cart_before": F.sum("line_total").over(before),
+        "_lines_before": F.sum("_one_line").over(before),
+    })
+    settled = _bill_and_settle(running)
+    first_paid = F.min(F.when(F.col("paid"), F.struct("seq", "ts"))).over(Window.partitionBy(*keys))
+    return settled.withColumn("_first_paid", first_paid).withColumns({
         "paid_seq": F.col("_first_paid.seq"),
         "paid_ts": F.col("_first_paid.ts"),
     })
-    counted = F.col("is_line") & (F.col("paid_seq").isNull() | (F.col("seq") < F.col("paid_seq")))
-    return (closed.withColumn("counted", counted)
-            .drop("_cart_total", "_cart_lines", "_first_paid", "request_status"))
+
+
+def _settle_blocked(events: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """Running sums by blocks of ``seq``; first payment combined across blocks."""
+    running = prefix_aggregate(events, keys, "seq",
+                               {"line_total": "_cart_before", "_one_line": "_lines_before"},
+                               how="sum", block_size=block_size, keep_block=True)
+    settled = _bill_and_settle(running)
+    paid_in_block = (settled.groupBy(*keys, "_blk")
+                     .agg(F.min(F.when(F.col("paid"), F.struct("seq", "ts"))).alias("_bp")))
+    paid_in_order = paid_in_block.groupBy(*keys).agg(F.min("_bp").alias("_first_paid"))
+    per_block = paid_in_block.select(*keys, "_blk").join(paid_in_order, keys)
+    return settled.join(per_block, keys + ["_blk"], "left").withColumns({
+        "paid_seq": F.col("_first_paid.seq"),
+        "paid_ts": F.col("_first_paid.ts"),
+    })
+
+
+def seq_span(*tables: DataFrame) -> int | None:
+    """``max(seq) - min(seq) + 1`` over event tables, a bound on events per order.
+
+    Within an order ``seq`` values are distinct, so no order can hold more
+    events than the span. One column is scanned and reduced to two numbers.
+    """
+    lows, highs = [], []
+    for t in tables:
+        low, high = t.select(F.min("seq"), F.max("seq")).first()
+        if low is not None:
+            lows.append(low)
+            highs.append(high)
+    return (max(highs) - min(lows) + 1) if lows else None
 
 
 def billed_attempts(activity: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import utc_date
-from shopfloor.operators.ordering import prefix_aggregate
+from shopfloor.operators.ordering import prefix_aggregate, with_global_position
 
 EVENT_LOG_COLUMNS = ["order_id", "seq", "kind", "ts", "item_group", "item_name", "quantity_raw",
                      "method", "confirmation", "cash_raw"]
@@ -24,20 +24,34 @@ def event_log(requests: DataFrame, payments: DataFrame) -> DataFrame:
     return req.unionByName(pay)
 
 
-def order_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def order_sessions(events: DataFrame, gap_minutes: int = 30, max_order_size: int | None = None,
+                   block_size: int = 1 << 16) -> DataFrame:
     """Split each order's events into sessions at pauses longer than the gap.
 
     ``events`` are distinct events with ``order_id``, ``seq``, ``ts`` and
-    ``kind``. An order's session is bounded by what one shopper does, so the
-    per-order window is small.
+    ``kind``. When ``max_order_size`` proves every order smaller than
+    ``block_size``, one window per order numbers the sessions. Otherwise the
+    events are numbered in (order, ts, seq) order by a range-partitioned sort,
+    and the previous event time and the running session count are blocked
+    prefix aggregates over that numbering, so a huge order is split across
+    tasks.
     """
-    by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
     gap = F.lit(gap_minutes * MICROS_PER_MINUTE)
-    step = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time))
-    flagged = events.withColumn("_new", F.when(step > gap, 1).otherwise(0))
-    numbered = flagged.withColumn(
-        "session_no",
-        (F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
+    timed = events.withColumn("_t", F.unix_micros("ts"))
+    if max_order_size is not None and max_order_size < block_size:
+        by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
+        flagged = timed.withColumn("_prev", F.lag("_t").over(by_time))
+        flagged = flagged.withColumn("_new", F.when(F.col("_t") - F.col("_prev") > gap, 1).otherwise(0))
+        numbered = flagged.withColumn(
+            "session_no",
+            (F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
+    else:
+        placed = with_global_position(timed, [F.col("order_id"), F.col("ts"), F.col("seq")], "_pos")
+        prior = prefix_aggregate(placed, ["order_id"], "_pos", "_t", "_prev", "max", block_size)
+        flagged = prior.withColumn("_new", F.when(F.col("_t") - F.col("_prev") > gap, 1).otherwise(0))
+        counted = prefix_aggregate(flagged, ["order_id"], "_pos", "_new", "_new_before", "sum", block_size)
+        numbered = counted.withColumn(
+            "session_no", (F.coalesce(F.col("_new_before"), F.lit(0)) + F.col("_new") + 1).cast("int"))
     return (numbered.groupBy("order_id", "session_no")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count_if(F.col("kind") == "request").alias("n_requests"),

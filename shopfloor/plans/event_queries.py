@@ -12,7 +12,7 @@ from shopfloor.sources import tables
 def order_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Each order's actions split into sessions at pauses longer than the gap."""
     log = ev.event_log(inputs.distinct_requests(spark, folder), inputs.distinct_payments(spark, folder))
-    return ev.order_sessions(log, gap_minutes)
+    return ev.order_sessions(log, gap_minutes, max_order_size=inputs.order_size_bound(spark, folder))
 
 
 def event_log_validation(spark: SparkSession, folder: str) -> DataFrame:

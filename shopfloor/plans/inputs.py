@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
+from shopfloor.session import materialize
 from shopfloor.sources import tables
 
 
@@ -34,8 +35,19 @@ def checks(spark: SparkSession, folder: str) -> DataFrame:
     return co.request_checks(distinct_requests(spark, folder), offers(spark, folder))
 
 
+def staged_events(df: DataFrame) -> DataFrame:
+    """Write the checked order events once for the branches of the checkout plan."""
+    return materialize(df, "order_events")
+
+
+def order_size_bound(spark: SparkSession, folder: str) -> int | None:
+    """A bound on the number of events of any order (the span of ``seq``)."""
+    return co.seq_span(tables.read_requests(spark, folder), tables.read_payments(spark, folder))
+
+
 def activity(spark: SparkSession, folder: str) -> DataFrame:
-    return co.order_activity(checks(spark, folder), distinct_payments(spark, folder))
+    return co.order_activity(checks(spark, folder), distinct_payments(spark, folder),
+                             stage=staged_events, max_order_size=order_size_bound(spark, folder))
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:

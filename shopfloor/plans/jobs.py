@@ -23,8 +23,9 @@ from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
 from shopfloor.operators import inventory as inv
 from shopfloor.operators import events, members
+from shopfloor.plans import inputs
 from shopfloor.schemas import CATALOG
-from shopfloor.session import fresh_location
+from shopfloor.session import fresh_location, materialize
 from shopfloor.sources import snapshots, tables
 
 
@@ -43,6 +44,10 @@ def run_catalog(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str
     }
 
 
+def materialize_events(df: DataFrame) -> DataFrame:
+    return materialize(df, "checkout_events")
+
+
 def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
     """Check, price, bill, settle and close every order, then commit sold stock.
 
@@ -58,7 +63,8 @@ def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, st
 
     checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
                                cat.item_offers(clean))
-    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
+    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)),
+                                 stage=materialize_events, max_order_size=inputs.order_size_bound(spark, tables_dir))
     events_path = snapshots.write_snapshot(activity, f"{out}/order_events")
     written["order_events"] = events_path
     events = spark.read.parquet(events_path)
@@ -126,10 +132,8 @@ def checkout_job(spark: SparkSession, tables_dir: str, out: str | None = None) -
 def allocated_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Commit sold stock with the allocation rule as a new catalog snapshot."""
     out = out or fresh_location(spark, "stock_allocated")
-    clean = cat.clean_catalog(tables.read_stock_list(spark, tables_dir))
-    checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
-                               cat.item_offers(clean))
-    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
+    clean = inputs.clean_catalog(spark, tables_dir)
+    activity = inputs.activity(spark, tables_dir)
     sold = inv.sold_quantities(co.paid_lines(activity))
     snapshots.write_snapshot(inv.allocate_stock(clean, sold), f"{out}/stock")
     return snapshots.read_snapshot(spark, f"{out}/stock")
@@ -138,10 +142,8 @@ def allocated_stock_job(spark: SparkSession, tables_dir: str, out: str | None =
 def parity_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Commit sold stock with the legacy name-matching rule as a new snapshot."""
     out = out or fresh_location(spark, "stock_parity")
-    clean = cat.clean_catalog(tables.read_stock_list(spark, tables_dir))
-    checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
-                               cat.item_offers(clean))
-    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
+    clean = inputs.clean_catalog(spark, tables_dir)
+    activity = inputs.activity(spark, tables_dir)
     snapshots.write_snapshot(inv.parity_stock(clean, co.paid_lines(activity)), f"{out}/stock")
     return snapshots.read_snapshot(spark, f"{out}/stock")
 

@@ -72,7 +72,8 @@ def top_selling_items(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 def group_request_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Demand per group from request to accepted line to paid sale."""
     checks = inputs.checks(spark, folder)
-    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder))
+    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder), stage=inputs.staged_events,
+                                 max_order_size=inputs.order_size_bound(spark, folder))
     return reports.group_request_funnel(checks, activity)
 
 
@@ -117,7 +118,8 @@ def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7
 def restock_suggestions(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Items to reorder: next week's forecast demand beyond the stock left after paid sales."""
     checks = inputs.checks(spark, folder)
-    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder))
+    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder), stage=inputs.staged_events,
+                                 max_order_size=inputs.order_size_bound(spark, folder))
     stock = inv.allocate_stock(inputs.clean_catalog(spark, folder), inv.sold_quantities(co.paid_lines(activity)))
     forecast = forecast_item_demand(checks, horizon_days, request_log=tables.read_requests(spark, folder))
     return suggest_restock(forecast, stock)

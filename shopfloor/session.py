@@ -58,3 +58,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/shopfloor/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    the branches then scan the written table instead of each recomputing its
+    lineage, and a lost executor re-reads files instead of replaying shuffles.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

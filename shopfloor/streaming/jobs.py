@@ -92,7 +92,7 @@ def settle_sessions(batch: DataFrame, offers: DataFrame) -> DataFrame:
     requests = flat.where(F.col("kind") == "request")
     payments = flat.where(F.col("kind") == "payment")
     checks = co.request_checks(requests, offers)
-    return co.order_activity(checks, payments, SESSION_KEYS)
+    return co.order_activity(checks, payments, SESSION_KEYS, single_block=True)
 
 
 class CheckoutSink:

@@ -182,3 +182,12 @@ def test_restock_suggestions_cover_every_short_item(spark, sf001):
     expected = {k: math.ceil(v - left.get(k, 0)) for k, v in week.items() if v > left.get(k, 0)}
     got = {(r.group_key, r.name_key): r.reorder_units for r in sq.restock_suggestions(spark, sf001).collect()}
     assert got == expected
+
+
+def test_blocked_sessions_equal_window_sessions(spark, sf0001):
+    from shopfloor.operators import events as ev
+
+    log = ev.event_log(inputs.distinct_requests(spark, sf0001), inputs.distinct_payments(spark, sf0001))
+    window = sorted(map(tuple, ev.order_sessions(log, 30, max_order_size=1).collect()))
+    blocked = sorted(map(tuple, ev.order_sessions(log, 30, block_size=3).collect()))
+    assert window == blocked
