@@ -199,3 +199,28 @@ SORT_BY_GROUP_SQL = statement(CATALOG_CTES, """
 SELECT row_number() OVER (ORDER BY item_group DESC NULLS LAST, line_no) AS position, *
 FROM clean_catalog""")
 SNAPSHOT_ROUNDTRIP_SQL = CATALOG_INGEST_SQL
+
+_PRESENT = "NOT ({c} IS NULL OR {c} IN (" + MISSING_SQL_LIST + "))"
+SCHEMA_PROFILE_SQL = statement(CATALOG_CTES, "\nUNION ALL\n".join(
+    [f"SELECT 'raw' AS stage, {i} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+     f"COUNT(*) FILTER (WHERE {'TRUE' if c == 'line_no' else _PRESENT.format(c=c)}) AS non_null, "
+     f"COUNT(*) AS row_count FROM stock_list"
+     for i, (c, t) in enumerate([("line_no", "bigint"), ("item_id", "string"), ("item_name", "string"),
+                                 ("item_group", "string"), ("stock", "string"), ("price", "string")])]
+    + [f"SELECT 'clean', {i}, '{c}', '{t}', COUNT({c}), COUNT(*) FROM clean_catalog"
+       for i, (c, t) in enumerate([("line_no", "bigint"), ("item_id", "string"), ("item_name", "string"),
+                                   ("item_group", "string"), ("stock", "bigint"), ("price", "bigint")])]))
+_STRIP = r"regexp_replace(item_group, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')"
+GROUP_SPELLING_VARIANTS_SQL = statement(CATALOG_CTES, f"""
+SELECT lower({_STRIP}) AS group_key, list_sort(list(DISTINCT item_group)) AS spellings,
+       COUNT(DISTINCT item_group) AS n_spellings, COUNT(*) AS n_lines
+FROM clean_catalog WHERE item_group IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT item_group) >= 2""")
+ITEM_LOOKUP_SQL = statement(CATALOG_CTES, """
+, first_item AS (SELECT lower(item_group) AS g, lower(item_name) AS n FROM clean_catalog
+                 WHERE item_group IS NOT NULL ORDER BY line_no LIMIT 1),
+matching AS (SELECT c.* FROM clean_catalog c JOIN first_item f
+             ON lower(c.item_group) = f.g AND lower(c.item_name) = f.n)
+SELECT m.*, (SELECT SUM(stock) FROM matching) AS available,
+       (SELECT arg_min(price, line_no) FROM matching) AS unit_price
+FROM matching m""")

@@ -204,3 +204,8 @@ SELECT a.group_key AS item_a_group, a.name_key AS item_a_name,
 FROM baskets a JOIN baskets b ON a.order_id = b.order_id
  AND (a.group_key < b.group_key OR (a.group_key = b.group_key AND a.name_key < b.name_key))
 GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 3""")
+HEAVY_HITTER_ITEMS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM basket_requests),
+k AS (SELECT lower(item_group) AS group_key, lower(item_name) AS name_key, COUNT(*) AS n FROM r GROUP BY 1, 2)
+SELECT group_key, name_key, n / (SELECT COUNT(*) FROM r) AS share_estimate
+FROM k WHERE n >= 0.01 * (SELECT COUNT(*) FROM r)"""

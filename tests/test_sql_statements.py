@@ -72,6 +72,10 @@ CASES = {
     "signup_conversion_daily": (mq.signup_conversion_daily, mq.SIGNUP_CONVERSION_DAILY_SQL),
     "order_sessions": (eq.order_sessions, eq.ORDER_SESSIONS_SQL),
     "event_log_validation": (eq.event_log_validation, eq.EVENT_LOG_VALIDATION_SQL),
+    "schema_profile": (cq.schema_profile, cq.SCHEMA_PROFILE_SQL),
+    "group_spelling_variants": (cq.group_spelling_variants, cq.GROUP_SPELLING_VARIANTS_SQL),
+    "item_lookup": (cq.item_lookup, cq.ITEM_LOOKUP_SQL),
+    "heavy_hitter_items": (sq.heavy_hitter_items, sq.HEAVY_HITTER_ITEMS_SQL),
 }
 
 
