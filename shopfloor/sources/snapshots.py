@@ -93,12 +93,19 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> str | None:
 
     Returns the folder written, or None when a replay found the batch done.
     """
-    spark = df.sparkSession
+    if committed_batch(df.sparkSession, root, batch_id) is not None:
+        return None
+    prefix = f"batch-{batch_id:020d}-"
+    return write_dataframe(df, f"{root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
+
+
+def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed folder of one batch, or None when it has none yet."""
     prefix = f"batch-{batch_id:020d}-"
     for name in list_folders(spark, root):
         if name.startswith(prefix) and is_committed(spark, f"{root.rstrip('/')}/{name}"):
-            return None
-    return write_dataframe(df, f"{root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:

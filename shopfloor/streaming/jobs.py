@@ -113,13 +113,16 @@ class CheckoutSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        written = snapshots.write_batch_once(settle_sessions(batch, self.offers), f"{self.out}/events", batch_id)
-        if written is not None:
-            events = spark.read.parquet(written)
-            summary = co.order_summary(events, SESSION_KEYS)
-            snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
-            sold = co.paid_lines(events).select("group_key", "name_key", "quantity", "order_id")
-            snapshots.write_batch_once(sold, f"{self.out}/sold", batch_id)
+        events_root = f"{self.out}/events"
+        # A replayed batch reuses its committed event state and writes only
+        # the outputs a stopped run did not commit.
+        written = (snapshots.committed_batch(spark, events_root, batch_id)
+                   or snapshots.write_batch_once(settle_sessions(batch, self.offers), events_root, batch_id))
+        events = spark.read.parquet(written)
+        summary = co.order_summary(events, SESSION_KEYS)
+        snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
+        sold = co.paid_lines(events).select("group_key", "name_key", "quantity", "order_id")
+        snapshots.write_batch_once(sold, f"{self.out}/sold", batch_id)
         self.commit_stock(spark)
 
     def commit_stock(self, spark: SparkSession) -> str:

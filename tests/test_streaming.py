@@ -140,3 +140,24 @@ def test_membership_stream_restart(spark, shop, tmp_path):
     got = sorted(tuple(r) for r in sj.read_roster(spark, roster, f"{base}/out").collect())
     assert got == sorted(tuple(r) for r in mq.membership_enrolment(spark, shop).collect())
     assert members.ROSTER_COLUMNS == ["signup_id", "joined_at", "name", "phone_number"]
+
+
+def test_replayed_batch_completes_outputs_a_stopped_run_missed(spark, shop, tmp_path):
+    from shopfloor.sources import snapshots
+
+    catalog = inputs.clean_catalog(spark, shop)
+    base = str(tmp_path)
+    _stage_orders(spark, base, [[1, 2, 3, 4, 5, 6]], with_sentinel=False)
+    reqs = spark.read.schema(TABLE_SCHEMAS["basket_requests"]).parquet(f"{base}/requests/part-000")
+    pays = spark.read.schema(TABLE_SCHEMAS["payment_attempts"]).parquet(f"{base}/payments/part-000")
+    from shopfloor.operators.events import event_log
+    batch = sj.checkout_sessions(event_log(reqs.distinct(), pays.distinct()), 30)
+    # A first run of batch 0 stopped right after committing the event state.
+    sink = sj.CheckoutSink(catalog, f"{base}/out")
+    snapshots.write_batch_once(sj.settle_sessions(batch, sink.offers), f"{base}/out/events", 0)
+    assert snapshots.committed_batch(spark, f"{base}/out/sessions", 0) is None
+    sink(batch, 0)
+    sink(batch, 0)  # a second replay writes nothing new
+    assert len(snapshots.committed_batches(spark, f"{base}/out/sessions")) == 1
+    expected = sorted(tuple(r) for r in kq.order_outcomes(spark, shop).collect())
+    assert _sessions(spark, f"{base}/out") == expected
