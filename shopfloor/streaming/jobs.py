@@ -291,3 +291,44 @@ def start_membership_stream(spark: SparkSession, signups_path: str, roster: Data
     return (_writer(signups, checkpoint, available_now)
             .foreachBatch(RosterSink(roster, out)).start())
 
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run one streaming job until stopped (or over the files present with --once)."""
+    import argparse
+
+    from shopfloor.operators.catalog import clean_catalog
+    from shopfloor.session import build_session
+    from shopfloor.sources import tables
+
+    parser = argparse.ArgumentParser(description="shopfloor streaming jobs")
+    parser.add_argument("job", choices=["checkout", "request-status", "demand", "event-log", "membership"])
+    parser.add_argument("--tables", required=True, help="folder with stock_list and member_roster")
+    parser.add_argument("--requests", help="basket_requests files (folder or glob)")
+    parser.add_argument("--payments", help="payment_attempts files (folder or glob)")
+    parser.add_argument("--signups", help="membership_signups files (folder or glob)")
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--once", action="store_true", help="process the files present, then stop")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    opts = dict(max_files_per_trigger=args.max_files_per_trigger, available_now=args.once)
+    if args.job == "checkout":
+        catalog = clean_catalog(tables.read_stock_list(spark, args.tables))
+        q = start_checkout_stream(spark, args.requests, args.payments, catalog, args.out, args.checkpoint, **opts)
+    elif args.job == "request-status":
+        catalog = opening_catalog(clean_catalog(tables.read_stock_list(spark, args.tables)), f"{args.out}-catalog")
+        q = start_request_status_stream(spark, args.requests, catalog, args.out, args.checkpoint, **opts)
+    elif args.job == "demand":
+        q = start_demand_stream(spark, args.requests, args.out, args.checkpoint, **opts)
+    elif args.job == "event-log":
+        q = start_event_dedup_stream(spark, args.requests, args.payments, args.out, args.checkpoint, **opts)
+    else:
+        q = start_membership_stream(spark, args.signups, tables.read_roster(spark, args.tables), args.out,
+                                    args.checkpoint, **opts)
+    q.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
