@@ -260,13 +260,11 @@ def seq_span(*tables: DataFrame) -> int | None:
     Within an order ``seq`` values are distinct, so no order can hold more
     events than the span. One column is scanned and reduced to two numbers.
     """
-    lows, highs = [], []
-    for t in tables:
-        low, high = t.select(F.min("seq"), F.max("seq")).first()
-        if low is not None:
-            lows.append(low)
-            highs.append(high)
-    return (max(highs) - min(lows) + 1) if lows else None
+    seqs = tables[0].select("seq")
+    for t in tables[1:]:
+        seqs = seqs.unionByName(t.select("seq"))
+    low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
+    return None if low is None else high - low + 1
 
 
 def billed_attempts(activity: DataFrame) -> DataFrame:

@@ -54,12 +54,14 @@ def connected_components(entities: DataFrame, entity: str, edges: DataFrame,
         # Shortcutting: adopt the label's own label.
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_gl"))
         jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_gl"), F.col("label"))).alias("label")))
+                  .join(labels.select("node", F.col("label").alias("_old")), "node")
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_gl"), F.col("label"))).alias("label"),
+                          "_old"))
+        jumped = jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
         if rounds % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-        settled = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).isEmpty())
-        labels = jumped
+        settled = jumped.where(F.col("_changed")).isEmpty()
+        labels = jumped.drop("_changed")
         if settled:
             break
     return labels.select(F.col("node").alias(entity), F.col("label").alias("component"))
