@@ -110,6 +110,19 @@ class CheckoutSink:
         self.catalog = catalog
         self.offers = item_offers(catalog)
         self.out = out.rstrip("/")
+        self._prepared = None
+
+    def prepared_stock(self) -> DataFrame:
+        """Opening stock with its allocation prefix sums, written once per stream."""
+        if self._prepared is None:
+            table = f"{self.out}/opening_allocation"
+            spark = self.catalog.sparkSession
+            try:
+                self._prepared = snapshots.read_snapshot(spark, table)
+            except FileNotFoundError:
+                snapshots.write_snapshot(inv.prepare_allocation(self.catalog), table)
+                self._prepared = snapshots.read_snapshot(spark, table)
+        return self._prepared
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -128,7 +141,7 @@ class CheckoutSink:
     def commit_stock(self, spark: SparkSession) -> str:
         sold_rows = snapshots.read_batches(spark, f"{self.out}/sold", SOLD_SCHEMA)
         sold = sold_rows.groupBy("group_key", "name_key").agg(F.sum("quantity").alias("quantity"))
-        return snapshots.write_snapshot(inv.allocate_stock(self.catalog, sold), f"{self.out}/stock")
+        return snapshots.write_snapshot(inv.apply_allocation(self.prepared_stock(), sold), f"{self.out}/stock")
 
 
 def _read_events(spark: SparkSession, out: str) -> DataFrame:
