@@ -263,3 +263,23 @@ def item_lookup_keys(catalog: DataFrame, keys: DataFrame) -> DataFrame:
         F.sum("stock").alias("available"), F.min_by("price", "line_no").alias("unit_price"))
     return (matching.join(F.broadcast(pooled), ["group_key", "name_key"])
             .select(*CATALOG_COLUMNS, "available", "unit_price"))
+
+
+def price_conflicts(catalog: DataFrame) -> DataFrame:
+    """Items whose lines disagree on price, with the price that will be charged.
+
+    The charged price is the first line's (smallest ``line_no``); the report
+    shows how far the other lines' prices stray from it, so the sheet can be
+    fixed before shoppers are billed. One aggregate per item.
+    """
+    return (with_keys(catalog).where(F.col("group_key").isNotNull())
+            .groupBy("group_key", "name_key")
+            .agg(F.min("line_no").alias("charging_line_no"),
+                 F.min_by("price", "line_no").alias("charged_price"),
+                 F.count_distinct("price").alias("n_prices"),
+                 F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"),
+                 F.count(F.lit(1)).alias("n_lines"))
+            .where(F.col("n_prices") >= 2)
+            .withColumn("max_gap", F.greatest(F.col("max_price") - F.col("charged_price"),
+                                              F.col("charged_price") - F.col("min_price"))))

@@ -120,6 +120,11 @@ def stock_value_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return cat.stock_value_by_group(clean_catalog(spark, folder))
 
 
+def price_conflicts_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose lines carry different prices, with the charged price and the largest gap."""
+    return cat.price_conflicts(clean_catalog(spark, folder))
+
+
 def snapshot_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the clean catalog as CSV (and Parquet) snapshots and read the CSV back.
 
@@ -224,3 +229,9 @@ matching AS (SELECT c.* FROM clean_catalog c JOIN first_item f
 SELECT m.*, (SELECT SUM(stock) FROM matching) AS available,
        (SELECT arg_min(price, line_no) FROM matching) AS unit_price
 FROM matching m""")
+PRICE_CONFLICTS_BY_ITEM_SQL = statement(CATALOG_CTES, """
+SELECT lower(item_group) AS group_key, lower(item_name) AS name_key, MIN(line_no) AS charging_line_no,
+       arg_min(price, line_no) AS charged_price, COUNT(DISTINCT price) AS n_prices,
+       MIN(price) AS min_price, MAX(price) AS max_price, COUNT(*) AS n_lines,
+       GREATEST(MAX(price) - arg_min(price, line_no), arg_min(price, line_no) - MIN(price)) AS max_gap
+FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT price) >= 2""")

@@ -191,3 +191,18 @@ def test_blocked_sessions_equal_window_sessions(spark, sf0001):
     window = sorted(map(tuple, ev.order_sessions(log, 30, max_order_size=1).collect()))
     blocked = sorted(map(tuple, ev.order_sessions(log, 30, block_size=3).collect()))
     assert window == blocked
+
+
+def test_price_conflicts_brute_force(spark, sf001):
+    lines = {}
+    for r in inputs.clean_catalog(spark, sf001).where("item_group IS NOT NULL").collect():
+        lines.setdefault((r.item_group.lower(), r.item_name.lower()), []).append((r.line_no, r.price))
+    expected = {}
+    for key, rows in lines.items():
+        prices = {p for _, p in rows}
+        if len(prices) >= 2:
+            charged = min(rows)[1]
+            expected[key] = (charged, max(max(prices) - charged, charged - min(prices)))
+    got = {(r.group_key, r.name_key): (r.charged_price, r.max_gap)
+           for r in cq.price_conflicts_by_item(spark, sf001).collect()}
+    assert got == expected

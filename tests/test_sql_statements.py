@@ -73,6 +73,7 @@ CASES = {
     "order_sessions": (eq.order_sessions, eq.ORDER_SESSIONS_SQL),
     "event_log_validation": (eq.event_log_validation, eq.EVENT_LOG_VALIDATION_SQL),
     "schema_profile": (cq.schema_profile, cq.SCHEMA_PROFILE_SQL),
+    "price_conflicts_by_item": (cq.price_conflicts_by_item, cq.PRICE_CONFLICTS_BY_ITEM_SQL),
     "group_spelling_variants": (cq.group_spelling_variants, cq.GROUP_SPELLING_VARIANTS_SQL),
     "item_lookup": (cq.item_lookup, cq.ITEM_LOOKUP_SQL),
     "heavy_hitter_items": (sq.heavy_hitter_items, sq.HEAVY_HITTER_ITEMS_SQL),
