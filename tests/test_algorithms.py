@@ -206,3 +206,25 @@ def test_price_conflicts_brute_force(spark, sf001):
     got = {(r.group_key, r.name_key): (r.charged_price, r.max_gap)
            for r in cq.price_conflicts_by_item(spark, sf001).collect()}
     assert got == expected
+
+
+def test_late_event_report_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from shopfloor.plans import event_queries as eq
+
+    expected = {}
+    for name in ("basket_requests", "payment_attempts"):
+        ts = pq.read_table(f"{sf001}/{name}.parquet", columns=["ts"]).column("ts").to_pylist()
+        latest = None
+        for t in ts:
+            aware = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+            micros = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+            lateness = 0 if latest is None else max(0, latest - micros)
+            latest = micros if latest is None else max(latest, micros)
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+            n, late, worst = expected.get((name, day), (0, 0, 0))
+            expected[(name, day)] = (n + 1, late + (lateness > 600_000_000), max(worst, lateness))
+    got = {(r.table_name, r.event_date): (r.n_rows, r.n_late, r.max_lateness_us)
+           for r in eq.late_event_report(spark, sf001).collect()}
+    assert got == expected
