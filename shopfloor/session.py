@@ -18,9 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Streaming state (de-duplication keys, open sessions) lives on local disk
-    # in RocksDB instead of executor memory, and is checkpointed incrementally.
+    # in RocksDB instead of executor memory; each batch checkpoints only a
+    # changelog of what it touched.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
