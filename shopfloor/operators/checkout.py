@@ -1,12 +1,13 @@
 """Checkout operators: check requests, price cart lines, bill, settle, close.
 
 All orders are processed at once. Requests (joined to the item offers) and
-payment attempts are unioned and shuffled once, by order and block of
-``seq``. A blocked running sum gives every attempt its bill (the cart built
-before it); the attempt is settled, the order's first successful payment is
-found and the counted cart lines are marked, all on that partitioning. Per
-order summaries are aggregates with map-side partial aggregation, so no
-order, however large, is gathered into a single task.
+payment attempts are unioned and shuffled once by order. A running sum over
+``seq`` gives every attempt its bill (the cart built before it); the attempt
+is settled, the order's first successful payment is found and the counted
+cart lines are marked on that same partitioning, and per-order summaries
+aggregate on it too. When the inputs cannot prove that every order is small,
+the running sums switch to blocks of ``seq`` so that no order, however large,
+is gathered into a single task (see ``order_activity``).
 
 ``order_keys`` defaults to ``["order_id"]``; the streaming checkout passes
 ``["order_id", "session_start"]`` so that each shopping session is billed as an
@@ -286,8 +287,9 @@ def order_summary(activity: DataFrame, order_keys: Sequence[str] = ("order_id",)
     """One row per order: outcome, first successful payment, counted lines and total.
 
     Also carries the order's first and last event time, the paying attempt's
-    time and the counted units, used by the daily reports. The aggregate runs
-    on the activity's order partitioning, without another shuffle.
+    time and the counted units, used by the daily reports. On the one-window
+    plan the aggregate reuses the order partitioning; on the blocked plan it
+    combines each block map-side before a small shuffle by order.
     """
     keys = list(order_keys)
     summary = activity.groupBy(*keys).agg(
