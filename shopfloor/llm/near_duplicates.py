@@ -31,7 +31,8 @@ from shopfloor.session import materialize
 
 SHINGLE = 5
 PERCENT = 75
-_HELD = 4_000_000
+#: Shingles that a task gathers before it packs them.
+_HELD = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
