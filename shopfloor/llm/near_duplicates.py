@@ -8,10 +8,10 @@ sets share at least 75 % of their union. The join never forms all pairs:
    Shingles are counted in ranges of their hashes, which leaves few classes.
 3. Under any global order of shingles, linked sets share one among the first
    quarter of each (their prefix). Candidates must do so under three orders:
-   rarest first, and two hash orders.
-4. Candidates are verified first with one pivot per shared shingle, which joins
-   most of a group. Then only pairs of documents in different groups remain,
-   because links inside a group change nothing.
+   rarest first, and by hash up and down.
+4. Documents are compared first with a few pivots of their shingles, which
+   joins most of a group. Then only pairs of documents in different groups
+   remain, because links inside a group change nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from shopfloor.session import materialize
 
 SHINGLE = 5
 PERCENT = 75
+PIVOTS = 3
 #: Shingles that a task gathers before it packs them.
 _HELD = 1_000_000
 
@@ -177,11 +178,13 @@ def _linked(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) that pass the prefix filters of the hash orders and then the full comparison."""
+    """Pairs (a, b) that pass the prefix filters of both hash orders and then the full comparison."""
     left = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns]).withColumnRenamed("id_a", "a")
     right = sets.select(*[F.col(c).alias(f"{c}_b") for c in sets.columns]).withColumnRenamed("id_b", "b")
+    ascending = [F.slice(f"shingles_{s}", 1, F.col(f"prefix_{s}")) for s in "ab"]
+    descending = [F.slice(f"shingles_{s}", -F.col(f"prefix_{s}"), F.col(f"prefix_{s}")) for s in "ab"]
     return (pairs.join(left, "a").join(right, "b")
-            .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
+            .where(F.arrays_overlap(*ascending) & F.arrays_overlap(*descending))
             .where(_linked(F.col("shingles_a"), F.col("shingles_b"), F.col("n_a"), F.col("n_b")))
             .select("a", "b"))
 
@@ -215,41 +218,39 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     lists = (rows.join(common, "shingle").groupBy("id")
              .agg(F.sort_array(F.collect_set(F.struct("df", "shingle"))).alias("ranked")).join(sizes, "id"))
     prefix = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.col("n") + F.size("ranked")).cast("int")
-    by_hash = [F.transform(F.slice(F.sort_array(F.transform("ranked", lambda t: F.struct(
-        F.xxhash64(t["shingle"], F.lit(salt)), t["shingle"].alias("shingle")))), 1, F.col("prefix")), lambda t: t["shingle"])
-        for salt in (1, 2)]
     sets = materialize(
         lists.withColumn("prefix", prefix).where("prefix > 0")
-        .select("id", "n", F.transform("ranked", lambda t: t["shingle"]).alias("shingles"),
-                F.slice(F.transform("ranked", lambda t: t["shingle"]), 1, F.col("prefix")).alias("first"),
-                by_hash[0].alias("second"), by_hash[1].alias("third")), "candidate_sets")
+        .withColumn("ranked", F.transform("ranked", lambda t: t["shingle"]))
+        .select("id", "n", "prefix", F.sort_array("ranked").alias("shingles"),
+                F.slice("ranked", 1, F.col("prefix")).alias("first")), "candidate_sets")
     postings = materialize(sets.select("id", "n", F.explode("first").alias("shingle")), "prefix_postings")
     sets = sets.drop("first")
 
     labels, links = sets.select("id", F.col("id").alias("component")), None
-    for salt in range(3):
-        # One pivot per shingle, another in each round; a document tries the pivot it shares most with.
+    while True:
+        # Only shingles whose documents are in several groups can add anything.
         labelled = postings.join(labels, "id")
-        pivots = (labelled.groupBy("shingle")
-                  .agg(F.min(F.struct(F.xxhash64("id", F.lit(salt)), "id", "component")).alias("p"),
-                       F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-        pairs = (labelled.join(pivots, "shingle").where(F.col("component") != F.col("p.component"))
-                 .groupBy("id", F.col("p.id").alias("pivot")).count()
-                 .groupBy("id").agg(F.max(F.struct("count", "pivot")).alias("best"))
-                 .select(F.col("id").alias("a"), F.col("best.pivot").alias("b")))
+        largest = materialize(
+            labelled.groupBy("shingle", "component").count().groupBy("shingle")
+            .agg(F.max(F.struct("count", F.xxhash64("component", "shingle"), "component")).alias("top"),
+                 F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("shingle", F.col("top.component").alias("top")), "open_shingles")
+        several = materialize(labelled.join(largest, "shingle"), "open_postings")
+        minor = several.where("component != top")
+        # Each shingle has a pivot in its largest group; every other document tries a few of them.
+        pivots = (several.where("component = top").groupBy("shingle")
+                  .agg(F.min(F.struct(F.xxhash64("id", "shingle", "top"), "id")).alias("p")))
+        tried = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("p.id", "id"), "p.id"))), 1, PIVOTS)
+        pairs = (minor.join(pivots, "shingle").groupBy("id").agg(tried.alias("tried"))
+                 .select(F.col("id").alias("a"), F.explode("tried.id").alias("b")))
         found = materialize(_verify(pairs, sets), "near_duplicate_links")
         links = found if links is None else links.unionByName(found)
+        if found.select("a").distinct().count() * 50 <= minor.select("id").distinct().count():
+            break
         labels = materialize(connected_components(sets, "id", _both_ways(links)), "near_duplicate_groups")
 
-    # What is left: documents of a shingle's smaller groups against all others of that shingle.
-    labelled = postings.join(labels, "id")
-    groups = labelled.groupBy("shingle", "component").count()
-    largest = materialize(groups.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("top"),
-                                                        F.count(F.lit(1)).alias("groups"))
-                          .where("groups > 1").select("shingle", F.col("top.component").alias("top")), "open_shingles")
-    several = materialize(labelled.join(largest, "shingle"), "open_postings")
-    minor = several.where("component != top").select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"),
-                                                     F.col("component").alias("component_a"))
+    # What few pivots do not settle: documents outside a shingle's largest group against all its others.
+    minor = minor.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
     pairs = (minor.join(several, "shingle")
              .where((F.col("component_a") != F.col("component")) & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a")))
              .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
