@@ -43,9 +43,10 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def choose_words(positive: list[set[bytes]], unlabelled: list[set[bytes]], limit: int) -> list[bytes]:
+def choose_words(positive: list[str], unlabelled: list[str], limit: int) -> list[bytes]:
     """Words that toxic texts hold at least three deviations more often than chance, the clearest first."""
-    toxic, all_texts = Counter(w for t in positive for w in t), Counter(w for t in unlabelled for w in t)
+    toxic = Counter(w for t in positive for w in words(t))
+    all_texts = Counter(w for t in unlabelled for w in words(t) & toxic.keys())
     share = len(positive) / max(1, len(unlabelled))
     excess = {w: (n - share * all_texts[w]) / np.sqrt(share * all_texts[w] + 0.1) for w, n in toxic.items() if n >= 2}
     return sorted((w for w, z in excess.items() if z >= 3), key=lambda w: (-excess[w], w))[:limit]
@@ -54,9 +55,8 @@ def choose_words(positive: list[set[bytes]], unlabelled: list[set[bytes]], limit
 def fit(positive: list[str], unlabelled: list[str], prior: float, steps: int = 600, rate: float = 0.05,
         decay: float = 1e-3) -> ToxicityModel:
     """Minimise the non-negative risk with Adam on the logistic loss."""
-    p_words, u_words = [words(t) for t in positive], [words(t) for t in unlabelled]
-    column = {w: i for i, w in enumerate(choose_words(p_words, u_words, VOCABULARY))}
-    texts = [np.array([column[w] for w in t if w in column], dtype=np.int64) for t in p_words + u_words]
+    column = {w: i for i, w in enumerate(choose_words(positive, unlabelled, VOCABULARY))}
+    texts = [np.array([column[w] for w in words(t) & column.keys()], dtype=np.int64) for t in positive + unlabelled]
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     cols = np.concatenate([*texts, np.zeros(0, dtype=np.int64)])
     toxic = np.arange(len(texts)) < len(positive)
