@@ -66,8 +66,8 @@ def whole_number(c) -> Column:
     decimal number (sign, fraction and exponent allowed) whose truncated value
     fits a signed 64-bit integer; anything else gives null.
 
-    Without an exponent the integer digits are taken as written, which is exact
-    for any length. With an exponent the value goes through DECIMAL(38, 18).
+    Digits are taken as written and an exponent moves the decimal point in the
+    text, so the result is exact for any length.
     """
     c = _lit(c)
     trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
@@ -77,7 +77,17 @@ def whole_number(c) -> Column:
     digits = F.regexp_extract(trimmed, r"^[+-]?([0-9]*)", 1)
     integer_text = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
     from_plain = integer_text.try_cast("bigint")
-    from_scientific = trimmed.try_cast("decimal(38,18)").try_cast("bigint")
+    fraction = F.regexp_extract(trimmed, r"^[+-]?[0-9]*\.([0-9]*)", 1)
+    exponent = F.regexp_extract(trimmed, r"[eE]([+-]?[0-9]+)\z", 1)
+    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -1_000_000).otherwise(1_000_000))
+    point = F.char_length(digits).cast("long") + shift
+    significant = F.regexp_replace(F.concat(digits, fraction), "^0+", "")
+    point = point - F.char_length(F.concat(digits, fraction)) + F.char_length(significant)
+    # More than 25 zeros behind a digit are beyond 64 bits, however many follow.
+    length = F.least(point, F.char_length(significant).cast("long") + 25).cast("int")
+    moved = F.when((significant == "") | (point <= 0), F.lit("0")).otherwise(
+        F.substring(F.rpad(significant, length, "0"), F.lit(1), length))
+    from_scientific = F.concat(sign, moved).try_cast("bigint")
     return (F.when(plain, from_plain)
             .when(scientific, from_scientific)
             .otherwise(F.lit(None).cast("bigint")))

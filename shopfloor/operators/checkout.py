@@ -340,4 +340,4 @@ def render_bills(activity: DataFrame, order_keys: Sequence[str] = ("order_id",))
 
 def two_decimals(amount: Column) -> Column:
     """A whole amount written with two decimals, e.g. 27 -> '27.00'."""
-    return F.format_string("%.2f", amount.cast("double"))
+    return F.concat(amount.cast("decimal(38,0)").cast("string"), F.lit(".00"))

@@ -68,11 +68,11 @@ def key_conflicts(table: DataFrame, keys=("order_id", "seq")) -> DataFrame:
 
 
 def _table_counts(table: DataFrame, name: str) -> DataFrame:
-    """One row of raw and distinct-row counts for an event table."""
-    raw = table.groupBy(F.lit(name).alias("table_name")).agg(
+    """One row of raw and distinct-row counts for an event table, also for an empty one."""
+    raw = table.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("order_id").isNull() | F.col("seq").isNull() | F.col("ts").isNull())
-        .alias("n_null_required"))
+        .alias("n_null_required")).withColumn("table_name", F.lit(name))
     per_key = (table.distinct().groupBy("order_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy(F.lit(name).alias("table_name"))
                .agg(F.sum("_n").alias("n_distinct"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shopfloor.operators.catalog import clean_catalog
 from shopfloor.plans import catalog_queries as cq
 from shopfloor.sources import snapshots
@@ -57,3 +59,13 @@ def test_new_snapshot_version_wins(spark, tmp_path):
     snapshots.write_snapshot(spark.createDataFrame([(1,)], "k long"), table)
     snapshots.write_snapshot(spark.createDataFrame([(2,)], "k long"), table)
     assert [r.k for r in snapshots.read_snapshot(spark, table).collect()] == [2]
+
+
+def test_csv_lines_may_be_short_but_not_long(spark, tmp_path):
+    short, long = tmp_path / "short.csv", tmp_path / "long.csv"
+    short.write_text("id,name,group,qty,amount\n1,apple,Fruit,3,4\n2,pear,Fruit\n")
+    long.write_text("id,name,group,qty,amount\n1,apple,Fruit,3,4,5\n")
+    rows = {r.item_id: (r.item_name, r.stock, r.price) for r in read_stock_sheet_csv(spark, str(short)).collect()}
+    assert rows == {"1": ("apple", "3", "4"), "2": ("pear", None, None)}
+    with pytest.raises(Exception, match="more than five fields"):
+        read_stock_sheet_csv(spark, str(long)).collect()
