@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.text import blank_to_null, whole_number
 from shopfloor.schemas import CATALOG
 
 FIELDS = ["item_id", "item_name", "item_group", "stock", "price"]
@@ -56,14 +57,16 @@ def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
             .select("line_no", *[F.coalesce(F.col(f"_u_{f}"), base(f)).alias(f) for f in FIELDS]))
 
 
-def edit_outcomes(catalog: DataFrame, edits: DataFrame) -> DataFrame:
-    """Per line touched by an edit: whether it was created, changed or deleted."""
-    before = catalog.select("line_no", F.lit(True).alias("_before"))
-    after = apply_edits(catalog, edits).select(*CATALOG.fieldNames(), F.lit(True).alias("_after"))
-    touched = edits.select("line_no").distinct()
-    joined = (touched.join(before, "line_no", "left").join(after, "line_no", "left"))
-    outcome = (F.when(F.col("_before").isNull() & F.col("_after").isNotNull(), "created")
-               .when(F.col("_before").isNotNull() & F.col("_after").isNull(), "deleted")
-               .when(F.col("_after").isNotNull(), "kept")
-               .otherwise("absent"))
-    return joined.select("line_no", outcome.alias("outcome"))
+def read_edits(submitted: DataFrame) -> DataFrame:
+    """Submitted edits (text fields) that can be applied, with whole numbers for stock and price.
+
+    Actions match in any case. A value that is a missing-value token counts as
+    left out. Edits with text that is not a number in ``stock`` or ``price``,
+    and creates without an id, name, stock or price, are left out whole: no
+    number is guessed.
+    """
+    text = submitted.withColumns({f: blank_to_null(f) for f in FIELDS}).withColumn("action", F.lower("action"))
+    readable = [F.col(f).isNull() | whole_number(f).isNotNull() for f in ("stock", "price")]
+    complete = F.col("item_id").isNotNull() & F.col("item_name").isNotNull() & F.col("stock").isNotNull() & F.col("price").isNotNull()
+    return (text.where(readable[0] & readable[1] & ((F.col("action") != "create") | complete))
+            .withColumns({f: whole_number(f) for f in ("stock", "price")}))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import catalog as cat
 from shopfloor.operators.components import connected_components, star_edges
+from shopfloor.operators.edits import apply_edits, read_edits
 from shopfloor.plans.inputs import clean_catalog
 from shopfloor.plans.sql_views import CATALOG_CTES, MISSING_SQL_LIST, OFFERS, statement
 from shopfloor.schemas import CATALOG
@@ -235,3 +236,9 @@ SELECT lower(item_group) AS group_key, lower(item_name) AS name_key, MIN(line_no
        MIN(price) AS min_price, MAX(price) AS max_price, COUNT(*) AS n_lines,
        GREATEST(MAX(price) - arg_min(price, line_no), arg_min(price, line_no) - MIN(price)) AS max_gap
 FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT price) >= 2""")
+
+
+def catalog_record_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean catalog after the submitted edits of ``catalog_edits``."""
+    submitted = spark.read.parquet(f"{folder.rstrip('/')}/catalog_edits.parquet")
+    return apply_edits(clean_catalog(spark, folder), read_edits(submitted))

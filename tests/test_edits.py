@@ -38,3 +38,15 @@ def test_edits_match_sequential_application(spark):
     catalog = spark.createDataFrame(catalog_rows, CATALOG)
     got = sorted(tuple(r) for r in apply_edits(catalog, spark.createDataFrame(edits, EDIT_SCHEMA)).collect())
     assert got == _one_by_one(catalog_rows, edits)
+
+
+def test_submitted_numbers_are_never_guessed(spark):
+    from shopfloor.operators.edits import read_edits
+
+    text = "edit_id long, action string, line_no long, item_id string, item_name string, item_group string, stock string, price string"
+    submitted = spark.createDataFrame([
+        (1, "CREATE", 10, "a", "pear", None, "3.9", "2"), (2, "create", 11, "b", "fig", None, "1,200", "2"),
+        (3, "update", 1, None, None, None, None, "4,99"), (4, "Update", 1, None, None, None, "NA", "5"),
+        (5, "create", 12, "c", "nut", None, "1", "free"), (6, "delete", 2, None, None, None, None, None)], text)
+    kept = {r.edit_id: (r.action, r.stock, r.price) for r in read_edits(submitted).collect()}
+    assert kept == {1: ("create", 3, 2), 4: ("update", None, 5), 6: ("delete", None, None)}
