@@ -30,8 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def _keep_one(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``; a row that repeats an id and its text goes too."""
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(kept.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"),
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"),
                            "repeated_ids")
+    if repeated.isEmpty():
+        return kept
     return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
             .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
 
