@@ -17,10 +17,10 @@ sets share at least 75 % of their union. The join never forms all pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,19 +74,27 @@ def _classes(docs: DataFrame) -> DataFrame:
 
 
 def _shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
-    """(digest, shared): how many shingles of each set other sets have as well, in parts to add up.
+    """(digest, shared): how many shingles of each set other sets have as well.
 
     Each task settles the shingles that repeat among its own documents and
-    sends every shingle once, packed by hash range, so a shingle that all
-    documents have costs one entry per task.
+    sends every shingle once, so a shingle that all documents have costs one
+    entry per task. Shingles, and then counts, travel packed by hash range.
     """
     bits = np.uint64(64 - (ranges.bit_length() - 1))
-
-    def counted(keys: np.ndarray) -> pa.RecordBatch:
-        digest, shared = np.unique(keys, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(np.zeros(len(digest), np.int32)), pa.array(digest.view(np.int64)),
-                                           pa.array(shared), pa.nulls(len(digest), pa.binary()),
-                                           pa.nulls(len(digest), pa.binary())], ["range", "digest", "shared", "shingles", "owners"])
+    schema = "settled boolean, range int, keys binary, amounts binary"
+
+    def packed(settled: bool, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+        part = (keys >> bits).astype(np.int32) if ranges > 1 else np.zeros(len(keys), np.int32)
+        order = np.argsort(part, kind="stable")
+        part, keys, amounts = part[order], keys[order], amounts[order]
+        if not settled:
+            keys = keys.astype(np.uint32)  # with the range, enough to tell shingles apart
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        spans = list(zip(first, np.append(first[1:], len(part))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([settled] * len(spans), pa.bool_()), pa.array(part[first]),
+             pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+             pa.array([amounts[a:b].tobytes() for a, b in spans], pa.binary())], ["settled", "range", "keys", "amounts"])
 
     def pack(shingles: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         shingle, owner = np.concatenate(shingles), np.concatenate(owners)
@@ -97,18 +105,9 @@ def _shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
         shingle, owner = shingle[new], owner[new]
         first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
         sizes = np.diff(np.append(first, len(shingle)))
-        yield counted(owner[np.repeat(sizes > 1, sizes)])
+        yield packed(True, *np.unique(owner[np.repeat(sizes > 1, sizes)], return_counts=True))
         # Owner 0 tells the others that the shingle repeats; its own count is settled.
-        shingle, owner = shingle[first], np.where(sizes > 1, np.uint64(0), owner[first])
-        part = (shingle >> bits).astype(np.int32) if ranges > 1 else np.zeros(len(shingle), np.int32)
-        order = np.lexsort((owner, part))
-        part, shingle, owner = part[order], shingle[order].astype(np.uint32), owner[order]
-        edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part[edges[:-1]] + 1), pa.nulls(len(edges) - 1, pa.int64()), pa.nulls(len(edges) - 1, pa.int64()),
-             pa.array([shingle[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-             pa.array([owner[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
-            ["range", "digest", "shared", "shingles", "owners"])
+        yield packed(False, shingle[first], np.where(sizes > 1, np.uint64(0), owner[first]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, owners, held = [], [], 0
@@ -124,51 +123,41 @@ def _shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
         if held:
             yield from pack(shingles, owners)
 
-    def settle(parts: list[dict]) -> pa.RecordBatch:
-        shingle = np.concatenate([np.frombuffer(p["shingles"], np.uint32) for p in parts])
-        owner = np.concatenate([np.frombuffer(p["owners"], np.uint64) for p in parts])
-        order = np.argsort(shingle, kind="stable")
-        shingle, owner = shingle[order], owner[order]
-        first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-        repeats = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-        chosen = np.repeat(repeats, np.diff(np.append(first, len(shingle)))) & (owner != 0)
-        # Copies of one set in several tasks send the same pair.
-        pairs = np.unique(np.rec.fromarrays([owner[chosen], shingle[chosen]]))
-        return counted(pairs["f0"])
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["range"] != current and parts:
-                    yield settle(parts).select(["digest", "shared"])
-                    parts = []
-                current = row["range"]
-                parts.append(row)
-        if parts:
-            yield settle(parts).select(["digest", "shared"])
-
-    schema = "range int, digest long, shared long, shingles binary, owners binary"
-    sent = docs.mapInArrow(send, schema)
-    # Counts go on by digest, packed shingles by range.
-    dealt = sent.repartition(shuffle_partitions(docs.sparkSession), "range", "digest").sortWithinPartitions("range")
-
-    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                own = pc.equal(batch["range"], 0)
-                if (settled := batch.filter(own)).num_rows:
-                    ready.append(settled.select(["digest", "shared"]))
-                if (rest := batch.filter(pc.invert(own))).num_rows:
-                    yield rest
-        ready: list[pa.RecordBatch] = []
-        for result in receive(packed()):
-            yield from ready
-            ready.clear()
-            yield result
-        yield from ready
-
-    return dealt.mapInArrow(both, "digest long, shared long")
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (settled, _), parts in groupby(rows, key=lambda r: (r["settled"], r["range"])):
+            parts = list(parts)
+            yield (settled, np.concatenate([np.frombuffer(p["keys"], np.uint64 if settled else np.uint32) for p in parts]),
+                   np.concatenate([np.frombuffer(p["amounts"], np.int64 if settled else np.uint64) for p in parts]))
+
+    def added(digests: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        digest, place = np.unique(digests, return_inverse=True)
+        return digest, np.bincount(place, counts, len(digest)).astype(np.int64)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for settled, keys, amounts in groups(batches):
+            if settled:
+                yield packed(True, *added(keys, amounts))
+                continue
+            order = np.argsort(keys, kind="stable")
+            shingle, owner = keys[order], amounts[order]
+            first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+            repeats = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+            chosen = np.repeat(repeats, np.diff(np.append(first, len(shingle)))) & (owner != 0)
+            # Copies of one set in several tasks send the same pair.
+            pairs = np.unique(np.rec.fromarrays([owner[chosen], shingle[chosen]]))
+            yield packed(True, *np.unique(pairs["f0"], return_counts=True))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, amounts in groups(batches):
+            digest, shared = added(keys, amounts)
+            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(shared)], ["digest", "shared"])
+
+    tasks = shuffle_partitions(docs.sparkSession)
+    counts = (docs.mapInArrow(send, schema).repartition(tasks, "settled", "range")
+              .sortWithinPartitions("settled", "range").mapInArrow(settle, schema))
+    return (counts.repartition(tasks, "range").sortWithinPartitions("range")
+            .mapInArrow(total, "digest long, shared long"))
 
 
 def _linked(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
@@ -198,8 +187,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of class representatives that may have a partner."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = 1 << max(0, (size // 16_000_000).bit_length())
-    shared = _shared_counts(docs, ranges).groupBy("digest").agg(F.sum("shared").alias("shared"))
-    alive = materialize(classes.join(shared, "digest").where(100 * F.col("shared") >= PERCENT * F.col("n"))
+    alive = materialize(classes.join(_shared_counts(docs, ranges), "digest")
+                        .where(100 * F.col("shared") >= PERCENT * F.col("n"))
                         .select("id", "digest"), "classes_with_overlap")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
