@@ -166,6 +166,15 @@ def _linked(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
     return 100 * common >= PERCENT * (size_a + size_b - common)
 
 
+def _within_reach(n_a: Column, before_a: Column, n_b: Column, before_b: Column) -> Column:
+    """Whether two sets can still link if the first shingle they share has so many before it in each.
+
+    Those before it are not shared. True for that first one whenever the sets link.
+    """
+    needed = PERCENT * (n_a + n_b)
+    return ((100 + PERCENT) * (n_a - before_a) >= needed) & ((100 + PERCENT) * (n_b - before_b) >= needed)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that pass the prefix filters of both hash orders and then the full comparison."""
     left = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns]).withColumnRenamed("id_a", "a")
@@ -212,7 +221,9 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .withColumn("ranked", F.transform("ranked", lambda t: t["shingle"]))
         .select("id", "n", "prefix", F.sort_array("ranked").alias("shingles"),
                 F.slice("ranked", 1, F.col("prefix")).alias("first")), "candidate_sets")
-    postings = materialize(sets.select("id", "n", F.explode("first").alias("shingle")), "prefix_postings")
+    postings = materialize(
+        sets.select("id", "n", (F.col("n") - F.size("shingles")).alias("alone"), F.posexplode("first").alias("place", "shingle"))
+        .select("id", "n", (F.col("alone") + F.col("place")).alias("before"), "shingle"), "prefix_postings")
     sets = sets.drop("first")
 
     labels, links = sets.select("id", F.col("id").alias("component")), None
@@ -227,10 +238,12 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
         several = materialize(labelled.join(largest, "shingle"), "open_postings")
         minor = several.where("component != top")
         # Each shingle has a pivot in its largest group; every other document tries a few of them.
+        # One with few shingles of its own is nearest to the rest.
         pivots = (several.where("component = top").groupBy("shingle")
-                  .agg(F.min(F.struct(F.xxhash64("id", "shingle", "top"), "id")).alias("p")))
+                  .agg(F.min(F.struct("before", F.xxhash64("id", "shingle", "top"), "id", "n")).alias("p")))
         tried = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("p.id", "id"), "p.id"))), 1, PIVOTS)
-        pairs = (minor.join(pivots, "shingle").groupBy("id").agg(tried.alias("tried"))
+        pairs = (minor.join(pivots, "shingle")
+                 .where(_within_reach(F.col("n"), F.col("before"), F.col("p.n"), F.col("p.before"))).groupBy("id").agg(tried.alias("tried"))
                  .select(F.col("id").alias("a"), F.explode("tried.id").alias("b")))
         found = materialize(_verify(pairs, sets), "near_duplicate_links")
         links = found if links is None else links.unionByName(found)
@@ -239,9 +252,11 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
         labels = materialize(connected_components(sets, "id", _both_ways(links)), "near_duplicate_groups")
 
     # What few pivots do not settle: documents outside a shingle's largest group against all its others.
-    minor = minor.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+    minor = minor.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("before").alias("before_a"),
+                         F.col("component").alias("component_a"))
     pairs = (minor.join(several, "shingle")
-             .where((F.col("component_a") != F.col("component")) & (100 * F.least("n", "n_a") >= PERCENT * F.greatest("n", "n_a")))
+             .where((F.col("component_a") != F.col("component"))
+                    & _within_reach(F.col("n"), F.col("before"), F.col("n_a"), F.col("before_a")))
              .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
     links = links.unionByName(materialize(_verify(pairs, sets), "near_duplicate_links"))
     return connected_components(sets, "id", _both_ways(links))
