@@ -1,11 +1,10 @@
 """Items bought together.
 
-Pairs are formed inside one paid order, which is bounded by what one shopper
-buys in a session. Each order's distinct items are gathered into one sorted
-array on the order partitioning the checkout already has, and the pairs
-``(items[i], items[j])``, ``i < j``, are generated with higher-order array
-functions, so there is no self-join and no extra shuffle before the pair
-count. Pair counts then combine map-side before the only shuffle.
+Items found in fewer paid orders than a pair must have cannot be in any such
+pair, so they go first. The others of an order are gathered into one sorted
+array, and each item is paired with those after it, row by row: a very large
+order never holds all its pairs in memory. Pair counts combine map-side before
+their shuffle.
 """
 
 from __future__ import annotations
@@ -13,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.session import materialize
+
 ITEM_KEYS = ["group_key", "name_key"]
 
 
 def pair_counts(paid: DataFrame, min_orders: int = 3) -> DataFrame:
     """Unordered item pairs with the number of paid orders holding both."""
-    baskets = (paid.groupBy("order_id")
-               .agg(F.array_sort(F.collect_set(F.struct(*ITEM_KEYS))).alias("_items"))
+    bought = materialize(paid.select("order_id", *ITEM_KEYS).distinct(), "bought_items")
+    frequent = (bought.groupBy(*ITEM_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= min_orders).select(*ITEM_KEYS))
+    baskets = (bought.join(frequent, ITEM_KEYS).groupBy("order_id")
+               .agg(F.array_sort(F.collect_list(F.struct(*ITEM_KEYS))).alias("_items"))
                .where(F.size("_items") >= 2))
-    n = F.size("_items")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.transform(F.sequence(i + 1, n - 1),
-                              lambda j: F.struct(F.col("_items")[i].alias("a"), F.col("_items")[j].alias("b")))))
-    return (baskets.select(F.explode(pairs).alias("_p"))
-            .groupBy(F.col("_p.a.group_key").alias("item_a_group"), F.col("_p.a.name_key").alias("item_a_name"),
-                     F.col("_p.b.group_key").alias("item_b_group"), F.col("_p.b.name_key").alias("item_b_name"))
+    firsts = baskets.select("_items", F.posexplode("_items").alias("_place", "_a"))
+    pairs = firsts.select("_a", F.explode(F.slice("_items", F.col("_place") + 2, F.size("_items"))).alias("_b"))
+    return (pairs.groupBy(F.col("_a.group_key").alias("item_a_group"), F.col("_a.name_key").alias("item_a_name"),
+                          F.col("_b.group_key").alias("item_b_group"), F.col("_b.name_key").alias("item_b_name"))
             .agg(F.count(F.lit(1)).alias("n_orders"))
             .where(F.col("n_orders") >= min_orders))

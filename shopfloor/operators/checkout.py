@@ -5,9 +5,8 @@ payment attempts are unioned and shuffled once by order. A running sum over
 ``seq`` gives every attempt its bill (the cart built before it); the attempt
 is settled, the order's first successful payment is found and the counted
 cart lines are marked on that same partitioning, and per-order summaries
-aggregate on it too. When the inputs cannot prove that every order is small,
-the running sums switch to blocks of ``seq`` so that no order, however large,
-is gathered into a single task (see ``order_activity``).
+aggregate on it too. An order is one shopper's actions; Spark's windows spill
+to disk, so even an odd, very long one only takes its task longer.
 
 ``order_keys`` defaults to ``["order_id"]``; the streaming checkout passes
 ``["order_id", "session_start"]`` so that each shopping session is billed as an
@@ -16,13 +15,12 @@ order of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import pad_right, parse_cash, parse_quantity, upper_first
-from shopfloor.operators.ordering import prefix_aggregate
 
 EVENT_KEYS = ["order_id", "seq"]
 
@@ -137,9 +135,7 @@ def settle(attempts: DataFrame) -> DataFrame:
 
 
 def order_activity(checks: DataFrame, payments: DataFrame,
-                   order_keys: Sequence[str] = ("order_id",), block_size: int = 1 << 16,
-                   stage: Callable[[DataFrame], DataFrame] | None = None,
-                   max_order_size: int | None = None, single_block: bool = False) -> DataFrame:
+                   order_keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """Every request and payment attempt of every order, with checkout state.
 
     ``checks`` are checked distinct requests and ``payments`` distinct payment
@@ -153,33 +149,13 @@ def order_activity(checks: DataFrame, payments: DataFrame,
     * ``paid_seq``, ``paid_ts``: the order's first successful payment;
     * ``counted``: a cart line that the order's bill includes.
 
-    The running cart of each order is a prefix sum over ``seq``. Events are
-    shuffled by order and block of ``block_size`` consecutive ``seq`` values,
-    so no task ever holds more than one block of one order:
-
-    * when ``max_order_size`` (a proven bound on events per order, such as
-      ``seq_span`` of the inputs) is below ``block_size``, no order exceeds a
-      block and one window pass per order does everything on one shuffle;
-    * otherwise (or when no bound is known) running sums use the blocked
-      prefix sum of ``operators.ordering``, and the first successful payment
-      is combined across an order's blocks in a small per-order table. Several
-      branches then read the events, so ``stage`` (for example
-      ``shopfloor.session.materialize``) can write them once.
-
-    ``single_block`` states that the caller already holds each order in one
-    task (the streaming checkout gathers each session into one row).
+    The running cart of each order is a window sum over ``seq``.
     """
     keys = list(order_keys)
-    events = _order_events(checks, payments, keys)
-    if single_block or (max_order_size is not None and max_order_size < block_size):
-        settled = _settle_single_block(events, keys)
-    else:
-        if stage is not None:
-            events = stage(events)
-        settled = _settle_blocked(events, keys, block_size)
+    settled = _settle_orders(_order_events(checks, payments, keys), keys)
     counted = F.col("is_line") & (F.col("paid_seq").isNull() | (F.col("seq") < F.col("paid_seq")))
     return (settled.withColumn("counted", counted)
-            .drop("_cart_before", "_lines_before", "_one_line", "_first_paid", "request_status", "_blk"))
+            .drop("_cart_before", "_lines_before", "_one_line", "_first_paid", "request_status"))
 
 
 def _order_events(checks: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
@@ -224,8 +200,8 @@ def _bill_and_settle(running: DataFrame) -> DataFrame:
     })
 
 
-def _settle_single_block(events: DataFrame, keys: list[str]) -> DataFrame:
-    """All window passes on one shuffle by order (orders known to be small)."""
+def _settle_orders(events: DataFrame, keys: list[str]) -> DataFrame:
+    """All window passes on one shuffle by order."""
     before = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     running = events.withColumns({
         "_cart_before": F.sum("line_total").over(before),
@@ -239,35 +215,6 @@ def _settle_single_block(events: DataFrame, keys: list[str]) -> DataFrame:
     })
 
 
-def _settle_blocked(events: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """Running sums by blocks of ``seq``; first payment combined across blocks."""
-    running = prefix_aggregate(events, keys, "seq",
-                               {"line_total": "_cart_before", "_one_line": "_lines_before"},
-                               how="sum", block_size=block_size, keep_block=True)
-    settled = _bill_and_settle(running)
-    paid_in_block = (settled.groupBy(*keys, "_blk")
-                     .agg(F.min(F.when(F.col("paid"), F.struct("seq", "ts"))).alias("_bp")))
-    paid_in_order = paid_in_block.groupBy(*keys).agg(F.min("_bp").alias("_first_paid"))
-    per_block = paid_in_block.select(*keys, "_blk").join(paid_in_order, keys)
-    return settled.join(per_block, keys + ["_blk"], "left").withColumns({
-        "paid_seq": F.col("_first_paid.seq"),
-        "paid_ts": F.col("_first_paid.ts"),
-    })
-
-
-def seq_span(*tables: DataFrame) -> int | None:
-    """``max(seq) - min(seq) + 1`` over event tables, a bound on events per order.
-
-    Within an order ``seq`` values are distinct, so no order can hold more
-    events than the span. One column is scanned and reduced to two numbers.
-    """
-    seqs = tables[0].select("seq")
-    for t in tables[1:]:
-        seqs = seqs.unionByName(t.select("seq"))
-    low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
-    return None if low is None else high - low + 1
-
-
 def billed_attempts(activity: DataFrame) -> DataFrame:
     """Attempts made with a non-empty cart, with their settlement."""
     return activity.where(F.col("billed"))
@@ -287,9 +234,8 @@ def order_summary(activity: DataFrame, order_keys: Sequence[str] = ("order_id",)
     """One row per order: outcome, first successful payment, counted lines and total.
 
     Also carries the order's first and last event time, the paying attempt's
-    time and the counted units, used by the daily reports. On the one-window
-    plan the aggregate reuses the order partitioning; on the blocked plan it
-    combines each block map-side before a small shuffle by order.
+    time and the counted units, used by the daily reports. The aggregate reuses
+    the order partitioning.
     """
     keys = list(order_keys)
     summary = activity.groupBy(*keys).agg(

@@ -1,18 +1,15 @@
 """Catalog record maintenance: apply submitted create, update and delete edits.
 
-An edit names a catalog line by ``line_no`` and has an ``edit_id`` that orders
-edits of the same line. Actions:
+Edits take effect one by one in ``edit_id`` order. ``create`` adds a line that
+the catalog does not hold at that point, ``update`` changes the fields it gives
+and ``delete`` removes a line; both need the line to exist. The resulting line
+must meet the rules of the clean catalog, so an edit with text that is not a
+number is rejected whole and no number is guessed.
 
-* ``create``: insert the line with every field of the edit (replacing the
-  line if it exists);
-* ``update``: change the fields the edit gives (non-null); ignored when the
-  line does not exist at that point;
-* ``delete``: remove the line.
-
-Per line, the latest ``create`` or ``delete`` resets the record; later updates
-apply field by field, the latest non-null value winning. So the result needs
-two aggregates by ``line_no`` and a full outer join with the catalog, with no
-per-line loop, and equals applying the edits one by one in ``edit_id`` order.
+Whether a line exists before an edit depends only on the latest valid create or
+delete before it, accepted or not: after a create the line is there, after a
+delete it is gone. So a running maximum per line judges all edits at once, and
+one aggregate per line applies them.
 """
 
 from __future__ import annotations
@@ -20,53 +17,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.text import blank_to_null, whole_number
+from shopfloor.functions.text import blank_to_null, is_missing, whole_number
+from shopfloor.operators.catalog import REQUIRED_COLUMNS, TEXT_COLUMNS
+from shopfloor.operators.ordering import prefix_aggregate
 from shopfloor.schemas import CATALOG
 
-FIELDS = ["item_id", "item_name", "item_group", "stock", "price"]
-EDIT_SCHEMA = ("edit_id bigint, action string, line_no bigint, item_id string, item_name string, "
-               "item_group string, stock bigint, price bigint")
 ACTIONS = ["create", "update", "delete"]
 
 
-def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
-    """The catalog after the edits; columns of the clean catalog."""
-    valid = edits.where(F.col("action").isin(ACTIONS) & F.col("line_no").isNotNull()
-                        & F.col("edit_id").isNotNull())
-    resets = (valid.where(F.col("action") != "update")
-              .groupBy("line_no")
-              .agg(F.max_by(F.struct("edit_id", "action", *FIELDS), "edit_id").alias("_reset")))
-    updates = (valid.where(F.col("action") == "update")
-               .join(resets, "line_no", "left")
-               .where(F.col("_reset").isNull() | (F.col("edit_id") > F.col("_reset.edit_id")))
-               .groupBy("line_no")
-               .agg(*[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("edit_id"))).alias(f"_u_{f}")
-                      for f in FIELDS]))
-    per_line = resets.join(updates, "line_no", "full_outer")
-    cat = catalog.select(*CATALOG.fieldNames(), F.lit(True).alias("_exists"))
-    merged = cat.join(per_line, "line_no", "full_outer")
-    reset_action = F.col("_reset.action")
-    exists = (F.when(reset_action == "delete", F.lit(False))
-              .when(reset_action == "create", F.lit(True))
-              .otherwise(F.coalesce(F.col("_exists"), F.lit(False))))
+def judge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """The submitted edits with ``reason``: why an edit is rejected, null when it is accepted.
 
-    def base(f):
-        return F.when(reset_action == "create", F.col(f"_reset.{f}")).otherwise(F.col(f))
+    Reasons: ``unknown_action``, ``no_line_no``, ``bad_value``, ``line_exists``
+    and ``no_such_line``.
+    """
+    action = F.lower("action")
+    bad_value = F.lit(False)
+    for name in REQUIRED_COLUMNS:
+        wrong = is_missing(name)
+        if name in ("stock", "price"):
+            wrong = wrong | whole_number(name).isNull()
+        bad_value = bad_value | (wrong & ((action == "create") | F.col(name).isNotNull()))
+    checked = edits.withColumn(
+        "reason", F.when(action.isNull() | ~action.isin(ACTIONS), "unknown_action")
+        .when(F.col("line_no").isNull() | F.col("edit_id").isNull(), "no_line_no")
+        .when((action != "delete") & bad_value, "bad_value"))
+    resets = checked.withColumn("_reset", F.when(
+        F.col("reason").isNull() & (action != "update"), F.struct("edit_id", (action == "create").alias("there"))))
+    placed = prefix_aggregate(resets, ["line_no"], "edit_id", "_reset", "_before", "max")
+    listed = catalog.select("line_no", F.lit(True).alias("_listed"))
+    there = F.coalesce("_before.there", "_listed", F.lit(False))
+    return (placed.join(listed, "line_no", "left")
+            .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
+                        .when((action == "create") & there, "line_exists")
+                        .when((action != "create") & ~there, "no_such_line"))
+            .select(*edits.columns, "reason"))
 
-    return (merged.where(exists)
-            .select("line_no", *[F.coalesce(F.col(f"_u_{f}"), base(f)).alias(f) for f in FIELDS]))
 
+def apply_edits(catalog: DataFrame, judged: DataFrame) -> DataFrame:
+    """The catalog after the accepted edits of ``judge_edits``; other lines stay as they were."""
+    action = F.lower("action")
+    values = {"stock": whole_number("stock"), "price": whole_number("price"), "item_group": blank_to_null("item_group")}
 
-def read_edits(submitted: DataFrame) -> DataFrame:
-    """Submitted edits (text fields) that can be applied, with whole numbers for stock and price.
+    def latest(name):
+        given = (action == "create") | ((action == "update") & F.col(name).isNotNull())
+        return F.max_by(F.struct(values.get(name, F.col(name)).alias("value")), F.when(given, F.col("edit_id")))
 
-    Actions match in any case. A value that is a missing-value token counts as
-    left out. Edits with text that is not a number in ``stock`` or ``price``,
-    and creates without an id, name, stock or price, are left out whole: no
-    number is guessed.
-    """
-    text = submitted.withColumns({f: blank_to_null(f) for f in FIELDS}).withColumn("action", F.lower("action"))
-    readable = [F.col(f).isNull() | whole_number(f).isNotNull() for f in ("stock", "price")]
-    complete = F.col("item_id").isNotNull() & F.col("item_name").isNotNull() & F.col("stock").isNotNull() & F.col("price").isNotNull()
-    return (text.where(readable[0] & readable[1] & ((F.col("action") != "create") | complete))
-            .withColumns({f: whole_number(f) for f in ("stock", "price")}))
+    per_line = (judged.where(F.col("reason").isNull()).groupBy("line_no")
+                .agg(F.max_by(action == "create", F.when(action != "update", F.col("edit_id"))).alias("_there"),
+                     *[latest(c).alias(f"_new_{c}") for c in TEXT_COLUMNS]))
+    held = catalog.select(*CATALOG.fieldNames(), F.lit(True).alias("_listed"))
+    return (held.join(per_line, "line_no", "full_outer")
+            .where(F.coalesce("_there", "_listed", F.lit(False)))
+            .select("line_no", *[F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value"))
+                                 .otherwise(F.col(c)).alias(c) for c in TEXT_COLUMNS]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import utc_date
-from shopfloor.operators.ordering import prefix_aggregate, with_global_position
+from shopfloor.operators.ordering import prefix_aggregate
 
 EVENT_LOG_COLUMNS = ["order_id", "seq", "kind", "ts", "item_group", "item_name", "quantity_raw",
                      "method", "confirmation", "cash_raw"]
@@ -24,34 +24,19 @@ def event_log(requests: DataFrame, payments: DataFrame) -> DataFrame:
     return req.unionByName(pay)
 
 
-def order_sessions(events: DataFrame, gap_minutes: int = 30, max_order_size: int | None = None,
-                   block_size: int = 1 << 16) -> DataFrame:
+def order_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each order's events into sessions at pauses longer than the gap.
 
     ``events`` are distinct events with ``order_id``, ``seq``, ``ts`` and
-    ``kind``. When ``max_order_size`` proves every order smaller than
-    ``block_size``, one window per order numbers the sessions. Otherwise the
-    events are numbered in (order, ts, seq) order by a range-partitioned sort,
-    and the previous event time and the running session count are blocked
-    prefix aggregates over that numbering, so a huge order is split across
-    tasks.
+    ``kind``. One window per order numbers the sessions, and the summary
+    aggregates on the same partitioning.
     """
-    gap = F.lit(gap_minutes * MICROS_PER_MINUTE)
+    by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
     timed = events.withColumn("_t", F.unix_micros("ts"))
-    if max_order_size is not None and max_order_size < block_size:
-        by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
-        flagged = timed.withColumn("_prev", F.lag("_t").over(by_time))
-        flagged = flagged.withColumn("_new", F.when(F.col("_t") - F.col("_prev") > gap, 1).otherwise(0))
-        numbered = flagged.withColumn(
-            "session_no",
-            (F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
-    else:
-        placed = with_global_position(timed, [F.col("order_id"), F.col("ts"), F.col("seq")], "_pos")
-        prior = prefix_aggregate(placed, ["order_id"], "_pos", "_t", "_prev", "max", block_size)
-        flagged = prior.withColumn("_new", F.when(F.col("_t") - F.col("_prev") > gap, 1).otherwise(0))
-        counted = prefix_aggregate(flagged, ["order_id"], "_pos", "_new", "_new_before", "sum", block_size)
-        numbered = counted.withColumn(
-            "session_no", (F.coalesce(F.col("_new_before"), F.lit(0)) + F.col("_new") + 1).cast("int"))
+    paused = F.col("_t") - F.lag("_t").over(by_time) > gap_minutes * MICROS_PER_MINUTE
+    flagged = timed.withColumn("_new", F.when(paused, 1).otherwise(0))
+    numbered = flagged.withColumn(
+        "session_no", (F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
     return (numbered.groupBy("order_id", "session_no")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count_if(F.col("kind") == "request").alias("n_requests"),
@@ -67,39 +52,39 @@ def key_conflicts(table: DataFrame, keys=("order_id", "seq")) -> DataFrame:
     return distinct_rows.join(clashing, keys, "left_semi")
 
 
-def _table_counts(table: DataFrame, name: str) -> DataFrame:
-    """One row of raw and distinct-row counts for an event table, also for an empty one."""
-    raw = table.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("order_id").isNull() | F.col("seq").isNull() | F.col("ts").isNull())
-        .alias("n_null_required")).withColumn("table_name", F.lit(name))
-    per_key = (table.distinct().groupBy("order_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy(F.lit(name).alias("table_name"))
-               .agg(F.sum("_n").alias("n_distinct"),
-                    F.count_if(F.col("_n") >= 2).alias("n_key_conflicts")))
-    return raw.join(per_key, "table_name", "left")
-
-
 def validate_event_tables(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """Repeated deliveries, conflicting keys, shared keys and missing fields.
 
-    One row per table. Every figure is an aggregate; the per-table rows are
-    joined on the table name, never by a cross join.
+    One row per table, also for an empty one. Copies collapse map-side; then a
+    single aggregate per key gives every figure of both tables.
     """
-    names = ["basket_requests", "payment_attempts"]
-    counts = _table_counts(requests, names[0]).unionByName(_table_counts(payments, names[1]))
-    ka = requests.select("order_id", "seq").distinct()
-    kb = payments.select("order_id", "seq").distinct()
-    shared = (ka.join(kb, ["order_id", "seq"])
-              .agg(F.count(F.lit(1)).alias("n_shared_keys"))
-              .select(F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"), "n_shared_keys"))
-    return (counts.join(shared, "table_name", "left")
-            .select("table_name", "n_rows",
-                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-                    (F.col("n_rows") - F.coalesce("n_distinct", F.lit(0))).alias("n_repeat_copies"),
-                    F.coalesce("n_key_conflicts", F.lit(0)).alias("n_key_conflicts"),
-                    F.coalesce("n_shared_keys", F.lit(0)).alias("n_shared_keys"),
-                    "n_null_required"))
+    sides = {"basket_requests": requests, "payment_attempts": payments}
+    missing = F.col("order_id").isNull() | F.col("seq").isNull() | F.col("ts").isNull()
+    rows = [table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+            .select("order_id", "seq", F.lit(name).alias("name"), "n", F.when(missing, F.col("n")).alias("n_null"))
+            for name, table in sides.items()]
+
+    def of(name, column):
+        return F.when(F.col("name") == name, F.col(column))
+
+    keys = rows[0].unionByName(rows[1]).groupBy("order_id", "seq").agg(*[
+        F.struct(F.count(of(name, "n")).alias("distinct"), F.sum(of(name, "n")).alias("rows"),
+                 F.sum(of(name, "n_null")).alias("nulls")).alias(name) for name in sides])
+    shared = F.col("order_id").isNotNull() & F.col("seq").isNotNull()
+    for name in sides:
+        shared = shared & (F.col(f"{name}.distinct") > 0)
+
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    figures = keys.agg(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), total(f"{name}.rows").alias("n_rows"),
+                 total(f"{name}.distinct").alias("n_distinct"),
+                 (total(f"{name}.rows") - total(f"{name}.distinct")).alias("n_repeat_copies"),
+                 F.count_if(F.col(f"{name}.distinct") >= 2).alias("n_key_conflicts"),
+                 F.count_if(shared).alias("n_shared_keys"), total(f"{name}.nulls").alias("n_null_required"))
+        for name in sides]).alias("figures"))
+    return figures.select(F.inline("figures"))
 
 
 def arrival_lateness(table: DataFrame) -> DataFrame:

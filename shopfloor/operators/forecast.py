@@ -10,15 +10,15 @@ For every item with requests, the forecast for each of the next
 
 ``forecast_units = (1 - weekday_weight) * level + weekday_weight * weekday mean``
 
-Requested units are the parsed quantities of requests naming a known item,
-accepted or turned away for lack of stock (both are demand); negative
-quantities count as zero. Everything is one grouping per item plus a
+Requested units are the quantities of accepted requests. A request turned away
+for lack of stock is demand too, but what was typed is often a slip, so it
+counts as the item's typical accepted quantity (its mean). Everything is one grouping per item plus a
 ``sequence`` of horizon dates; zero days are never materialised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import utc_date
@@ -27,10 +27,20 @@ ITEM_KEYS = ["group_key", "name_key"]
 
 
 def daily_item_demand(checks: DataFrame) -> DataFrame:
-    """Requested units per item per UTC day (days with requests only)."""
-    demand = checks.where(F.col("status").isin("accepted", "out_of_stock"))
-    return (demand.groupBy(*ITEM_KEYS, utc_date("ts").alias("day"))
-            .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("units")))
+    """Requested units per item per UTC day (days with requests only).
+
+    Requests turned away for lack of stock count as the item's mean accepted
+    quantity, or as one unit where none was ever accepted.
+    """
+    accepted = F.col("status") == "accepted"
+    daily = (checks.where(F.col("status").isin("accepted", "out_of_stock"))
+             .groupBy(*ITEM_KEYS, utc_date("ts").alias("day"))
+             .agg(F.coalesce(F.sum(F.when(accepted, F.greatest(F.col("quantity"), F.lit(0)))), F.lit(0)).alias("taken"),
+                  F.count_if(accepted).alias("n_taken"), F.count_if(~accepted).alias("n_refused")))
+    item = Window.partitionBy(*ITEM_KEYS)
+    typical = F.coalesce(F.try_divide(F.sum("taken").over(item), F.sum("n_taken").over(item)), F.lit(1.0))
+    return (daily.withColumn("typical", typical)
+            .select(*ITEM_KEYS, "day", (F.col("taken") + F.col("n_refused") * F.col("typical")).alias("units")))
 
 
 def forecast_from_daily(daily: DataFrame, horizon_days: int = 7, level_days: int = 28,

@@ -54,7 +54,7 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order_by: str | list[str],
                      values: str | dict[str, str], out_col: str | None = None, how: str = "sum",
-                     block_size: int = 1 << 20, keep_block: bool = False) -> DataFrame:
+                     block_size: int = 1 << 20) -> DataFrame:
     """Running sums or maxima over the earlier rows of each key.
 
     ``values`` maps value columns to output columns (a single column name plus
@@ -63,8 +63,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_by: str | list[str],
     into blocks of ``block_size`` consecutive values of that first column, so
     no task holds more than one block of one key: a window inside each block,
     a small table of block totals carried across blocks, and a join back on
-    (key, block). With ``keep_block`` the ``_blk`` column stays, and the
-    result stays partitioned by (key, block) for further per-block work.
+    (key, block).
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     pairs = {values: out_col} if isinstance(values, str) else dict(values)
@@ -92,4 +91,4 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_by: str | list[str],
         else:
             combined = F.greatest(c, w)
         joined = joined.withColumn(out, combined).drop(f"_w_{out}", f"_c_{out}")
-    return joined if keep_block else joined.drop("_blk")
+    return joined.drop("_blk")

@@ -118,23 +118,22 @@ def top_selling_items(sales: DataFrame, k: int = 20) -> DataFrame:
                       *ITEM_KEYS, F.col("quantity").alias("units"), "revenue")
 
 
-def group_request_funnel(checks: DataFrame, activity: DataFrame) -> DataFrame:
+def group_request_funnel(activity: DataFrame) -> DataFrame:
     """Per typed group: requests, unknown items, stock-outs, accepted and sold units."""
     status = F.col("status")
-    requested = (checks.where(status != "unknown_group").groupBy("group_key")
-                 .agg(F.count(F.lit(1)).alias("n_requests"),
-                      F.count_if(status == "unknown_item").alias("n_unknown_item"),
-                      F.count_if(status == "out_of_stock").alias("n_out_of_stock"),
-                      F.count_if(status == "accepted").alias("n_accepted"),
-                      F.coalesce(F.sum(F.when(status == "accepted", F.col("quantity"))), F.lit(0))
-                      .alias("units_accepted")))
-    sold = (paid_lines(activity).groupBy("group_key")
-            .agg(F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue")))
-    return (requested.join(sold, "group_key", "left")
-            .select("group_key", "n_requests", "n_unknown_item", "n_out_of_stock", "n_accepted",
-                    "units_accepted",
-                    F.coalesce(F.col("units_sold"), F.lit(0)).alias("units_sold"),
-                    F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue")))
+    sold = F.col("counted") & F.col("paid_seq").isNotNull()
+
+    def total(condition, column):
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+
+    return (activity.where((F.col("kind") == "request") & (status != "unknown_group")).groupBy("group_key")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count_if(status == "unknown_item").alias("n_unknown_item"),
+                 F.count_if(status == "out_of_stock").alias("n_out_of_stock"),
+                 F.count_if(status == "accepted").alias("n_accepted"),
+                 total(status == "accepted", "quantity").alias("units_accepted"),
+                 total(sold, "quantity").alias("units_sold"),
+                 total(sold, "line_total").alias("revenue")))
 
 
 def request_status_mix_by_group(checks: DataFrame) -> DataFrame:

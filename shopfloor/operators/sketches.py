@@ -47,6 +47,6 @@ def heavy_hitters(keys: DataFrame, key_cols: list[str], min_share: float = 0.01)
     or above the share is reported and none below it.
     """
     counts = keys.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = keys.select(F.count(F.lit(1)).cast("double")).scalar()
+    total = counts.select(F.sum("_n").cast("double")).scalar()
     return (counts.where(F.col("_n") >= F.lit(min_share) * total)
             .select(*key_cols, (F.col("_n") / total).alias("share_estimate")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import catalog as cat
 from shopfloor.operators.components import connected_components, star_edges
-from shopfloor.operators.edits import apply_edits, read_edits
+from shopfloor.operators.edits import apply_edits, judge_edits
 from shopfloor.plans.inputs import clean_catalog
 from shopfloor.plans.sql_views import CATALOG_CTES, MISSING_SQL_LIST, OFFERS, statement
 from shopfloor.schemas import CATALOG
@@ -240,5 +240,5 @@ FROM clean_catalog WHERE item_group IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTI
 
 def catalog_record_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The clean catalog after the submitted edits of ``catalog_edits``."""
-    submitted = spark.read.parquet(f"{folder.rstrip('/')}/catalog_edits.parquet")
-    return apply_edits(clean_catalog(spark, folder), read_edits(submitted))
+    clean = clean_catalog(spark, folder)
+    return apply_edits(clean, judge_edits(clean, tables.read_edits(spark, folder)))

@@ -8,6 +8,8 @@ are never written over.
 Run from the command line::
 
     python -m shopfloor.plans.jobs catalog    --tables IN --out OUT
+    python -m shopfloor.plans.jobs catalog    --csv SHEET --out OUT
+    python -m shopfloor.plans.jobs edits      --tables IN --out OUT
     python -m shopfloor.plans.jobs checkout  --tables IN --out OUT
     python -m shopfloor.plans.jobs membership --tables IN --out OUT
 """
@@ -23,15 +25,22 @@ from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
 from shopfloor.operators import inventory as inv
 from shopfloor.operators import events, members
+from shopfloor.operators.edits import apply_edits, judge_edits
 from shopfloor.plans import inputs
 from shopfloor.schemas import CATALOG
 from shopfloor.session import fresh_location, materialize
 from shopfloor.sources import snapshots, tables
 
 
-def run_catalog(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
-    """Clean the stock sheet: publish the clean catalog, the quarantine and profiles."""
-    raw = tables.read_stock_list(spark, tables_dir)
+def run_catalog(spark: SparkSession, tables_dir: str | None, out: str, csv: str | None = None) -> dict[str, str]:
+    """Clean the stock sheet: publish the clean catalog, the quarantine and profiles.
+
+    The sheet is the ``stock_list`` table, or the exported file at ``csv``.
+    """
+    if csv:
+        raw = materialize(tables.read_stock_sheet_csv(spark, csv, multi_line=True), "stock_sheet")
+    else:
+        raw = tables.read_stock_list(spark, tables_dir)
     clean_path = snapshots.write_snapshot(cat.clean_catalog(raw), f"{out}/catalog")
     clean = spark.read.schema(CATALOG).parquet(clean_path)
     return {
@@ -40,12 +49,26 @@ def run_catalog(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str
         "null_counts": snapshots.write_snapshot(cat.null_counts(raw), f"{out}/null_counts"),
         "schema_profile": snapshots.write_snapshot(cat.schema_profile(raw, clean), f"{out}/schema_profile"),
         "group_item_counts": snapshots.write_snapshot(
-            cat.group_item_counts(clean).coalesce(1), f"{out}/group_item_counts"),
+            cat.group_item_counts(clean), f"{out}/group_item_counts"),
     }
 
 
-def materialize_events(df: DataFrame) -> DataFrame:
-    return materialize(df, "checkout_events")
+def run_edits(spark: SparkSession, tables_dir: str, out: str, catalog_table: str | None = None) -> dict[str, str]:
+    """Apply the submitted ``catalog_edits``: publish the new catalog and the rejected edits.
+
+    The edits change the newest snapshot of ``catalog_table`` when given, else
+    the clean lines of the ``stock_list`` table.
+    """
+    if catalog_table:
+        current = snapshots.read_snapshot(spark, catalog_table, CATALOG)
+    else:
+        current = inputs.clean_catalog(spark, tables_dir)
+    judged = materialize(judge_edits(current, tables.read_edits(spark, tables_dir)), "judged_edits")
+    return {
+        "catalog": snapshots.write_snapshot(apply_edits(current, judged), f"{out}/catalog"),
+        "rejected_edits": snapshots.write_snapshot(
+            judged.where(F.col("reason").isNotNull()), f"{out}/rejected_edits"),
+    }
 
 
 def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
@@ -63,8 +86,7 @@ def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, st
 
     checks = co.request_checks(co.distinct_events(tables.read_requests(spark, tables_dir)),
                                cat.item_offers(clean))
-    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)),
-                                 stage=materialize_events, max_order_size=inputs.order_size_bound(spark, tables_dir))
+    activity = co.order_activity(checks, co.distinct_events(tables.read_payments(spark, tables_dir)))
     events_path = snapshots.write_snapshot(activity, f"{out}/order_events")
     written["order_events"] = events_path
     events = spark.read.parquet(events_path)
@@ -117,6 +139,12 @@ def catalog_ingest_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return snapshots.read_snapshot(spark, f"{out}/catalog", CATALOG)
 
 
+def catalog_edits_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the submitted edits to the clean catalog; return the catalog it published."""
+    written = run_edits(spark, tables_dir, out or fresh_location(spark, "catalog_edits"))
+    return spark.read.schema(CATALOG).parquet(written["catalog"])
+
+
 def catalog_summary_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole catalog job; returns the lines per group spelling in group order."""
     written = run_catalog(spark, tables_dir, out or fresh_location(spark, "catalog_job"))
@@ -168,14 +196,20 @@ def main(argv: list[str] | None = None) -> None:
     from shopfloor.session import build_session
 
     parser = argparse.ArgumentParser(description="shopfloor batch jobs")
-    parser.add_argument("job", choices=["catalog", "checkout", "membership"])
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("job", choices=["catalog", "edits", "checkout", "membership"])
+    parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--csv", help="stock sheet in CSV for the catalog job, in place of --tables")
+    parser.add_argument("--catalog", help="catalog snapshot table that the edits change")
     parser.add_argument("--out", required=True, help="folder for snapshot outputs")
     parser.add_argument("--roster", default=None, help="roster snapshot table to append to")
     args = parser.parse_args(argv)
+    if not args.tables and not (args.job == "catalog" and args.csv):
+        parser.error("--tables is required")
     spark = build_session()
     if args.job == "catalog":
-        written = run_catalog(spark, args.tables, args.out)
+        written = run_catalog(spark, args.tables, args.out, args.csv)
+    elif args.job == "edits":
+        written = run_edits(spark, args.tables, args.out, args.catalog)
     elif args.job == "checkout":
         written = run_checkout(spark, args.tables, args.out)
     else:

@@ -14,6 +14,7 @@ from shopfloor.operators.baskets import pair_counts
 from shopfloor.operators import inventory as inv
 from shopfloor.operators.forecast import forecast_item_demand, restock_suggestions as suggest_restock
 from shopfloor.plans import inputs
+from shopfloor.session import materialize
 from shopfloor.sources import tables
 from shopfloor.plans.sql_views import (CHECK_CTES, CHECKOUT_CTES, OUTCOME_CTES, PAID_LINES, statement,
                                        utc_date_sql, utc_hour_sql)
@@ -71,10 +72,7 @@ def top_selling_items(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 
 def group_request_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Demand per group from request to accepted line to paid sale."""
-    checks = inputs.checks(spark, folder)
-    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder), stage=inputs.staged_events,
-                                 max_order_size=inputs.order_size_bound(spark, folder))
-    return reports.group_request_funnel(checks, activity)
+    return reports.group_request_funnel(inputs.activity(spark, folder))
 
 
 def request_status_mix_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +115,11 @@ def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7
 
 def restock_suggestions(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Items to reorder: next week's forecast demand beyond the stock left after paid sales."""
-    checks = inputs.checks(spark, folder)
-    activity = co.order_activity(checks, inputs.distinct_payments(spark, folder), stage=inputs.staged_events,
-                                 max_order_size=inputs.order_size_bound(spark, folder))
-    stock = inv.allocate_stock(inputs.clean_catalog(spark, folder), inv.sold_quantities(co.paid_lines(activity)))
-    forecast = forecast_item_demand(checks, horizon_days, request_log=tables.read_requests(spark, folder))
-    return suggest_restock(forecast, stock)
+    requests = materialize(inputs.activity(spark, folder).where(F.col("kind") == "request")
+                           .select("order_id", "group_key", "name_key", "ts", "status", "quantity", "line_total", "counted", "paid_seq"),
+                           "checked_requests")
+    stock = inv.allocate_stock(inputs.clean_catalog(spark, folder), inv.sold_quantities(co.paid_lines(requests)))
+    return suggest_restock(forecast_item_demand(requests, horizon_days, request_log=requests), stock)
 
 
 # Plain-SQL statements of the sales queries (DuckDB), used by the tests.

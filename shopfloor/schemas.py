@@ -65,6 +65,17 @@ MEMBER_ROSTER = _fields(
     ("phone_number", StringType()),
 )
 
+CATALOG_EDITS = _fields(
+    ("edit_id", LongType()),
+    ("action", StringType()),
+    ("line_no", LongType()),
+    ("item_id", StringType()),
+    ("item_name", StringType()),
+    ("item_group", StringType()),
+    ("stock", StringType()),
+    ("price", StringType()),
+)
+
 # Lines quarantined by catalog cleaning.
 CATALOG_REJECTS = _fields(
     ("line_no", LongType()),
@@ -80,4 +91,5 @@ TABLE_SCHEMAS = {
     "payment_attempts": PAYMENT_ATTEMPTS,
     "membership_signups": MEMBERSHIP_SIGNUPS,
     "member_roster": MEMBER_ROSTER,
+    "catalog_edits": CATALOG_EDITS,
 }

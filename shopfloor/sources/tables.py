@@ -42,6 +42,10 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "member_roster")
 
 
+def read_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalog_edits")
+
+
 def read_with_arrival(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with each row's arrival position.
 
@@ -71,20 +75,16 @@ def read_stock_sheet_csv(spark: SparkSession, path: str, multi_line: bool = Fals
     files, numbered by a range-partitioned sort rather than on one task.
     Quoted line breaks need ``multi_line``, which stops Spark from splitting
     a file between tasks, so it is off unless asked for. Fields missing at the
-    end of a line are null; a line with more than five fields is an error.
+    end of a line are null; a header without exactly five columns or a line
+    with more than five fields is an error.
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
     from shopfloor.operators.ordering import with_global_position
 
-    text_schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(6)])
-    raw = (spark.read.schema(text_schema)
-           .options(header="true", quote='"', escape='"', nullValue=None, emptyValue="",
-                    multiLine=str(multi_line).lower(), mode="PERMISSIVE")
+    names = ["item_id", "item_name", "item_group", "stock", "price"]
+    raw = (spark.read.options(header="true", quote='"', escape='"', emptyValue="", maxColumns=str(len(names)),
+                              multiLine=str(multi_line).lower(), mode="PERMISSIVE")
            .csv(path))
-    checked = raw.withColumn("_c0", F.when(F.col("_c5").isNull(), F.col("_c0"))
-                             .otherwise(F.raise_error(F.lit("a stock sheet line has more than five fields"))))
-    named = rename_positional(checked.drop("_c5"), ["item_id", "item_name", "item_group", "stock", "price"])
+    named = rename_positional(raw, names)
     placed = named.select("*", F.col("_metadata.file_path").alias("_file"),
                           F.col("_metadata.file_block_start").alias("_block"),
                           F.monotonically_increasing_id().alias("_pos"))

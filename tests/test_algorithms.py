@@ -184,13 +184,55 @@ def test_restock_suggestions_cover_every_short_item(spark, sf001):
     assert got == expected
 
 
-def test_blocked_sessions_equal_window_sessions(spark, sf0001):
+def test_sessions_brute_force(spark, sf0001):
     from shopfloor.operators import events as ev
 
     log = ev.event_log(inputs.distinct_requests(spark, sf0001), inputs.distinct_payments(spark, sf0001))
-    window = sorted(map(tuple, ev.order_sessions(log, 30, max_order_size=1).collect()))
-    blocked = sorted(map(tuple, ev.order_sessions(log, 30, block_size=3).collect()))
-    assert window == blocked
+    orders = {}
+    for r in log.collect():
+        orders.setdefault(r.order_id, []).append((r.ts, r.seq))
+    expected = []
+    for order, actions in orders.items():
+        last, number = None, 0
+        for ts, _ in sorted(actions):
+            if last is None or ts - last > dt.timedelta(minutes=30):
+                number += 1
+                expected.append([order, number, ts, ts])
+            expected[-1][3] = last = ts
+    got = ev.order_sessions(log).select("order_id", "session_no", "session_start", "session_end").collect()
+    assert sorted(map(list, got)) == sorted(expected)
+
+
+def test_pairs_of_a_very_large_order(spark):
+    from shopfloor.operators.baskets import pair_counts
+
+    # Made-up orders: one holds 3,000 items, of which the others share four.
+    rows = [(1, "g", f"i{i:04d}") for i in range(3000)] + [(o, "g", f"i{i:04d}") for o in (2, 3) for i in range(4)]
+    paid = spark.createDataFrame(rows + rows[:5], "order_id long, group_key string, name_key string")
+    got = [(r.item_a_name, r.item_b_name, r.n_orders) for r in pair_counts(paid, 3).collect()]
+    assert sorted(got) == [(f"i{a:04d}", f"i{b:04d}", 3) for a in range(4) for b in range(a + 1, 4)]
+
+
+def test_forecast_beats_simple_rules_on_the_last_week(spark, data_root):
+    from shopfloor.operators.forecast import daily_item_demand
+    from shopfloor.session import materialize
+
+    daily = materialize(daily_item_demand(inputs.checks(spark, f"{data_root}/sf0.1")), "test_daily_demand")
+    last = daily.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=7)
+    units = {}
+    for r in daily.collect():
+        units.setdefault((r.group_key, r.name_key), {})[r.day] = r.units
+    first = min(day for days in units.values() for day in days)
+    ours = flat = repeat = 0.0
+    for r in forecast_from_daily(daily.where(F.col("day") <= cut), 7).collect():
+        days = units[(r.group_key, r.name_key)]
+        actual = days.get(r.forecast_date, 0)
+        mean = sum(v for d, v in days.items() if d <= cut) / ((cut - first).days + 1)
+        ours += (r.forecast_units - actual) ** 2
+        flat += (mean - actual) ** 2
+        repeat += (days.get(r.forecast_date - dt.timedelta(days=7), 0) - actual) ** 2
+    assert ours < flat and ours < repeat
 
 
 def test_price_conflicts_brute_force(spark, sf001):

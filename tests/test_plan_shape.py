@@ -41,15 +41,7 @@ def test_checkout_shuffles_events_once_by_order(spark, sf0001):
     assert len(re.findall(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)) == 1
 
 
-def test_blocked_order_plan_never_windows_a_whole_order(spark, sf0001):
-    from shopfloor.operators import checkout as co
-    from shopfloor.plans import inputs
-
-    activity = co.order_activity(inputs.checks(spark, sf0001), inputs.distinct_payments(spark, sf0001))
-    plan = _plan(co.order_summary(activity))
-    windows = re.findall(r"Window \[(.*?)\], \[([^\]]*)\]", plan)
-    assert any("_blk" in partition for _, partition in windows)
-    for expressions, partition in windows:
-        if "_blk" not in partition:
-            # Only the carry across blocks, over one row per (order, block).
-            assert "_t_" in expressions, (expressions, partition)
+def test_planning_the_checkout_starts_no_job(spark, sf0001):
+    spark.sparkContext.setJobGroup("planning", "plans only")
+    kq.order_outcomes(spark, sf0001)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shopfloor.operators.catalog import clean_catalog
 from shopfloor.plans import catalog_queries as cq
@@ -67,5 +68,9 @@ def test_csv_lines_may_be_short_but_not_long(spark, tmp_path):
     long.write_text("id,name,group,qty,amount\n1,apple,Fruit,3,4,5\n")
     rows = {r.item_id: (r.item_name, r.stock, r.price) for r in read_stock_sheet_csv(spark, str(short)).collect()}
     assert rows == {"1": ("apple", "3", "4"), "2": ("pear", None, None)}
-    with pytest.raises(Exception, match="more than five fields"):
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_stock_sheet_csv(spark, str(long)).collect()
+    for header in ("id,name,group,qty", "id,name,group,qty,amount,more"):
+        short.write_text(f"{header}\n1,apple,Fruit,3\n")
+        with pytest.raises((ValueError, Py4JJavaError)):
+            read_stock_sheet_csv(spark, str(short)).collect()
