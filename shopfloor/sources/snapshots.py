@@ -108,6 +108,15 @@ def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None
     return None
 
 
+def last_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed folder of the latest batch before ``batch_id``, or None."""
+    limit = f"batch-{batch_id:020d}"
+    for name in reversed(list_folders(spark, root)):
+        if name.startswith("batch-") and name < limit and is_committed(spark, f"{root.rstrip('/')}/{name}"):
+            return f"{root.rstrip('/')}/{name}"
+    return None
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """One committed folder per batch id (the first by name when replays left two)."""
     chosen: dict[str, str] = {}

@@ -31,6 +31,7 @@ from shopfloor.operators import members
 from shopfloor.operators.catalog import item_offers
 from shopfloor.operators.events import EVENT_LOG_COLUMNS, event_log
 from shopfloor.schemas import BASKET_REQUESTS, CATALOG, MEMBERSHIP_SIGNUPS, PAYMENT_ATTEMPTS
+from shopfloor.session import materialize
 from shopfloor.sources import snapshots
 
 DEFAULT_DELAY = "3 days"
@@ -98,17 +99,19 @@ def settle_sessions(batch: DataFrame, offers: DataFrame) -> DataFrame:
 class CheckoutSink:
     """foreachBatch sink of the streaming checkout.
 
-    Per batch it writes the closed sessions' event state once (every request
+    Per batch it writes the closed sessions and their event state (every request
     and attempt with its status, bill, settlement and ``counted`` flag), then
-    the session outcomes and the sold rows derived from that written table,
-    and finally commits new stock from the opening catalog and all sold rows
-    so far as a new stock snapshot. Counted lines and settled attempts are
+    the session outcomes and the units sold per item up to this batch, and
+    finally commits new stock as a new stock snapshot. A batch reads only its
+    own rows, the totals of the batch before it and the opening stock. All but
+    the first write run in the catalog's session, because Spark turns adaptive
+    execution off in the session of a stream. Counted lines and settled attempts are
     read from the event state (``read_counted_lines``, ``read_settled_attempts``).
     """
 
     def __init__(self, catalog: DataFrame, out: str):
         self.catalog = catalog
-        self.offers = item_offers(catalog)
+        self.offers = materialize(item_offers(catalog), "item_offers")
         self.out = out.rstrip("/")
         self._prepared = None
 
@@ -125,23 +128,34 @@ class CheckoutSink:
         return self._prepared
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = self.catalog.sparkSession
         events_root = f"{self.out}/events"
         # A replayed batch reuses its committed event state and writes only
         # the outputs a stopped run did not commit.
-        written = (snapshots.committed_batch(spark, events_root, batch_id)
-                   or snapshots.write_batch_once(settle_sessions(batch, self.offers), events_root, batch_id))
+        written = snapshots.committed_batch(spark, events_root, batch_id)
+        if written is None:
+            closed = (snapshots.committed_batch(spark, f"{self.out}/closed", batch_id)
+                      or snapshots.write_batch_once(batch, f"{self.out}/closed", batch_id))
+            written = snapshots.write_batch_once(
+                settle_sessions(spark.read.parquet(closed), self.offers), events_root, batch_id)
         events = spark.read.parquet(written)
         summary = co.order_summary(events, SESSION_KEYS)
         snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
-        sold = co.paid_lines(events).select("group_key", "name_key", "quantity", "order_id")
-        snapshots.write_batch_once(sold, f"{self.out}/sold", batch_id)
-        self.commit_stock(spark)
-
-    def commit_stock(self, spark: SparkSession) -> str:
-        sold_rows = snapshots.read_batches(spark, f"{self.out}/sold", SOLD_SCHEMA)
-        sold = sold_rows.groupBy("group_key", "name_key").agg(F.sum("quantity").alias("quantity"))
-        return snapshots.write_snapshot(inv.apply_allocation(self.prepared_stock(), sold), f"{self.out}/stock")
+        self.commit_stock(co.paid_lines(events), batch_id)
+
+    def commit_stock(self, paid: DataFrame, batch_id: int) -> str:
+        """Add the batch's paid lines to the units sold so far, once, and publish the stock left."""
+        spark, root = self.catalog.sparkSession, f"{self.out}/sold"
+        written = snapshots.committed_batch(spark, root, batch_id)
+        if written is None:
+            sold = paid.select(*inv.ITEM_KEYS, "quantity")
+            earlier = snapshots.last_batch_before(spark, root, batch_id)
+            if earlier:
+                sold = sold.unionByName(spark.read.parquet(earlier))
+            written = snapshots.write_batch_once(
+                sold.groupBy(*inv.ITEM_KEYS).agg(F.sum("quantity").alias("quantity")), root, batch_id)
+        return snapshots.write_snapshot(
+            inv.apply_allocation(self.prepared_stock(), spark.read.parquet(written)), f"{self.out}/stock")
 
 
 def _read_events(spark: SparkSession, out: str) -> DataFrame:
@@ -162,9 +176,6 @@ def read_settled_attempts(spark: SparkSession, out: str) -> DataFrame:
                     "amount_due", "status", "paid", "change"))
 
 
-SOLD_SCHEMA = "group_key string, name_key string, quantity bigint, order_id bigint"
-
-
 def opening_catalog(catalog: DataFrame, out: str) -> DataFrame:
     """The opening stock, written once as a snapshot and read back.
 
@@ -213,11 +224,12 @@ def start_request_status_stream(spark: SparkSession, requests_path: str, catalog
     """Check requests as they arrive; append each request's status once.
 
     Copies are dropped by (order_id, seq) in the state store, so a copy in a
-    later batch adds nothing. The offers are a static broadcast-size side of
-    a stream-static join.
+    later batch adds nothing. The offers are written once and joined to every
+    batch.
     """
+    offers = materialize(item_offers(catalog), "item_offers")
     requests = read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger)
-    checks = co.request_checks(requests.dropDuplicates(["order_id", "seq"]), item_offers(catalog))
+    checks = co.request_checks(requests.dropDuplicates(["order_id", "seq"]), offers)
     return (_writer(checks.select(*co.REQUEST_CHECK_COLUMNS), checkpoint, available_now)
             .outputMode("append").format("parquet").option("path", out).start())
 
@@ -274,10 +286,11 @@ ROSTER_SCHEMA = "signup_id bigint, joined_at timestamp, name string, phone_numbe
 
 
 class RosterSink:
-    """foreachBatch sink appending accepted sign-ups to a roster table.
+    """foreachBatch sink appending new members to a roster table.
 
-    The roster table is the starting roster plus one folder per batch. A
-    sign-up id already in the roster is skipped, and a replayed batch writes
+    The roster table is the starting roster plus one folder per batch. Ids of
+    the starting roster are skipped here and those of earlier batches in the
+    stream's state, so no past batch is read again. A replayed batch writes
     nothing, so no sign-up is lost or repeated across restarts.
     """
 
@@ -286,8 +299,7 @@ class RosterSink:
         self.out = out.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = read_roster(batch.sparkSession, self.roster, self.out)
-        new = members.accept_signups(batch).join(current.select("signup_id"), "signup_id", "left_anti")
+        new = batch.join(self.roster.select("signup_id"), "signup_id", "left_anti")
         snapshots.write_batch_once(new.select(*members.ROSTER_COLUMNS), f"{self.out}/appended", batch_id)
 
 
@@ -301,7 +313,8 @@ def start_membership_stream(spark: SparkSession, signups_path: str, roster: Data
                             available_now: bool = False) -> StreamingQuery:
     """Enrol members continuously from the sign-up stream."""
     signups = read_stream(spark, signups_path, MEMBERSHIP_SIGNUPS, max_files_per_trigger)
-    return (_writer(signups, checkpoint, available_now)
+    accepted = members.accept_signups(signups).dropDuplicates(["signup_id"])
+    return (_writer(accepted, checkpoint, available_now)
             .foreachBatch(RosterSink(roster, out)).start())
 
 

@@ -89,21 +89,25 @@ def test_request_status_stream_drops_late_copies(spark, shop, tmp_path):
     base = str(tmp_path)
     rows = [(o, s, _ts(o, s), g, n, q) for o, s, g, n, q in REQUESTS]
     _write_part(spark, f"{base}/requests", "basket_requests", rows[:8], 0)
+    def run():
+        sj.start_request_status_stream(
+            spark, f"{base}/requests/*/*.parquet", inputs.clean_catalog(spark, shop), f"{base}/out", f"{base}/ckpt",
+            max_files_per_trigger=1, available_now=True).awaitTermination()
+
+    run()
     _write_part(spark, f"{base}/requests", "basket_requests", rows[8:] + rows[:3], 1)
-    q = sj.start_request_status_stream(spark, f"{base}/requests/*/*.parquet", inputs.clean_catalog(spark, shop),
-                                       f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1,
-                                       available_now=True)
-    q.awaitTermination()
+    run()  # restarted where it left off
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == sorted(tuple(r) for r in kq.request_checks(spark, shop).collect())
 
 
 def test_event_dedup_stream(spark, shop, tmp_path):
     base = str(tmp_path)
-    _stage_orders(spark, base, [[1, 2, 3], [4, 5, 6], [1]], with_sentinel=False)
-    q = sj.start_event_dedup_stream(spark, f"{base}/requests/*/*.parquet", f"{base}/payments/*/*.parquet",
-                                    f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1, available_now=True)
-    q.awaitTermination()
+    for start, batches in ((0, [[1, 2, 3]]), (1, [[4, 5, 6], [1]])):  # the second run restarts the first
+        _stage_orders(spark, base, batches, with_sentinel=False, start=start)
+        sj.start_event_dedup_stream(spark, f"{base}/requests/*/*.parquet", f"{base}/payments/*/*.parquet",
+                                    f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1,
+                                    available_now=True).awaitTermination()
     log = spark.read.parquet(f"{base}/out")
     n_distinct = len(set((o, s) for o, s, *_ in REQUESTS)) + len(PAYMENTS)
     assert log.count() == n_distinct
@@ -112,10 +116,10 @@ def test_event_dedup_stream(spark, shop, tmp_path):
 
 def test_demand_stream_matches_batch(spark, shop, tmp_path):
     base = str(tmp_path)
-    _stage_orders(spark, base, [[1, 2, 3], [4, 5, 6]], with_sentinel=True)
-    q = sj.start_demand_stream(spark, f"{base}/requests/*/*.parquet", f"{base}/out", f"{base}/ckpt",
-                               max_files_per_trigger=1, available_now=True)
-    q.awaitTermination()
+    for start, orders in enumerate(([1, 2, 3], [4, 5, 6])):  # the second run restarts the first
+        _stage_orders(spark, base, [orders], with_sentinel=start == 1, start=start)
+        sj.start_demand_stream(spark, f"{base}/requests/*/*.parquet", f"{base}/out", f"{base}/ckpt",
+                               max_files_per_trigger=1, available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").collect())
     reqs = inputs.distinct_requests(spark, shop)
     from shopfloor.functions.calendar import utc_hour_start
@@ -161,3 +165,5 @@ def test_replayed_batch_completes_outputs_a_stopped_run_missed(spark, shop, tmp_
     assert len(snapshots.committed_batches(spark, f"{base}/out/sessions")) == 1
     expected = sorted(tuple(r) for r in kq.order_outcomes(spark, shop).collect())
     assert _sessions(spark, f"{base}/out") == expected
+    stock = {r.line_no: r.stock_after for r in sj.read_current_stock(spark, f"{base}/out").collect()}
+    assert stock == {r.line_no: r.stock_after for r in kq.stock_commit_allocated(spark, shop).collect()}
