@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopfloor.llm.text import shuffle_partitions
 from shopfloor.session import materialize
 
 LENGTH = 2048
