@@ -4,6 +4,8 @@ A page becomes a small tree of elements. Menus, headers, footers, sidebars,
 notices, adverts, forms, scripts and comments are marked with all they hold.
 Every other text block passes points for its length and commas to its
 ancestors, half as many per level, and links in an element discount its points.
+A class never marks what holds the page's own article: layouts name their parts
+on the elements around it, too.
 The element with most points is the container of the article; it is kept with
 those siblings that also look like article text.
 """
@@ -28,11 +30,14 @@ _LEFT_OUT = frozenset("""head script style noscript template nav header footer a
     iframe object svg canvas dialog menu""".split())
 #: Of those, the ones whose content is plain characters up to their end tag.
 _RAW = frozenset("script style textarea template noscript iframe".split())
-#: Words in a class, id or role that mark boilerplate.
+#: Names in a class, id or role that mark boilerplate.
 _BOILERPLATE = frozenset("""ad ads advert adverts advertisement banner sponsored promo sidebar side comment comments
     respond disqus cookie cookies consent notice notices alert popup modal newsletter subscribe nav navbar navigation
     menu breadcrumb breadcrumbs header masthead footer share sharing social related recommended pagination
     complementary contentinfo search""".split())
+#: Words that can stand beside them in a name: 'site-footer' is a footer, 'no-sidebar' and 'comments-open' mark none.
+_BESIDE = frozenset("""site primary secondary top bottom area bar body box buttons links list posts slot
+    widget""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Inline elements do not end a text block.
 _INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
@@ -43,14 +48,17 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _SCOPES = frozenset("article main section div td th li blockquote body table ul ol".split())
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in _LEFT_OUT:
-        return True
-    if tag in ("html", "body", "article", "main") and "comment" not in attributes or not attributes:
+def _named_boilerplate(tag: str, attributes: str) -> bool:
+    """Whether a name of the element marks it; an article only counts as a comment, a page or its main part never."""
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(word in _BOILERPLATE
-               for found in _NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(found).lower()))
+    marks = {"comment"} if tag == "article" else _BOILERPLATE
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & marks and words <= marks | _BESIDE:
+                return True
+    return False
 
 
 class _Tree:
@@ -58,6 +66,7 @@ class _Tree:
 
     def __init__(self, html: str) -> None:
         self.tag, self.parent, self.dropped = ["root"], [0], [False]
+        self._named = [False]
         self.pieces: list[tuple[int, str | None]] = []  # None: a block ends here
         self._open = [0]
         at = 0
@@ -75,6 +84,7 @@ class _Tree:
                         at = end.end() if end else len(html)
                         self._end(tag)
         self._text(html[at:])
+        self._drop_named()
 
     def _text(self, text: str) -> None:
         if text and not self.dropped[self._open[-1]]:
@@ -88,9 +98,25 @@ class _Tree:
             above = self._open[-1]
             self.tag.append(tag)
             self.parent.append(above)
-            self.dropped.append(self.dropped[above] or _is_boilerplate(tag, attributes))
+            self.dropped.append(self.dropped[above] or tag in _LEFT_OUT)
+            self._named.append(not self.dropped[-1] and _named_boilerplate(tag, attributes))
             self._open.append(len(self.tag) - 1)
 
+    def _drop_named(self) -> None:
+        """Leave out what its names mark, unless it holds the main part or an article that is in no other."""
+        n = len(self.tag)
+        in_article, holds = [False] * n, [False] * n
+        for i in range(1, n):
+            in_article[i] = in_article[self.parent[i]] or self.tag[self.parent[i]] == "article"
+        for i in range(n - 1, 0, -1):
+            if not self.dropped[i]:
+                own = self.tag[i] == "main" or self.tag[i] == "article" and not (in_article[i] or self._named[i])
+                holds[i] = holds[i] or own
+                holds[self.parent[i]] = holds[self.parent[i]] or holds[i]
+        for i in range(1, n):
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or self._named[i] and not holds[i]
+        self.pieces = [(i, text) for i, text in self.pieces if text is None or not self.dropped[i]]
+
     def _close_open(self, tags: set[str]) -> None:
         """End the nearest open element of ``tags`` unless a container stands between."""
         for depth in range(len(self._open) - 1, 0, -1):

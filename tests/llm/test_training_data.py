@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,6 +87,20 @@ def test_page_text_is_the_article(spark):
     assert [r.n_chars for r in extract_pages(rows).orderBy(F.desc("n_chars")).collect()][1:] == [12, 0, 0]
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<div class="no-sidebar">', "</div>"),
+    ('<div id="page" class="with-header">', "</div>"),
+    ('<body class="post comments-open">', "</body>"),
+    ('<article class="post comments-open">', "</article>"),
+    ('<div class="search"><article>', "</article></div>"),
+    ('<div class="banner"><main class="sidebar">', "</main></div>"),
+])
+def test_layout_names_around_an_article_keep_it(before, after):
+    boilerplate = """<div class="site-footer">Imprint, terms</div><div class="comments"><article class="comment">
+        I, for one, agree</article></div><div class="sidebar">Other, things</div>"""
+    assert main_text(f"{before}<p>The article, as written.</p>{boilerplate}{after}") == "The article, as written."
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = np.random.default_rng(5)
     clean = [f"{a}{b}" for a in ("ta", "mo", "ri", "le", "su") for b in ("na", "ko", "re", "li", "da", "pe")]
