@@ -27,26 +27,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return scored.where("predicted = 0").select(docs.columns)
 
 
-def _keep_one(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; a row that repeats an id and its text goes too."""
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"),
-                           "repeated_ids")
-    if repeated.isEmpty():
-        return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a number for each row: ids can repeat with other texts or be missing."""
+    return materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    return numbered.join(dropped, "row_number", "left_anti").drop("row_number")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _keep_one(docs, find_copies(docs).where("not kept").select("doc_id").distinct())
+    """The row with the largest id of each group of equal texts."""
+    rows = _numbered(docs)
+    copies = find_copies(rows.withColumn("key", F.struct("doc_id", "row_number")), doc_id="key")
+    return _without(rows, copies.where("not kept").select("doc_id.row_number")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    linked = link_near_duplicates(docs)
-    return _keep_one(docs, linked.where("doc_id != component_id").select("doc_id").distinct())
+    """The row with the smallest id of each group of near-duplicates; one without an id only if none has any."""
+    rows = _numbered(docs)
+    linked = materialize(link_near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+                         .select(F.col("doc_id").alias("row_number"), "component_id")
+                         .join(rows.select("row_number", "doc_id"), "row_number"), "document_groups")
+    kept = (linked.groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
+            .select("first.row_number"))
+    return _without(rows, linked.join(kept, "row_number", "left_anti").select("row_number")).select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

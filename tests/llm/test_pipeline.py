@@ -13,3 +13,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in exact.collect()) == [2, 3, 4, 5, 6]
     near = drop_near_duplicates(spark, docs.where("doc_id > 2"), "")
     assert near.columns == docs.columns and sorted(r.doc_id for r in near.collect()) == [3, 5, 6]
+
+
+def test_rows_are_dropped_one_by_one_where_ids_repeat_or_are_missing(spark):
+    long = " ".join(f"w{i}" for i in range(80))
+    other = " ".join(f"v{i}" for i in range(80))
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str)
+
+    assert left(drop_copies, [(2, "A"), (2, "B"), (3, "A"), (None, "C"), (None, "C"), (None, "B"), (4, "D"), (4, "D")]) == [
+        (2, "B"), (3, "A"), (4, "D"), (None, "C")]
+    assert left(drop_near_duplicates, [
+        (None, long + " stop"), (2, long + " end"), (2, "unlike"), (1, long), (None, other), (None, other + " end"),
+        (5, None)]) == [(1, long), (2, "unlike"), (5, None), (None, other)]
