@@ -24,6 +24,7 @@ from shopfloor.llm.labelled import held_out, labelled_sample, logistic_fit
 PIECE = 256
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_ROWS = 6000
+SAMPLE_PIECES = 40
 
 
 def pieces(text: str) -> list[bytes]:
@@ -31,9 +32,14 @@ def pieces(text: str) -> list[bytes]:
     return [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
 
 
-def build_dictionary(texts: list[str]) -> bytes:
+def spread(cut: list[bytes], most: int) -> list[bytes]:
+    """At most ``most`` of the pieces, evenly from the first to the last."""
+    return cut if len(cut) <= most else [cut[i] for i in np.linspace(0, len(cut) - 1, most).astype(int)]
+
+
+def build_dictionary(texts: list[str], sample_pieces: int = SAMPLE_PIECES) -> bytes:
     """A dictionary of ``texts``; raw text itself where there is too little to train on."""
-    samples = [p for t in texts for p in pieces(t)[:40]]
+    samples = [p for t in texts for p in spread(pieces(t), sample_pieces)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -61,11 +67,11 @@ def size_difference(text: str, good: zstandard.ZstdCompressor, bad: zstandard.Zs
     return sum(len(bad.compress(p)) - len(good.compress(p)) for p in cut) / sum(map(len, cut))
 
 
-def fit(texts: list[str], labels: np.ndarray) -> CompressionModel:
+def fit(texts: list[str], labels: np.ndarray, sample_pieces: int = SAMPLE_PIECES) -> CompressionModel:
     """Dictionaries from every other text, calibration on the rest."""
     first = np.arange(len(texts)) % 2 == 0
-    good = build_dictionary([t for t, y, f in zip(texts, labels, first) if f and y == 1])
-    bad = build_dictionary([t for t, y, f in zip(texts, labels, first) if f and y == 0])
+    good = build_dictionary([t for t, y, f in zip(texts, labels, first) if f and y == 1], sample_pieces)
+    bad = build_dictionary([t for t, y, f in zip(texts, labels, first) if f and y == 0], sample_pieces)
     compressors = CompressionModel(good, bad, ()).compressors()
     rest = [(size_difference(t, *compressors), y) for t, y, f in zip(texts, labels, first) if not f]
     if not rest:
@@ -75,16 +81,18 @@ def fit(texts: list[str], labels: np.ndarray) -> CompressionModel:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                  threshold: float = 0.7) -> DataFrame:
+                  threshold: float = 0.7, sample_pieces: int = SAMPLE_PIECES) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1, higher: better text), predicted.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). The model is fitted on at
     most ``sample_rows`` labelled documents outside the held-out quarter and
-    broadcast (two dictionaries of 64 KB); every text is scored whole. Null and
+    broadcast (two dictionaries of 64 KB). The dictionaries learn from at most
+    ``sample_pieces`` pieces of 256 bytes of each of these documents, spread over
+    its whole text; calibration and scores use every text whole. Null and
     empty texts get the score of a text without any difference. Without labels
     every score is 0.5. Ids may be null or repeated; other columns are not read.
     """
-    model = fit(*labelled_sample(docs, labels, "quality", sample_rows))
+    model = fit(*labelled_sample(docs, labels, "quality", sample_rows), sample_pieces)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         good, bad = model.compressors()

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shopfloor.llm.chat_windows import build_windows, format_turn, read_turns
 from shopfloor.llm.html_text import extract_pages, main_text
 from shopfloor.llm.packing import pack_documents, plan_sequences, tail_bounds
-from shopfloor.llm.quality import score_quality
+from shopfloor.llm.quality import build_dictionary, score_quality
 from shopfloor.llm.toxicity import score_toxicity
 
 
@@ -101,6 +101,13 @@ def test_layout_names_around_an_article_keep_it(before, after):
     assert main_text(f"{before}<p>The article, as written.</p>{boilerplate}{after}") == "The article, as written."
 
 
+def test_dictionaries_learn_from_whole_texts():
+    rng = np.random.default_rng(3)
+    first, last = ([f"{part}{i}" for i in range(300)] for part in ("start", "end"))
+    texts = [" ".join([*rng.choice(first, 3000), *rng.choice(last, 3000)]) for _ in range(30)]
+    assert b" end" in build_dictionary(texts)
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = np.random.default_rng(5)
     clean = [f"{a}{b}" for a in ("ta", "mo", "ri", "le", "su") for b in ("na", "ko", "re", "li", "da", "pe")]
