@@ -11,6 +11,7 @@ from shopfloor.llm.html_text import extract_pages
 from shopfloor.llm.line_dedup import drop_repeated_lines
 from shopfloor.llm.near_duplicates import link_near_duplicates
 from shopfloor.llm.packing import pack_documents
+from shopfloor.llm.personal_data import KINDS, find_personal_data, span_list
 from shopfloor.llm.quality import score_quality
 from shopfloor.llm.substring_dedup import drop_repeated_passages
 from shopfloor.llm.text import read_table
@@ -69,3 +70,12 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to."""
     return link_near_duplicates(read_table(spark, tables, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where documents hold personal data: counts and digest of the known patterns, and all spans."""
+    found = find_personal_data(read_table(spark, tables, "documents"))
+    known = F.filter("spans", lambda s: s["known"])
+    kinds = F.transform(known, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
