@@ -10,7 +10,8 @@ Run from the command line::
     python -m shopfloor.plans.jobs catalog    --tables IN --out OUT
     python -m shopfloor.plans.jobs catalog    --csv SHEET --out OUT
     python -m shopfloor.plans.jobs edits      --tables IN --out OUT
-    python -m shopfloor.plans.jobs checkout  --tables IN --out OUT
+    python -m shopfloor.plans.jobs checkout   --tables IN --out OUT
+    python -m shopfloor.plans.jobs fulfilment --tables IN --out OUT
     python -m shopfloor.plans.jobs membership --tables IN --out OUT
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
+from shopfloor.operators import fulfilment as ff
 from shopfloor.operators import inventory as inv
 from shopfloor.operators import events, members
 from shopfloor.operators.edits import apply_edits, judge_edits
@@ -32,13 +34,16 @@ from shopfloor.session import fresh_location, materialize
 from shopfloor.sources import snapshots, tables
 
 
-def run_catalog(spark: SparkSession, tables_dir: str | None, out: str, csv: str | None = None) -> dict[str, str]:
+def run_catalog(spark: SparkSession, tables_dir: str | None, out: str, csv: str | None = None,
+                multi_line: bool = False) -> dict[str, str]:
     """Clean the stock sheet: publish the clean catalog, the quarantine and profiles.
 
     The sheet is the ``stock_list`` table, or the exported file at ``csv``.
+    ``multi_line`` is for files with quoted line breaks, each of which is then
+    read by one task.
     """
     if csv:
-        raw = materialize(tables.read_stock_sheet_csv(spark, csv, multi_line=True), "stock_sheet")
+        raw = materialize(tables.read_stock_sheet_csv(spark, csv, multi_line), "stock_sheet")
     else:
         raw = tables.read_stock_list(spark, tables_dir)
     clean_path = snapshots.write_snapshot(cat.clean_catalog(raw), f"{out}/catalog")
@@ -111,6 +116,16 @@ def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, st
     return written
 
 
+def run_fulfilment(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
+    """Hand out the stock to paid orders in the order of their payments: all claims and the stock left."""
+    offers = inputs.offers(spark, tables_dir)
+    claims = snapshots.write_snapshot(ff.fulfil_claims(co.paid_lines(inputs.activity(spark, tables_dir))), f"{out}/claims")
+    return {
+        "claims": claims,
+        "stock_left": snapshots.write_snapshot(ff.stock_left(offers, spark.read.parquet(claims)), f"{out}/stock_left"),
+    }
+
+
 def run_membership(spark: SparkSession, tables_dir: str, out: str,
                    roster_table: str | None = None) -> dict[str, str]:
     """Append accepted sign-ups to the roster as a new roster snapshot.
@@ -157,6 +172,12 @@ def checkout_job(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return spark.read.parquet(written["order_outcomes"])
 
 
+def fulfilment_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Serve paid orders first come, first served; return every line with the stock it found and left."""
+    written = run_fulfilment(spark, tables_dir, out or fresh_location(spark, "fulfilment"))
+    return spark.read.parquet(written["claims"]).select(ff.FULFILMENT_COLUMNS)
+
+
 def allocated_stock_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Commit sold stock with the allocation rule as a new catalog snapshot."""
     out = out or fresh_location(spark, "stock_allocated")
@@ -196,9 +217,10 @@ def main(argv: list[str] | None = None) -> None:
     from shopfloor.session import build_session
 
     parser = argparse.ArgumentParser(description="shopfloor batch jobs")
-    parser.add_argument("job", choices=["catalog", "edits", "checkout", "membership"])
+    parser.add_argument("job", choices=["catalog", "edits", "checkout", "fulfilment", "membership"])
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--csv", help="stock sheet in CSV for the catalog job, in place of --tables")
+    parser.add_argument("--multi-line", action="store_true", help="the CSV file has line breaks inside quotes")
     parser.add_argument("--catalog", help="catalog snapshot table that the edits change")
     parser.add_argument("--out", required=True, help="folder for snapshot outputs")
     parser.add_argument("--roster", default=None, help="roster snapshot table to append to")
@@ -207,11 +229,13 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--tables is required")
     spark = build_session()
     if args.job == "catalog":
-        written = run_catalog(spark, args.tables, args.out, args.csv)
+        written = run_catalog(spark, args.tables, args.out, args.csv, args.multi_line)
     elif args.job == "edits":
         written = run_edits(spark, args.tables, args.out, args.catalog)
     elif args.job == "checkout":
         written = run_checkout(spark, args.tables, args.out)
+    elif args.job == "fulfilment":
+        written = run_fulfilment(spark, args.tables, args.out)
     else:
         written = run_membership(spark, args.tables, args.out, args.roster)
     for name, path in written.items():

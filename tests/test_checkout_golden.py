@@ -44,7 +44,7 @@ def test_item_lookup_pools_stock_and_charges_first_price(spark, shop):
 
 
 def test_sort_by_group_positions(spark, shop):
-    rows = [(r.position, r.line_no) for r in cq.sort_by_group(spark, shop).collect()]
+    rows = sorted((r.position, r.line_no) for r in cq.sort_by_group(spark, shop).collect())
     assert rows == [(1, 12), (2, 4), (3, 5), (4, 6), (5, 1), (6, 3), (7, 2), (8, 7)]
 
 
