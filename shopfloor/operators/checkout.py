@@ -63,14 +63,18 @@ def request_checks(requests: DataFrame, offers: DataFrame) -> DataFrame:
     smaller than the requests; adaptive execution broadcasts them once their
     real size is known, and otherwise splits the hot item's partition.
     """
-    joined = match_requests(requests, offers)
+    return judge_requests(match_requests(requests, offers))
+
+
+def judge_requests(matched: DataFrame) -> DataFrame:
+    """Turn ``match_requests`` rows into checks; ``available`` is the stock that counts."""
     q = F.col("quantity")
     status = (F.when(F.col("_group_known").isNull(), "unknown_group")
               .when(F.col("_item_known").isNull(), "unknown_item")
               .when(q.isNull(), "invalid_quantity")
               .when(q > F.col("available"), "out_of_stock")
               .otherwise("accepted"))
-    return joined.withColumn("status", status).drop("_item_known", "_group_known")
+    return matched.withColumn("status", status).drop("_item_known", "_group_known")
 
 
 def match_requests(requests: DataFrame, offers: DataFrame) -> DataFrame:

@@ -113,3 +113,17 @@ def late_event_report(tables: dict[str, DataFrame], late_minutes: int = 10) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def order_history(activity: DataFrame) -> DataFrame:
+    """Every request and payment attempt with its status, the cart before it and whether it came too late.
+
+    ``cart_before`` is the value of all accepted lines with a smaller ``seq``.
+    ``after_close`` marks rows after the attempt that paid the order.
+    """
+    before = Window.partitionBy("order_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    paying = (F.col("kind") == "payment") & (F.col("seq") == F.col("paid_seq"))
+    after_close = F.col("paid_seq").isNotNull() & (F.col("seq") >= F.col("paid_seq")) & ~paying
+    return activity.select("order_id", "seq", "kind", "ts", "group_key", "name_key", "quantity", "status", "line_total",
+                           F.coalesce(F.sum("line_total").over(before), F.lit(0)).alias("cart_before"),
+                           F.coalesce(after_close, F.lit(False)).alias("after_close"))

@@ -12,12 +12,15 @@ Run from the command line::
     python -m shopfloor.plans.jobs edits      --tables IN --out OUT
     python -m shopfloor.plans.jobs checkout   --tables IN --out OUT
     python -m shopfloor.plans.jobs fulfilment --tables IN --out OUT
+    python -m shopfloor.plans.jobs ledger     --tables IN --out OUT
     python -m shopfloor.plans.jobs membership --tables IN --out OUT
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
 from shopfloor.operators import fulfilment as ff
 from shopfloor.operators import inventory as inv
-from shopfloor.operators import events, members
+from shopfloor.operators import events, ledger, members
 from shopfloor.operators.edits import apply_edits, judge_edits
 from shopfloor.plans import inputs
 from shopfloor.schemas import CATALOG
@@ -116,6 +119,51 @@ def run_checkout(spark: SparkSession, tables_dir: str, out: str) -> dict[str, st
     return written
 
 
+def run_stock_ledger(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
+    """Check every day's orders against the stock that earlier days left.
+
+    Publishes the ledger, the outcome of every order and the stock of every item
+    after the last day. Each pass over the days adds its sales to ``out``; a run
+    starts from the newest it finds there.
+    """
+    requests, payments = inputs.distinct_requests(spark, tables_dir), inputs.distinct_payments(spark, tables_dir)
+    offers = materialize(inputs.offers(spark, tables_dir), "offers")
+    dates = materialize(ledger.date_orders(requests, payments), "order_dates")
+    matched = materialize(co.match_requests(requests.join(dates, "order_id"), offers), "matched_requests")
+    dated_payments = materialize(payments.join(dates, "order_id"), "dated_payments")
+    item_days = materialize(matched.where("_item_known").select("sale_date", *inv.ITEM_KEYS).distinct(), "item_days")
+    try:
+        sold = snapshots.read_snapshot(spark, f"{out}/sold")
+    except FileNotFoundError:
+        sold = spark.createDataFrame([], ledger.SOLD_SCHEMA)
+    later, right_to = F.lit(True), date.min
+    while right_to:
+        activity = ledger.check_days(matched.where(later), dated_payments.where(later), item_days, sold)
+        sales = ledger.daily_sales(activity).unionByName(sold.where(~later))
+        found = spark.read.parquet(snapshots.write_snapshot(sales, f"{out}/sold"))
+        right_to, sold = ledger.first_change(found, sold), found
+        later = F.col("sale_date") > F.lit(right_to)
+    activity = ledger.check_days(matched, dated_payments, item_days, sold)
+    outcomes = co.order_summary(activity, ledger.ORDER_KEYS).select("sale_date", *co.ORDER_OUTCOME_COLUMNS)
+    return {
+        "ledger": snapshots.write_snapshot(ledger.stock_ledger(item_days, sold, offers), f"{out}/ledger"),
+        "order_outcomes": snapshots.write_snapshot(outcomes, f"{out}/order_outcomes"),
+        "closing_stock": snapshots.write_snapshot(ledger.closing_stock(sold, offers), f"{out}/closing_stock"),
+    }
+
+
+def run_event_store(spark: SparkSession, tables_dir: str, out: str, table: str = "order_events", buckets: int = 64) -> str:
+    """Publish the checked history of every order as ``table``, bucketed and sorted by order.
+
+    Totals per order need no shuffle, and looking up an order reads one bucket. A
+    new run writes its files beside the old ones and points the table to them.
+    """
+    history = events.order_history(inputs.activity(spark, tables_dir))
+    (history.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id", "seq")
+     .mode("overwrite").option("path", f"{out}/{uuid.uuid4().hex}").saveAsTable(table))
+    return table
+
+
 def run_fulfilment(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
     """Hand out the stock to paid orders in the order of their payments: all claims and the stock left."""
     offers = inputs.offers(spark, tables_dir)
@@ -172,6 +220,17 @@ def checkout_job(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return spark.read.parquet(written["order_outcomes"])
 
 
+def stock_ledger_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the stock through all days; return the ledger of every item and day with sales."""
+    written = run_stock_ledger(spark, tables_dir, out or fresh_location(spark, "stock_ledger"))
+    return spark.read.parquet(written["ledger"])
+
+
+def event_store_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store the history of every order by order; return the stored table."""
+    return spark.table(run_event_store(spark, tables_dir, out or fresh_location(spark, "order_events")))
+
+
 def fulfilment_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Serve paid orders first come, first served; return every line with the stock it found and left."""
     written = run_fulfilment(spark, tables_dir, out or fresh_location(spark, "fulfilment"))
@@ -217,7 +276,7 @@ def main(argv: list[str] | None = None) -> None:
     from shopfloor.session import build_session
 
     parser = argparse.ArgumentParser(description="shopfloor batch jobs")
-    parser.add_argument("job", choices=["catalog", "edits", "checkout", "fulfilment", "membership"])
+    parser.add_argument("job", choices=["catalog", "edits", "checkout", "fulfilment", "ledger", "membership"])
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--csv", help="stock sheet in CSV for the catalog job, in place of --tables")
     parser.add_argument("--multi-line", action="store_true", help="the CSV file has line breaks inside quotes")
@@ -234,6 +293,8 @@ def main(argv: list[str] | None = None) -> None:
         written = run_edits(spark, args.tables, args.out, args.catalog)
     elif args.job == "checkout":
         written = run_checkout(spark, args.tables, args.out)
+    elif args.job == "ledger":
+        written = run_stock_ledger(spark, args.tables, args.out)
     elif args.job == "fulfilment":
         written = run_fulfilment(spark, args.tables, args.out)
     else:

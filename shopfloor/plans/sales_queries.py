@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import checkout as co
-from shopfloor.operators import reports, sketches
+from shopfloor.operators import item_sets, reports, sketches
 from shopfloor.operators.baskets import pair_counts
 from shopfloor.operators import inventory as inv
 from shopfloor.operators.forecast import forecast_item_demand, restock_suggestions as suggest_restock
@@ -107,6 +107,11 @@ def basket_pair_counts(spark: SparkSession, folder: str, min_orders: int = 3) ->
     return pair_counts(co.paid_lines(inputs.activity(spark, folder)), min_orders)
 
 
+def frequent_item_sets(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
+    """Sets of three and more items bought together in at least ``min_orders`` paid orders."""
+    return item_sets.frequent_item_sets(co.paid_lines(inputs.activity(spark, folder)), min_orders)
+
+
 def item_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     """Forecast daily requested units per item for the days after the history."""
     return forecast_item_demand(inputs.checks(spark, folder), horizon_days,
