@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -126,3 +127,32 @@ def test_classifiers_on_held_out_documents(spark):
         assert held.count() > 200
         assert held.where(F.col("predicted") == F.col(label)).count() >= 0.95 * held.count()
     assert score_toxicity(docs, marks.limit(0)).where("predicted = 1").count() == 0
+
+
+STORY = "<p>A long story, with commas, and enough words to count as the text of this page.</p>"
+STORY_TEXT = "A long story, with commas, and enough words to count as the text of this page."
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<html><head><title>T</title><meta charset=utf-8><body><article>{STORY}</article></body></html>", STORY_TEXT),
+    (f"<head><title>T</title>{STORY}", STORY_TEXT),
+    (f"<body><form action=/><nav>Menu</nav><div>{STORY}</div><footer>End</footer></form></body>", STORY_TEXT),
+    (f"<body><form><nav>Menu</nav><main>{STORY}</main></form><form>Your mail <input></form></body>", STORY_TEXT),
+    (f'<body><div id="search">{STORY}</div></body>', STORY_TEXT),
+    (f'<body><div>{STORY}</div><div class="search">Search this site</div><div class="comments">{STORY * 30}</div></body>', STORY_TEXT),
+    (f'<main><article>{STORY * 2}</article><article>{STORY}</article><article><a href="/">More, and more, to read here</a></article></main>',
+     f"{STORY_TEXT} {STORY_TEXT} {STORY_TEXT}"),
+])
+def test_no_article_is_lost_to_the_layout(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<font>x<br>", "<div>x", "<b><p>x", "<td><i>x<li>", "<a>x</b>", "<p><span>x</div>"])
+def test_unclosed_tags_take_linear_time(part):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text("<body>" + part * n)
+        return time.process_time() - start
+
+    seconds(2000)
+    assert seconds(40_000) < 20 * max(seconds(8000), 0.02)
