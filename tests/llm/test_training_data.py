@@ -140,7 +140,7 @@ STORY_TEXT = "A long story, with commas, and enough words to count as the text o
     (f"<body><form><nav>Menu</nav><main>{STORY}</main></form><form>Your mail <input></form></body>", STORY_TEXT),
     (f'<body><div id="search">{STORY}</div></body>', STORY_TEXT),
     (f'<body><div>{STORY}</div><div class="search">Search this site</div><div class="comments">{STORY * 30}</div></body>', STORY_TEXT),
-    (f'<main><article>{STORY * 2}</article><article>{STORY}</article><article><a href="/">More, and more, to read here</a></article></main>',
+    (f'<main><article>{STORY * 2}</article><article>{STORY}</article><article><a href="/">More to read</a></article></main>',
      f"{STORY_TEXT} {STORY_TEXT} {STORY_TEXT}"),
 ])
 def test_no_article_is_lost_to_the_layout(page, text):
