@@ -115,6 +115,30 @@ def late_event_report(tables: dict[str, DataFrame], late_minutes: int = 10) -> D
     return out
 
 
+def late_rows(arrivals: DataFrame, allowance_days: int = 3, block_hours: int = 1) -> DataFrame:
+    """Rows per stream and UTC day that arrived too far behind the newest event before them.
+
+    ``n_dropped`` counts rows more than ``allowance_days`` behind, ``n_lost`` the
+    events among them of which no copy came in time. Only ``arrived_at`` orders
+    rows. The newest event so far is found in blocks of arrival time, since there
+    are few streams.
+    """
+    timed = arrivals.select("stream", "order_id", "seq", utc_date("ts").alias("event_date"),
+                            F.unix_micros("ts").alias("at"), F.unix_micros("arrived_at").alias("arrived"))
+    moments = timed.groupBy("stream", "arrived").agg(F.max("at").alias("newest"))
+    earlier = (prefix_aggregate(moments, ["stream"], "arrived", "newest", "before", "max", block_hours * 60 * MICROS_PER_MINUTE)
+               .select("stream", "arrived", "before"))
+    lag = F.greatest(F.coalesce(F.col("before") - F.col("at"), F.lit(0)), F.lit(0))
+    late = F.col("lag") > allowance_days * 24 * 60 * MICROS_PER_MINUTE
+    events = (timed.join(earlier, ["stream", "arrived"]).withColumn("lag", lag)
+              .groupBy("stream", "order_id", "seq", "event_date")
+              .agg(F.count("*").alias("rows"), F.count_if(late).alias("dropped"), F.max("lag").alias("lag")))
+    in_time = F.max(F.col("rows") > F.col("dropped")).over(Window.partitionBy("stream", "order_id", "seq"))
+    return (events.withColumn("lost", (F.col("dropped") > 0) & ~in_time).groupBy("stream", "event_date")
+            .agg(F.sum("rows").alias("n_rows"), F.sum("dropped").alias("n_dropped"), F.count_if("lost").alias("n_lost"),
+                 F.max("lag").alias("max_lag_us")))
+
+
 def order_history(activity: DataFrame) -> DataFrame:
     """Every request and payment attempt with its status, the cart before it and whether it came too late.
 

@@ -38,6 +38,19 @@ def enrol(signups: DataFrame, roster: DataFrame) -> DataFrame:
     return roster.select(*ROSTER_COLUMNS).unionByName(new.select(*ROSTER_COLUMNS))
 
 
+def purchase_links(scans: DataFrame, members: DataFrame, orders: DataFrame) -> DataFrame:
+    """Paid orders with each member whose card was shown, once however often it was.
+
+    ``orders`` are order summaries. A card names its member by ``signup_id`` or,
+    for older members, by ``roster_id``.
+    """
+    shown = scans.select("order_id", F.explode(F.array("signup_id", "roster_id")).alias("signup_id")).distinct()
+    joined = members.groupBy("signup_id").agg(F.min("joined_at").alias("joined_at"))
+    return (shown.join(joined, "signup_id")
+            .join(orders.where("outcome = 'paid'").select("order_id", "n_lines", "total_amount"), "order_id")
+            .select("order_id", "signup_id", "joined_at", "n_lines", "total_amount"))
+
+
 def phone_key(col: str = "phone_number"):
     return remove_spaces(col)
 

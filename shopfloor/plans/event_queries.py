@@ -28,6 +28,11 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def late_rows_dropped(spark: SparkSession, folder: str, allowance_days: int = 3) -> DataFrame:
+    """Rows that came too late for the streaming jobs, per stream and UTC day."""
+    return ev.late_rows(tables.read_table(spark, folder, "event_arrivals"), allowance_days)
+
+
 # Plain-SQL statements of the event queries (DuckDB), used by the tests.
 ORDER_SESSIONS_SQL = """
 WITH events AS (
@@ -67,3 +72,16 @@ stats AS (
 SELECT table_name, n_rows, n_distinct, n_rows - n_distinct AS n_repeat_copies, n_key_conflicts,
        (SELECT n FROM shared) AS n_shared_keys, n_null_required
 FROM stats"""
+LATE_ROWS_DROPPED_SQL = """
+WITH lagging AS (
+  SELECT *, epoch_us(ts) // 86400000000 AS day,
+         GREATEST(0, COALESCE(MAX(epoch_us(ts)) OVER (PARTITION BY stream ORDER BY epoch_us(arrived_at)
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(ts), 0)) AS lag_us
+  FROM event_arrivals),
+kept AS (SELECT DISTINCT stream, order_id, seq FROM lagging WHERE lag_us <= 259200000000)
+SELECT l.stream, DATE '1970-01-01' + CAST(day AS INTEGER) AS event_date, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE lag_us > 259200000000) AS n_dropped,
+       COUNT(DISTINCT (l.order_id, l.seq)) FILTER (WHERE lag_us > 259200000000 AND k.stream IS NULL) AS n_lost,
+       MAX(lag_us) AS max_lag_us
+FROM lagging l LEFT JOIN kept k ON k.stream = l.stream AND k.order_id = l.order_id AND k.seq = l.seq
+GROUP BY 1, 2"""

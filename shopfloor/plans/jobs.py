@@ -25,12 +25,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions.calendar import utc_date
 from shopfloor.operators import catalog as cat
 from shopfloor.operators import checkout as co
 from shopfloor.operators import fulfilment as ff
 from shopfloor.operators import inventory as inv
 from shopfloor.operators import events, ledger, members
 from shopfloor.operators.edits import apply_edits, judge_edits
+from shopfloor.operators.summaries import rolling_summary, summarise_days
 from shopfloor.plans import inputs
 from shopfloor.schemas import CATALOG
 from shopfloor.session import fresh_location, materialize
@@ -164,6 +166,21 @@ def run_event_store(spark: SparkSession, tables_dir: str, out: str, table: str =
     return table
 
 
+def run_daily_summaries(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Store a summary of every day after the last one stored in ``out``; earlier days stay as they are."""
+    store = f"{out}/daily_summaries"
+    stored = snapshots.list_folders(spark, store)
+    last = spark.read.parquet(f"{store}/*").agg(F.max("sale_date")).first()[0] if stored else None
+    orders = inputs.summary(spark, tables_dir)
+    if last:
+        orders = orders.where(utc_date("paid_ts") > F.lit(last))
+    orders = materialize(orders.where("outcome = 'paid'"), "paid_orders")
+    cards = tables.read_table(spark, tables_dir, "card_scans")
+    enrolled = members.enrol(tables.read_signups(spark, tables_dir), tables.read_roster(spark, tables_dir))
+    snapshots.write_snapshot(summarise_days(orders, members.purchase_links(cards, enrolled, orders)), store)
+    return store
+
+
 def run_fulfilment(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
     """Hand out the stock to paid orders in the order of their payments: all claims and the stock left."""
     offers = inputs.offers(spark, tables_dir)
@@ -231,6 +248,12 @@ def event_store_job(spark: SparkSession, tables_dir: str, out: str | None = None
     return spark.table(run_event_store(spark, tables_dir, out or fresh_location(spark, "order_events")))
 
 
+def rolling_sales_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the daily summaries up to date; report the last 7 and 28 days from them alone."""
+    store = run_daily_summaries(spark, tables_dir, out or fresh_location(spark, "rolling_sales"))
+    return rolling_summary(spark.read.parquet(f"{store}/*"))
+
+
 def fulfilment_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Serve paid orders first come, first served; return every line with the stock it found and left."""
     written = run_fulfilment(spark, tables_dir, out or fresh_location(spark, "fulfilment"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import members
 from shopfloor.operators.components import connected_components, star_edges
-from shopfloor.plans.sql_views import utc_date_sql
+from shopfloor.plans import inputs
+from shopfloor.plans.sql_views import OUTCOME_CTES, statement, utc_date_sql
 from shopfloor.sources import tables
 
 
@@ -16,6 +17,12 @@ def membership_enrolment(spark: SparkSession, folder: str) -> DataFrame:
     return members.enrol(tables.read_signups(spark, folder), tables.read_roster(spark, folder))
 
 
+def member_purchase_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid orders per member whose card was shown at checkout."""
+    return members.purchase_links(tables.read_table(spark, folder, "card_scans"), membership_enrolment(spark, folder),
+                                  inputs.summary(spark, folder))
+
+
 def member_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers shared by several roster entries after enrolment."""
     return members.member_duplicates(membership_enrolment(spark, folder))
@@ -57,6 +64,11 @@ SELECT phone_key, COUNT(*) AS n_members, list_sort(list(signup_id)) AS signup_id
        COUNT(DISTINCT name) AS n_names
 FROM (SELECT *, regexp_replace(phone_number, '{_SPACE}', '', 'g') AS phone_key FROM enrolled) e
 WHERE phone_key IS NOT NULL AND phone_key <> '' GROUP BY phone_key HAVING COUNT(*) >= 2"""
+MEMBER_PURCHASE_LINK_SQL = statement(OUTCOME_CTES + [ENROLMENT_CTE], """
+SELECT DISTINCT o.order_id, m.signup_id, m.joined_at, o.n_lines, o.total_amount
+FROM card_scans s
+JOIN enrolled m ON m.signup_id = s.signup_id OR m.signup_id = s.roster_id
+JOIN outcomes o ON o.order_id = s.order_id AND o.outcome = 'paid'""")
 SIGNUP_CONVERSION_DAILY_SQL = f"""
 SELECT {utc_date_sql('ts')} AS offer_date, COUNT(*) AS n_offers,
        COUNT(*) FILTER (WHERE lower({_strip_sql('response')}) = 'yes') AS n_accepted,

@@ -76,6 +76,22 @@ CATALOG_EDITS = _fields(
     ("price", StringType()),
 )
 
+CARD_SCANS = _fields(
+    ("scan_id", LongType()),
+    ("order_id", LongType()),
+    ("signup_id", LongType()),
+    ("roster_id", LongType()),
+)
+
+EVENT_ARRIVALS = _fields(
+    ("arrival_id", LongType()),
+    ("stream", StringType()),
+    ("order_id", LongType()),
+    ("seq", LongType()),
+    ("ts", TimestampType()),
+    ("arrived_at", TimestampType()),
+)
+
 # Lines quarantined by catalog cleaning.
 CATALOG_REJECTS = _fields(
     ("line_no", LongType()),
@@ -92,4 +108,6 @@ TABLE_SCHEMAS = {
     "membership_signups": MEMBERSHIP_SIGNUPS,
     "member_roster": MEMBER_ROSTER,
     "catalog_edits": CATALOG_EDITS,
+    "card_scans": CARD_SCANS,
+    "event_arrivals": EVENT_ARRIVALS,
 }

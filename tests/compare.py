@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ["stock_list", "basket_requests", "payment_attempts", "membership_signups", "member_roster"]
+TABLES = ["stock_list", "basket_requests", "payment_attempts", "membership_signups", "member_roster", "card_scans", "event_arrivals"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

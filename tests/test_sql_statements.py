@@ -68,6 +68,8 @@ CASES = {
     "unknown_item_searches": (sq.unknown_item_searches, sq.UNKNOWN_ITEM_SEARCHES_SQL),
     "basket_pair_counts": (sq.basket_pair_counts, sq.BASKET_PAIR_COUNTS_SQL),
     "membership_enrolment": (mq.membership_enrolment, mq.MEMBERSHIP_ENROLMENT_SQL),
+    "member_purchase_link": (mq.member_purchase_link, mq.MEMBER_PURCHASE_LINK_SQL),
+    "late_rows_dropped": (eq.late_rows_dropped, eq.LATE_ROWS_DROPPED_SQL),
     "member_duplicates": (mq.member_duplicates, mq.MEMBER_DUPLICATES_SQL),
     "signup_conversion_daily": (mq.signup_conversion_daily, mq.SIGNUP_CONVERSION_DAILY_SQL),
     "order_sessions": (eq.order_sessions, eq.ORDER_SESSIONS_SQL),
