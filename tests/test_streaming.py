@@ -15,11 +15,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.operators import checkout as co
 from shopfloor.operators import members
 from shopfloor.plans import checkout_queries as kq
 from shopfloor.plans import inputs
 from shopfloor.plans import member_queries as mq
 from shopfloor.schemas import TABLE_SCHEMAS
+from shopfloor.streaming import holds
 from shopfloor.streaming import jobs as sj
 from tests.fixtures import PAYMENTS, REQUESTS, SIGNUPS, T0, _ts, write_tables
 
@@ -167,3 +169,27 @@ def test_replayed_batch_completes_outputs_a_stopped_run_missed(spark, shop, tmp_
     assert _sessions(spark, f"{base}/out") == expected
     stock = {r.line_no: r.stock_after for r in sj.read_current_stock(spark, f"{base}/out").collect()}
     assert stock == {r.line_no: r.stock_after for r in kq.stock_commit_allocated(spark, shop).collect()}
+
+
+def test_holds_open_on_arrival_and_end_with_the_cart(spark, shop, tmp_path):
+    catalog, out = inputs.clean_catalog(spark, shop), str(tmp_path / "out")
+
+    def run():
+        for query in holds.start_hold_streams(spark, f"{tmp_path}/requests/*", f"{tmp_path}/payments/*", catalog, out,
+                                              str(tmp_path / "checkpoint"), max_files_per_trigger=1, available_now=True):
+            query.awaitTermination()
+
+    _stage_orders(spark, str(tmp_path), [[1, 2], [3, 4]], with_sentinel=False)
+    run()
+    # Order 4 has the newest event; its unpaid cart is the only one still open.
+    assert [tuple(r) for r in holds.read_units_held(spark, out).collect()] == [("snacks", "apple", 1)]
+    _stage_orders(spark, str(tmp_path), [[5, 6]], with_sentinel=True, start=2)
+    run()
+    assert holds.read_units_held(spark, out).collect() == []
+    found = {(r.order_id, r.seq): r for r in holds.read_holds(spark, out).collect()}
+    lines = {(r.order_id, r.seq): r for r in co.counted_lines(inputs.activity(spark, shop)).where("quantity > 0").collect()}
+    assert set(found) == set(lines)
+    for key, hold in found.items():
+        paid, last = lines[key].paid_ts, max(_ts(*row[:2]) for row in REQUESTS + PAYMENTS if row[0] == key[0])
+        assert (hold.held_from, hold.held_until, hold.result) == (
+            lines[key].ts, paid or last + dt.timedelta(minutes=30), "sold" if paid else "released")
