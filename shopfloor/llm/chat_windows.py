@@ -73,7 +73,7 @@ class _Conversation:
                     break
                 kept.insert(0, (turn, size))
                 spent += size
-            if self.system and self.system[0] not in (k[0] for k in kept):
+            if self.system and self.system[1] + tokens <= self.budget and self.system[0] not in (k[0] for k in kept):
                 kept.insert(0, self.system)
             self.context, self.new = kept, []
         turn = format_turn(role, text)
@@ -121,7 +121,8 @@ def build_windows(conversations: DataFrame, tokenizer_file: str | None = None, b
     Turns follow ``turn``, then role and text where it ties or is null. The
     first ``context_chars`` characters repeat earlier turns. ``loss`` lists the
     character spans to train on. A turn that exceeds the budget alone is kept
-    whole in a window of its own. Null texts and roles count as empty, null ids
+    whole in a window of its own; one that leaves no room for the system turn
+    stands without it. Null texts and roles count as empty, null ids
     form one conversation, and other columns are not read. Rows stream through
     each task in order, so a conversation of any length needs memory for one
     window only.

@@ -156,3 +156,16 @@ def test_unclosed_tags_take_linear_time(part):
 
     seconds(2000)
     assert seconds(40_000) < 20 * max(seconds(8000), 0.02)
+
+
+def test_windows_stay_within_the_budget(spark):
+    # Made-up turns: system turns that nearly fill a window, and turns longer than one.
+    rows = [(c, t, role, "word " * n) for c, sizes in enumerate([(180, 30, 30, 30), (20, 60, 60, 90, 5), (10, 400, 3, 3), (400, 5, 5)])
+            for t, (role, n) in enumerate(zip(["system", "user", "assistant", "user", "assistant"], sizes))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = build_windows(turns, budget=200, history=80).collect()
+    for window in windows:
+        own = list(read_turns(window.text[window.context_chars:]))
+        assert window.n_tokens <= 200 or (len(own) == 1 and window.context_chars == 0)
+    found = [(w.conv_id, *turn) for w in sorted(windows) for turn in read_turns(w.text[w.context_chars:])]
+    assert found == [(c, role, text) for c, _, role, text in rows]
