@@ -21,6 +21,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ PERCENT = 75
 PIVOTS = 3
 #: Shingles that a task gathers before it packs them.
 _HELD = 1_000_000
+#: Bits that tell the two million or so shingles of a range apart.
+_KEY_BITS = 28
+#: The map of documents still in play has 2^25 bits: at most half a million rows of 64.
+_MAP_BITS = 25
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,91 +78,130 @@ def _classes(docs: DataFrame) -> DataFrame:
     return materialize(docs.mapInArrow(run, "doc_id long, n_shingles long, digest long"), "shingle_classes")
 
 
-def _shared_counts(docs: DataFrame, ranges: int) -> DataFrame:
-    """(digest, shared): how many shingles of each set other sets have as well.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 with as many bits each as the largest one needs."""
+    width = int(numbers.max(initial=0)).bit_length()
+    bits = np.unpackbits(numbers.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width:]
+    return np.array([len(numbers), width], np.uint32).tobytes() + np.packbits(bits).tobytes()
 
-    Each task settles the shingles that repeat among its own documents and
-    sends every shingle once, so a shingle that all documents have costs one
-    entry per task. Shingles, and then counts, travel packed by hash range.
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size, width = np.frombuffer(packed, np.uint32, 2).tolist()
+    bits = np.zeros((size, 32), np.uint8)
+    bits[:, 32 - width:] = np.unpackbits(np.frombuffer(packed, np.uint8, offset=8), count=size * width).reshape(size, width)
+    return np.packbits(bits, axis=1).view(">u4").ravel().astype(np.uint32)
+
+
+def _overlapping(docs: DataFrame, ranges: int) -> DataFrame:
+    """Digests of the sets that share enough of their shingles with other documents to have a partner.
+
+    A task works on blocks of documents. It settles the shingles that repeat
+    inside a block and sends each shingle once, as its difference to the one
+    before and the number of its document in the block. Who receives a range of
+    shingles answers how many of each document's come from several blocks.
+    Sets that have copies in other blocks always pass. Blocks are numbered by
+    task, so ``docs`` must give the same rows in the same order when read again.
     """
     bits = np.uint64(64 - (ranges.bit_length() - 1))
-    schema = "settled boolean, range int, keys binary, amounts binary"
-
-    def packed(settled: bool, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
-        part = (keys >> bits).astype(np.int32) if ranges > 1 else np.zeros(len(keys), np.int32)
-        order = np.argsort(part, kind="stable")
-        part, keys, amounts = part[order], keys[order], amounts[order]
-        if not settled:
-            keys = keys.astype(np.uint32)  # with the range, enough to tell shingles apart
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        spans = list(zip(first, np.append(first[1:], len(part))))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([settled] * len(spans), pa.bool_()), pa.array(part[first]),
-             pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-             pa.array([amounts[a:b].tobytes() for a, b in spans], pa.binary())], ["settled", "range", "keys", "amounts"])
-
-    def pack(shingles: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        shingle, owner = np.concatenate(shingles), np.concatenate(owners)
-        order = np.lexsort((owner, shingle))
+    schema = "block long, range int, keys binary, owners binary, digests binary"
+    names = ["block", "range", "keys", "owners", "digests"]
+
+    def block(number: int, shingles: list[np.ndarray], rows: list[np.ndarray], digests: list[np.ndarray]) -> pa.RecordBatch:
+        # Equal sets of a block are one owner; 0 stands for several.
+        digest, owner_of = np.unique(np.concatenate(digests), return_inverse=True)
+        shingle, owner = np.concatenate(shingles), owner_of[np.concatenate(rows)] + 1
+        order = np.argsort(shingle, kind="stable")
         shingle, owner = shingle[order], owner[order]
-        new = np.ones(len(shingle), dtype=bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])
-        shingle, owner = shingle[new], owner[new]
         first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-        sizes = np.diff(np.append(first, len(shingle)))
-        yield packed(True, *np.unique(owner[np.repeat(sizes > 1, sizes)], return_counts=True))
-        # Owner 0 tells the others that the shingle repeats; its own count is settled.
-        yield packed(False, shingle[first], np.where(sizes > 1, np.uint64(0), owner[first]))
+        several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+        copies = np.bincount(owner_of, minlength=len(digest))
+        total = np.bincount(owner, minlength=len(digest) + 1)[1:] // copies
+        repeated = np.repeat(several, np.diff(np.append(first, len(shingle))))
+        settled = np.bincount(owner[repeated], minlength=len(digest) + 1)[1:] // copies
+        shingle, owner = shingle[first], np.where(several, 0, owner[first])
+        part = (shingle >> bits).astype(np.int32) if ranges > 1 else np.zeros(len(shingle), np.int32)
+        # With the range, a few more bits are enough: two shingles taken for one only let a set pass.
+        key = ((shingle >> (bits - np.uint64(_KEY_BITS))) & np.uint64((1 << _KEY_BITS) - 1)).astype(np.uint32)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        spans = list(zip(starts, np.append(starts[1:], len(part))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * (len(spans) + 1), pa.int64()), pa.array([-1, *part[starts]], pa.int32()),
+             pa.array([_packed(total), *(_packed(np.diff(key[a:b], prepend=np.uint32(0))) for a, b in spans)], pa.binary()),
+             pa.array([_packed(settled), *(_packed(owner[a:b]) for a, b in spans)], pa.binary()),
+             pa.array([digest.tobytes(), *[None] * len(spans)], pa.binary())], names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, owners, held = [], [], 0
+        number = TaskContext.get().partitionId() << 32
+        shingles, rows, digests, held, documents = [], [], [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
                 row, shingle, digest = shingle_sets(part["text"])
                 shingles.append(shingle)
-                owners.append(digest[row])
-                held += len(row)
+                rows.append(row + documents)
+                digests.append(digest)
+                held, documents = held + len(row), documents + len(digest)
                 if held >= _HELD:
-                    yield from pack(shingles, owners)
-                    shingles, owners, held = [], [], 0
+                    yield block(number, shingles, rows, digests)
+                    number += 1
+                    shingles, rows, digests, held, documents = [], [], [], 0, 0
         if held:
-            yield from pack(shingles, owners)
+            yield block(number, shingles, rows, digests)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (settled, _), parts in groupby(rows, key=lambda r: (r["settled"], r["range"])):
-            parts = list(parts)
-            yield (settled, np.concatenate([np.frombuffer(p["keys"], np.uint64 if settled else np.uint32) for p in parts]),
-                   np.concatenate([np.frombuffer(p["amounts"], np.int64 if settled else np.uint64) for p in parts]))
-
-    def added(digests: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        digest, place = np.unique(digests, return_inverse=True)
-        return digest, np.bincount(place, counts, len(digest)).astype(np.int64)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for settled, keys, amounts in groups(batches):
-            if settled:
-                yield packed(True, *added(keys, amounts))
+        for number, parts in groupby(rows, key=lambda r: r["range"]):
+            if number < 0:
+                for part in parts:
+                    yield pa.RecordBatch.from_arrays([pa.array([part[n]], t) for n, t in zip(names, types)], names)
                 continue
-            order = np.argsort(keys, kind="stable")
-            shingle, owner = keys[order], amounts[order]
-            first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-            repeats = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-            chosen = np.repeat(repeats, np.diff(np.append(first, len(shingle)))) & (owner != 0)
-            # Copies of one set in several tasks send the same pair.
-            pairs = np.unique(np.rec.fromarrays([owner[chosen], shingle[chosen]]))
-            yield packed(True, *np.unique(pairs["f0"], return_counts=True))
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, amounts in groups(batches):
-            digest, shared = added(keys, amounts)
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(shared)], ["digest", "shared"])
-
+            blocks, keys, owners = [], [], []
+            for part in parts:
+                blocks.append(part["block"])
+                keys.append(np.cumsum(_unpacked(part["keys"]), dtype=np.uint32))
+                owners.append(_unpacked(part["owners"]))
+            every = np.concatenate(keys)
+            every.sort()
+            common = np.unique(every[1:][every[1:] == every[:-1]])
+            shared = []
+            for key, owner in zip(keys, owners):
+                at = np.minimum(np.searchsorted(common, key), max(0, len(common) - 1))
+                found = owner[common[at] == key] if len(common) else owner[:0]
+                shared.append(np.unique(found[found > 0], return_counts=True))
+            # Shingles that repeat inside one block are settled there, but also count for the others.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks, pa.int64()), pa.array([number] * len(blocks), pa.int32()),
+                 pa.array([_packed(n) for _, n in shared], pa.binary()), pa.array([_packed(o) for o, _ in shared], pa.binary()),
+                 pa.nulls(len(blocks), pa.binary())], names)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, parts in groupby(rows, key=lambda r: r["block"]):
+            head = next(parts)  # range -1
+            digest, total, shared = np.frombuffer(head["digests"], np.int64), _unpacked(head["keys"]), _unpacked(head["owners"])
+            for part in parts:
+                shared[_unpacked(part["owners"]) - 1] += _unpacked(part["keys"])
+            passing = (total > 0) & (100 * shared.astype(np.int64) >= PERCENT * total.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(digest[passing])], ["digest"])
+
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     tasks = shuffle_partitions(docs.sparkSession)
-    counts = (docs.mapInArrow(send, schema).repartition(tasks, "settled", "range")
-              .sortWithinPartitions("settled", "range").mapInArrow(settle, schema))
-    return (counts.repartition(tasks, "range").sortWithinPartitions("range")
-            .mapInArrow(total, "digest long, shared long"))
+    answers = (docs.mapInArrow(send, schema)
+               .repartition(tasks, "range", F.when(F.col("range") < 0, F.col("block")))
+               .sortWithinPartitions("range").mapInArrow(answer, schema))
+    return answers.repartition(tasks, "block").sortWithinPartitions("block", "range").mapInArrow(decide, "digest long")
+
+
+def _maybe_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``ids``; none that is in it goes.
+
+    The ids set bits in a map of fixed size, small enough to broadcast however many there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << _MAP_BITS))
+    bitmap = (ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")))
+    return (rows.withColumn("place", place).withColumn("word", F.shiftright("place", 6))
+            .join(F.broadcast(bitmap), "word").where(F.expr("bit_get(bits, cast(place & 63 as int)) = 1"))
+            .select(rows.columns))
 
 
 def _linked(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
@@ -177,6 +221,8 @@ def _within_reach(n_a: Column, before_a: Column, n_b: Column, before_b: Column)
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that pass the prefix filters of both hash orders and then the full comparison."""
+    pairs = materialize(pairs, "candidate_pairs")
+    sets = _maybe_among(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
     left = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns]).withColumnRenamed("id_a", "a")
     right = sets.select(*[F.col(c).alias(f"{c}_b") for c in sets.columns]).withColumnRenamed("id_b", "b")
     ascending = [F.slice(f"shingles_{s}", 1, F.col(f"prefix_{s}")) for s in "ab"]
@@ -196,9 +242,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of class representatives that may have a partner."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = 1 << max(0, (size // 16_000_000).bit_length())
-    alive = materialize(classes.join(_shared_counts(docs, ranges), "digest")
-                        .where(100 * F.col("shared") >= PERCENT * F.col("n"))
-                        .select("id", "digest"), "classes_with_overlap")
+    alive = materialize(classes.join(_overlapping(docs, ranges), "digest", "left_semi").select("id", "digest"),
+                        "classes_with_overlap")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +253,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row[own])),
                                                   pa.array(shingle[own].view(np.int64))], ["id", "shingle"])
 
-    rows = materialize(docs.join(alive.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text", "digest")
+    alive = alive.withColumnRenamed("id", "doc_id")
+    rows = materialize(_maybe_among(docs, alive, "doc_id").join(alive, "doc_id").select("doc_id", "text", "digest")
                        .mapInArrow(shingles, "id long, shingle long"), "class_shingles")
     common = materialize(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), "common_shingles")
     # Shingles of one set alone come first in every order, so they use up the prefix.

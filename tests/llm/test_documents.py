@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.llm import near_duplicates
 from shopfloor.llm.decontamination import find_passages
 from shopfloor.llm.exact_dedup import EXACT_COPIES_SQL, find_copies, split_directory
 from shopfloor.llm.line_dedup import drop_repeated_lines
@@ -84,6 +87,23 @@ def test_near_duplicate_components_equal_all_pairs(docs, rows):
     assert found == {(i, len(s), label[i]) for i, s in sets if i is not None}
 
 
+@pytest.mark.parametrize("ranges", [1, 8])
+def test_overlap_filter_keeps_all_sets_with_a_partner_and_no_lone_ones(spark, monkeypatch, ranges):
+    monkeypatch.setattr(near_duplicates, "_HELD", 100)  # several blocks a task
+    texts = [" ".join(prose(n, 100) + tail) for n in range(5) for tail in ([], ["more"], ["other", "end"])]
+    alone = [" ".join(prose(n, 100)) for n in range(10, 15)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts + alone)), "doc_id long, text string").repartition(3, "doc_id")
+    passing = {r.digest for r in near_duplicates._overlapping(docs, ranges).collect()}
+    _, _, digests = near_duplicates.shingle_sets(pa.array(texts))
+    assert passing == set(digests.view("int64").tolist())
+
+
+def test_bit_packing_round_trip():
+    for numbers in ([], [0], [0, 0, 0], [5, 0, 1023], [2**32 - 1, 1]):
+        packed = near_duplicates._packed(np.array(numbers, np.int64))
+        assert near_duplicates._unpacked(packed).tolist() == numbers
+
+
 def test_repeated_lines_go_from_later_places(spark):
     texts = ["a\nb\nc\nd", "x\nb\nc\nd\ny", "a\nb\nc\nd", "p\np\np\np\np\np", "a\nb", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
