@@ -242,7 +242,9 @@ def _link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of class representatives that may have a partner."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = 1 << max(0, (size // 16_000_000).bit_length())
-    alive = materialize(classes.join(_overlapping(docs, ranges), "digest", "left_semi").select("id", "digest"),
+    # Most copies stay out, so that they do not count as partners.
+    firsts = _maybe_among(docs, classes.select(F.col("id").alias("doc_id")), "doc_id")
+    alive = materialize(classes.join(_overlapping(firsts, ranges), "digest", "left_semi").select("id", "digest"),
                         "classes_with_overlap")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_copies, drop_near_duplicates
+import pytest
+
+from corpus_pipeline import STAGES, drop_copies, drop_near_duplicates
+
+#: Columns that stages use themselves.
+CLASHING = ["row_number", "score", "predicted", "held_out", "items", "spans", "n_words", "clean_text", "key", "hash"]
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -28,3 +33,41 @@ def test_rows_are_dropped_one_by_one_where_ids_repeat_or_are_missing(spark):
     assert left(drop_near_duplicates, [
         (None, long + " stop"), (2, long + " end"), (2, "unlike"), (1, long), (None, other), (None, other + " end"),
         (5, None)]) == [(1, long), (2, "unlike"), (5, None), (None, other)]
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    """Made-up labels (the word "vile" is toxic) and one benchmark item."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    labels = [(i, int(i % 5 == 0), 1) for i in range(100, 140)]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("q1", " ".join(f"b{i}" for i in range(12)))], "item_id string, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    return folder
+
+
+def documents(spark, rows):
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{c} string" for c in CLASHING)
+    return spark.createDataFrame([(i, t, len(t or ""), *[f"{c} {i}" for c in CLASHING]) for i, t in rows], schema)
+
+
+def test_stages_decide_and_leave_columns_with_clashing_names_alone(spark, tables):
+    item = " ".join(f"b{i}" for i in range(12))
+    rows = [(i, f"{'vile' if i % 5 == 0 else 'kind'} text{i}") for i in range(100, 140)]
+    rows += [(1, f"before {item} after"), (2, item), (3, None), (4, "short"), (5, "SHORT"), (None, "no id")]
+    docs = documents(spark, rows)
+    for name, stage in STAGES[:-1]:
+        after = stage(spark, docs, tables)
+        assert after.columns == docs.columns, name
+        docs = after
+    left = {r.doc_id: r for r in docs.collect()}
+    assert set(left) == {1, 3, 5, None, *(i for i in range(100, 140) if i % 5)}
+    assert "b5" not in left[1].text and left[1].n_chars == len(left[1].text)
+    assert all(r[c] == f"{c} {i}" for i, r in left.items() for c in CLASHING)
+    pieces = STAGES[-1][1](spark, docs, tables).collect()
+    assert {p.doc_id for p in pieces} == set(left)
+
+
+@pytest.mark.parametrize("name,stage", STAGES)
+def test_stages_take_an_empty_table(spark, tables, name, stage):
+    assert stage(spark, documents(spark, []), tables).count() == 0
