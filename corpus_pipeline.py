@@ -21,15 +21,29 @@ from shopfloor.llm.toxicity import score_toxicity
 from shopfloor.session import build_session, materialize
 
 
+def _own(column: str) -> str:
+    return column if column in ("doc_id", "text") else f"own_{column}"
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text renamed, so that none clashes with what a stage adds."""
+    return docs.withColumnsRenamed({c: _own(c) for c in docs.columns})
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their names, from rows whose columns were set aside."""
+    return rows.select([F.col(_own(c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scored = score_toxicity(docs, read_table(spark, tables, "labels"))
-    return scored.where("predicted = 0").select(docs.columns)
+    scored = score_toxicity(_set_aside(docs), read_table(spark, tables, "labels"))
+    return _restored(scored.where("predicted = 0"), docs)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs``, written with a number for each row: ids can repeat with other texts or be missing."""
-    return materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+    return materialize(_set_aside(docs).withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -40,7 +54,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The row with the largest id of each group of equal texts."""
     rows = _numbered(docs)
     copies = find_copies(rows.withColumn("key", F.struct("doc_id", "row_number")), doc_id="key")
-    return _without(rows, copies.where("not kept").select("doc_id.row_number")).select(docs.columns)
+    return _restored(_without(rows, copies.where("not kept").select("doc_id.row_number")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -52,17 +66,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     kept = (linked.groupBy("component_id")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
             .select("first.row_number"))
-    return _without(rows, linked.join(kept, "row_number", "left_anti").select("row_number")).select(docs.columns)
+    return _restored(_without(rows, linked.join(kept, "row_number", "left_anti").select("row_number")), docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages they share with the benchmark; those with nothing left go."""
-    found = find_passages(docs, read_table(spark, tables, "benchmark"))
-    text = F.coalesce("clean_text", "text")
-    return (found.where("clean_text is null or trim(clean_text) != ''")
-            .withColumn("n_chars", F.when(F.col("clean_text").isNull(), F.col("n_chars"))
-                        .otherwise(F.char_length("clean_text").cast("long")))
-            .withColumn("text", text).select(docs.columns))
+    found = find_passages(_set_aside(docs), read_table(spark, tables, "benchmark"))
+    changed = F.col("clean_text").isNotNull()
+    return _restored(
+        found.where("clean_text is null or trim(clean_text) != ''")
+        .withColumn("own_n_chars", F.when(changed, F.char_length("clean_text").cast("long")).otherwise(F.col("own_n_chars")))
+        .withColumn("text", F.coalesce("clean_text", "text")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
