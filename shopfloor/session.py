@@ -3,9 +3,26 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state (open sessions and windows, keys of events seen) lives on local
+# disk in RocksDB, with one memory limit for all stores of an executor; each batch
+# checkpoints only a changelog of what it touched. Counting the stored rows would
+# cost a look-up per write.
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+STREAM_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.boundedMemoryUsage": "true",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
+    # Up to this many keys a task gathers lists by hash before it sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+}
+
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # runtime sizes (a small side becomes a broadcast only once its real size is
 # known) and splits skewed shuffle partitions, which matters because one dairy
@@ -17,12 +34,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streaming state (de-duplication keys, open sessions) lives on local disk
-    # in RocksDB instead of executor memory; each batch checkpoints only a
-    # changelog of what it touched.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_STATE_CONF,
 }
 
 
@@ -42,6 +54,22 @@ def build_session(master: str | None = None, app_name: str = "shopfloor",
     return builder.getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk, also in a session built elsewhere.
+
+    A stream copies the settings when it starts. What the session sets itself stays.
+    """
+    missing = [key for key in STREAM_STATE_CONF if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, STREAM_STATE_CONF[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,9 +50,10 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_dataframe(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> str:
+def write_dataframe(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
+                    partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to a folder that must not exist yet."""
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     if options:
@@ -88,7 +90,7 @@ def read_snapshot(spark: SparkSession, table: str, schema: StructType | None = N
     return reader.load(latest_snapshot(spark, table))
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> str | None:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str | None:
     """Write one micro-batch's rows unless that batch is already committed.
 
     Returns the folder written, or None when a replay found the batch done.
@@ -96,7 +98,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> str | None:
     if committed_batch(df.sparkSession, root, batch_id) is not None:
         return None
     prefix = f"batch-{batch_id:020d}-"
-    return write_dataframe(df, f"{root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}")
+    return write_dataframe(df, f"{root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}", partition_by=partition_by)
 
 
 def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:

@@ -1,12 +1,10 @@
 """Units reserved in open carts, kept while requests and payments stream in.
 
-Two queries share one output folder. The first writes every event and every
-hold as soon as its request arrives. The second is the streaming checkout, which
-closes sessions once no more rows can change them; holds of closed sessions are
-final. In between, a cart is open until it is paid or its last action is longer
-ago than the gap, so the units held right now follow from the written events of
-orders that were active within the gap, and a silent cart frees its units
-without another event.
+The streaming checkout does the work. Before it settles a batch, every hold is
+written as soon as its request arrives. Holds of closed sessions are final. In
+between, a cart is open until it is paid or its last action is longer ago than
+the gap, so the units held right now follow from the checkout's open carts, and a
+silent cart frees its units without another event.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.operators import checkout as co
 from shopfloor.operators.catalog import item_offers
 from shopfloor.operators.inventory import ITEM_KEYS
-from shopfloor.session import materialize
 from shopfloor.sources import snapshots
 from shopfloor.streaming import jobs as sj
 
@@ -36,33 +33,27 @@ def session_holds(events: DataFrame, gap_minutes: int = sj.DEFAULT_GAP_MINUTES)
             .select(HOLD_COLUMNS))
 
 
-class ArrivalSink:
-    """foreachBatch sink: the batch's events, and a hold for each of its requests that finds stock."""
-
-    def __init__(self, offers: DataFrame, out: str) -> None:
-        self.offers, self.out = offers, out
+class HoldSink(sj.CheckoutSink):
+    """foreachBatch sink: a hold for each new request that finds stock, then the checkout of the batch."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, root = self.offers.sparkSession, f"{self.out}/arrivals"
-        written = snapshots.committed_batch(spark, root, batch_id) or snapshots.write_batch_once(batch, root, batch_id)
-        requests = spark.read.parquet(written).where("kind = 'request'")
+        events, carts = self.new_events(batch, batch_id)
+        if carts is not None:  # a copy of an event already held opens nothing
+            events = events.join(carts.select(*co.EVENT_KEYS), co.EVENT_KEYS, "left_anti")
+        requests = co.distinct_events(events.where("kind = 'request'"))
         opened = co.request_checks(requests, self.offers).where("status = 'accepted' and quantity > 0")
         snapshots.write_batch_once(opened.select("order_id", "seq", *ITEM_KEYS, "quantity", F.col("ts").alias("held_from")),
                                    f"{self.out}/opened_holds", batch_id)
+        super().__call__(batch, batch_id)
 
 
 def start_hold_streams(spark: SparkSession, requests_path: str, payments_path: str, catalog: DataFrame, out: str,
                        checkpoint: str, gap_minutes: int = sj.DEFAULT_GAP_MINUTES, delay: str = sj.DEFAULT_DELAY,
                        max_files_per_trigger: int | None = None, available_now: bool = False) -> list[StreamingQuery]:
-    """Start writing holds as they arrive, and the checkout that settles them."""
-    opening = sj.opening_catalog(catalog, out)
-    events = sj.order_event_stream(spark, requests_path, payments_path, delay, max_files_per_trigger)
-    writer = events.writeStream.option("checkpointLocation", f"{checkpoint}/arrivals")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    arrivals = writer.outputMode("append").foreachBatch(ArrivalSink(materialize(item_offers(opening), "item_offers"), out)).start()
-    return [arrivals, sj.start_checkout_stream(spark, requests_path, payments_path, opening, out, f"{checkpoint}/checkout",
-                                               gap_minutes, delay, max_files_per_trigger, available_now)]
+    """Start the stream that writes holds as they arrive and settles their carts."""
+    events = sj.order_event_stream(spark, requests_path, payments_path, max_files_per_trigger)
+    sink = HoldSink(sj.opening_catalog(catalog, out), out, gap_minutes, delay)
+    return [sj.start_appending(events, checkpoint, available_now, sink)]
 
 
 def read_holds(spark: SparkSession, out: str, gap_minutes: int = sj.DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -72,12 +63,9 @@ def read_holds(spark: SparkSession, out: str, gap_minutes: int = sj.DEFAULT_GAP_
 
 def read_units_held(spark: SparkSession, out: str, gap_minutes: int = sj.DEFAULT_GAP_MINUTES) -> DataFrame:
     """Units per item that open carts hold at the newest event time seen."""
-    events = spark.read.parquet(*snapshots.committed_batches(spark, f"{out}/arrivals"))
-    now = events.agg(F.max("ts")).first()[0]
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    active = events.where(F.col("ts") + gap >= F.lit(now)).select("order_id").distinct()
-    sessions = sj.checkout_sessions(events.join(active, "order_id"), gap_minutes)
+    carts = sj.read_carts(spark, snapshots.committed_batches(spark, f"{out}/carts")[-1]).where("not closed")
+    now = F.lit(carts.agg(F.max("ts")).first()[0])
     offers = item_offers(snapshots.read_snapshot(spark, f"{out}/opening_catalog"))
-    return (session_holds(sj.settle_sessions(sessions, offers), gap_minutes)
-            .where((F.col("result") == "released") & (F.col("held_until") >= F.lit(now)))
+    return (session_holds(sj.settle_sessions(carts, offers), gap_minutes)
+            .where((F.col("result") == "released") & (F.col("held_until") >= now))
             .groupBy(*ITEM_KEYS).agg(F.sum("quantity").alias("units_held")))

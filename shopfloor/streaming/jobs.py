@@ -1,7 +1,9 @@
 """Structured Streaming versions of checkout, request checks, demand and enrolment.
 
 Sources are Parquet file streams (a folder or a glob of files), read in file
-arrival order. Redelivered copies are dropped by key in the state store.
+arrival order. Redelivered copies carry the same event time, so jobs that gather
+events by session or hour drop them there; the others drop them by key in the
+state store.
 Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off.
 
@@ -10,9 +12,8 @@ Event-time rules:
 * rows more than ``delay`` (3 days) of event time behind the latest event may
   be dropped (the watermark);
 * an order's actions split into sessions at pauses longer than ``gap``
-  (30 minutes). Spark's session windows end at the last event plus the gap,
-  exclusive, so the gap passed to Spark is one microsecond longer: an event
-  exactly 30 minutes after the previous one stays in the same session.
+  (30 minutes): an event exactly 30 minutes after the previous one stays in the
+  same session.
 
 Sinks written from ``foreachBatch`` use ``write_batch_once``: a replayed batch
 finds its committed output and writes nothing, so nothing is applied twice.
@@ -20,7 +21,9 @@ finds its committed output and writes nothing, so nothing is applied twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,20 +32,15 @@ from shopfloor.operators import checkout as co
 from shopfloor.operators import inventory as inv
 from shopfloor.operators import members
 from shopfloor.operators.catalog import item_offers
-from shopfloor.operators.events import EVENT_LOG_COLUMNS, event_log
+from shopfloor.operators.events import EVENT_LOG_COLUMNS, MICROS_PER_MINUTE, event_log
 from shopfloor.schemas import BASKET_REQUESTS, CATALOG, MEMBERSHIP_SIGNUPS, PAYMENT_ATTEMPTS
-from shopfloor.session import materialize
+from shopfloor.session import materialize, state_on_disk
 from shopfloor.sources import snapshots
 
 DEFAULT_DELAY = "3 days"
 DEFAULT_GAP_MINUTES = 30
 
 
-def session_gap(minutes: int) -> str:
-    """Spark session gap for 'a pause longer than ``minutes`` starts a new session'."""
-    return f"{minutes} minutes 1 microsecond"
-
-
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -50,71 +48,106 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool):
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
+def start_appending(df: DataFrame, checkpoint: str, available_now: bool, sink: Callable | str) -> StreamingQuery:
+    """Start appending to a ``foreachBatch`` function or to a folder of Parquet files."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer
+    writer = writer.format("parquet").option("path", sink) if isinstance(sink, str) else writer.foreachBatch(sink)
+    with state_on_disk(df.sparkSession):
+        return writer.start()
 
 
 def order_event_stream(spark: SparkSession, requests_path: str, payments_path: str,
-                       delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests and payments as one event stream, copies dropped within the watermark."""
-    req = read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger).withWatermark("ts", delay)
-    pay = read_stream(spark, payments_path, PAYMENT_ATTEMPTS, max_files_per_trigger).withWatermark("ts", delay)
-    return event_log(req, pay).dropDuplicatesWithinWatermark(["order_id", "seq"])
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests and payments as one event stream, redelivered copies included."""
+    return event_log(read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger),
+                     read_stream(spark, payments_path, PAYMENT_ATTEMPTS, max_files_per_trigger))
 
 
 # --- checkout -------------------------------------------------------------------------------
 
 SESSION_KEYS = ["order_id", "session_start"]
 SESSION_COLUMNS = ["order_id", "session_start", "outcome", "paid_seq", "n_lines", "total_amount"]
+CART_SCHEMA = ("order_id bigint, seq bigint, kind string, ts timestamp, item_group string, item_name string, "
+               "quantity_raw string, method string, confirmation string, cash_raw string, "
+               "session_start timestamp, session_end timestamp, closed boolean")
 
 
 def checkout_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """Close each order session once the watermark passes its end; one row per session.
-
-    A session holds what one shopper did between pauses, so collecting its
-    events into one row is bounded.
-    """
-    return (events.groupBy("order_id", F.session_window("ts", session_gap(gap_minutes)).alias("session"))
-            .agg(F.collect_list(F.struct(*EVENT_LOG_COLUMNS)).alias("events"))
-            .select("order_id", F.col("session.start").alias("session_start"), "events"))
+    """Each event once, with the first and last event time of its session; one shuffle by order."""
+    by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time))
+    starts = F.when(pause.isNull() | (pause > gap_minutes * MICROS_PER_MINUTE), F.col("ts"))
+    return (events.repartition("order_id").distinct().withColumn("_starts", starts)
+            .withColumn("session_start", F.last("_starts", ignorenulls=True).over(by_time))
+            .withColumn("session_end", F.max("ts").over(Window.partitionBy(*SESSION_KEYS))).drop("_starts"))
 
 
-def settle_sessions(batch: DataFrame, offers: DataFrame) -> DataFrame:
-    """Checkout state of every event of a batch of closed sessions.
+def settle_sessions(sessions: DataFrame, offers: DataFrame) -> DataFrame:
+    """Checkout state of every event of ``checkout_sessions``.
 
     Each session is checked, billed, settled and closed as an order of its
     own, keyed by (order_id, session_start).
     """
-    flat = batch.select("order_id", "session_start", F.inline("events").alias(*[
-        "_order_id" if c == "order_id" else c for c in EVENT_LOG_COLUMNS])).drop("_order_id")
-    requests = flat.where(F.col("kind") == "request")
-    payments = flat.where(F.col("kind") == "payment")
-    checks = co.request_checks(requests, offers)
-    return co.order_activity(checks, payments, SESSION_KEYS)
+    checks = co.request_checks(sessions.where(F.col("kind") == "request"), offers)
+    return co.order_activity(checks, sessions.where(F.col("kind") == "payment"), SESSION_KEYS)
 
 
 class CheckoutSink:
     """foreachBatch sink of the streaming checkout.
 
-    Per batch it writes the closed sessions and their event state (every request
+    Open carts are kept as a table (``carts``), not in a state store: each batch
+    joins its events to the carts left open before it, splits them into sessions
+    and closes those that no event within the allowance can still extend. So
+    the carts take neither executor memory nor a look-up each, but the events of the
+    last days are written again with every batch.
+
+    Per batch it writes these carts and the event state of the closed ones (every request
     and attempt with its status, bill, settlement and ``counted`` flag), then
     the session outcomes and the units sold per item up to this batch, and
     finally commits new stock as a new stock snapshot. A batch reads only its
-    own rows, the totals of the batch before it and the opening stock. All but
+    own rows, the open carts and totals of the batch before it and the opening stock. All but
     the first write run in the catalog's session, because Spark turns adaptive
     execution off in the session of a stream. Counted lines and settled attempts are
     read from the event state (``read_counted_lines``, ``read_settled_attempts``).
     """
 
-    def __init__(self, catalog: DataFrame, out: str):
+    def __init__(self, catalog: DataFrame, out: str, gap_minutes: int = DEFAULT_GAP_MINUTES, delay: str = DEFAULT_DELAY):
         self.catalog = catalog
         self.offers = materialize(item_offers(catalog), "item_offers")
         self.out = out.rstrip("/")
+        self.gap_minutes, self.delay = gap_minutes, delay
         self._prepared = None
 
+    def watermark(self, events: DataFrame) -> int | None:
+        """Microseconds up to which events may be dropped; None until both tables have sent some.
+
+        The newest events always belong to open carts, so these alone tell it.
+        """
+        newest = [F.max(F.when(F.col("kind") == kind, F.col("ts"))) for kind in ("request", "payment")]
+        both = F.when(newest[0].isNotNull() & newest[1].isNotNull(), F.least(*newest))
+        return events.agg(F.unix_micros(both - F.expr(f"interval {self.delay}"))).first()[0]
+
+    def new_events(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        """The batch without rows that come too late, and the events of carts open before it, if any."""
+        earlier = snapshots.last_batch_before(self.catalog.sparkSession, f"{self.out}/carts", batch_id)
+        if earlier is None:
+            return batch, None
+        carts = read_carts(self.catalog.sparkSession, earlier).where("not closed").select(*EVENT_LOG_COLUMNS)
+        passed = self.watermark(carts)
+        return batch if passed is None else batch.where(F.unix_micros("ts") >= passed), carts
+
+    def write_carts(self, batch: DataFrame, batch_id: int) -> str:
+        events, carts = self.new_events(batch, batch_id)
+        events = events.select(*EVENT_LOG_COLUMNS)
+        events = events if carts is None else events.unionByName(carts)
+        passed = self.watermark(events)
+        ends = F.unix_micros("session_end") + self.gap_minutes * MICROS_PER_MINUTE
+        closed = F.lit(False) if passed is None else ends < passed
+        return snapshots.write_batch_once(checkout_sessions(events, self.gap_minutes).withColumn("closed", closed),
+                                          f"{self.out}/carts", batch_id, partition_by=["closed"])
+
     def prepared_stock(self) -> DataFrame:
         """Opening stock with its allocation prefix sums, written once per stream."""
         if self._prepared is None:
@@ -134,10 +167,9 @@ class CheckoutSink:
         # the outputs a stopped run did not commit.
         written = snapshots.committed_batch(spark, events_root, batch_id)
         if written is None:
-            closed = (snapshots.committed_batch(spark, f"{self.out}/closed", batch_id)
-                      or snapshots.write_batch_once(batch, f"{self.out}/closed", batch_id))
+            carts = snapshots.committed_batch(spark, f"{self.out}/carts", batch_id) or self.write_carts(batch, batch_id)
             written = snapshots.write_batch_once(
-                settle_sessions(spark.read.parquet(closed), self.offers), events_root, batch_id)
+                settle_sessions(read_carts(spark, carts).where("closed"), self.offers), events_root, batch_id)
         events = spark.read.parquet(written)
         summary = co.order_summary(events, SESSION_KEYS)
         snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
@@ -158,6 +190,11 @@ class CheckoutSink:
             inv.apply_allocation(self.prepared_stock(), spark.read.parquet(written)), f"{self.out}/stock")
 
 
+def read_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """The carts of one batch; ``closed`` tells which are final."""
+    return spark.read.schema(CART_SCHEMA).parquet(folder)
+
+
 def _read_events(spark: SparkSession, out: str) -> DataFrame:
     paths = snapshots.committed_batches(spark, f"{out.rstrip('/')}/events")
     return spark.read.parquet(*paths)
@@ -198,11 +235,9 @@ def start_checkout_stream(spark: SparkSession, requests_path: str, payments_path
                           max_files_per_trigger: int | None = None,
                           available_now: bool = False) -> StreamingQuery:
     """Start the streaming checkout; ``catalog`` is the clean catalog (opening stock)."""
-    events = order_event_stream(spark, requests_path, payments_path, delay, max_files_per_trigger)
-    sessions = checkout_sessions(events, gap_minutes)
-    sink = CheckoutSink(opening_catalog(catalog, out), out)
-    return (_writer(sessions, checkpoint, available_now)
-            .outputMode("append").foreachBatch(sink).start())
+    events = order_event_stream(spark, requests_path, payments_path, max_files_per_trigger)
+    sink = CheckoutSink(opening_catalog(catalog, out), out, gap_minutes, delay)
+    return start_appending(events, checkpoint, available_now, sink)
 
 
 def read_closed_sessions(spark: SparkSession, out: str) -> DataFrame:
@@ -230,8 +265,7 @@ def start_request_status_stream(spark: SparkSession, requests_path: str, catalog
     offers = materialize(item_offers(catalog), "item_offers")
     requests = read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger)
     checks = co.request_checks(requests.dropDuplicates(["order_id", "seq"]), offers)
-    return (_writer(checks.select(*co.REQUEST_CHECK_COLUMNS), checkpoint, available_now)
-            .outputMode("append").format("parquet").option("path", out).start())
+    return start_appending(checks.select(*co.REQUEST_CHECK_COLUMNS), checkpoint, available_now, out)
 
 
 # --- event log ------------------------------------------------------------------------------
@@ -248,8 +282,7 @@ def start_event_dedup_stream(spark: SparkSession, requests_path: str, payments_p
     req = read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger)
     pay = read_stream(spark, payments_path, PAYMENT_ATTEMPTS, max_files_per_trigger)
     log = event_log(req, pay).dropDuplicates(["order_id", "seq"])
-    return (_writer(log.select(*EVENT_LOG_COLUMNS), checkpoint, available_now)
-            .outputMode("append").format("parquet").option("path", out).start())
+    return start_appending(log.select(*EVENT_LOG_COLUMNS), checkpoint, available_now, out)
 
 
 # --- hourly demand --------------------------------------------------------------------------
@@ -276,8 +309,7 @@ def start_demand_stream(spark: SparkSession, requests_path: str, out: str, check
                  .agg(F.sum("_n").alias("n_requests"), F.sum("_units").alias("units"),
                       F.count(F.lit(1)).alias("n_orders"))
                  .select(F.col("w.start").alias("window_start"), "group_key", "n_requests", "units", "n_orders"))
-    return (_writer(per_group, checkpoint, available_now)
-            .outputMode("append").format("parquet").option("path", out).start())
+    return start_appending(per_group, checkpoint, available_now, out)
 
 
 # --- membership -----------------------------------------------------------------------------
@@ -314,8 +346,7 @@ def start_membership_stream(spark: SparkSession, signups_path: str, roster: Data
     """Enrol members continuously from the sign-up stream."""
     signups = read_stream(spark, signups_path, MEMBERSHIP_SIGNUPS, max_files_per_trigger)
     accepted = members.accept_signups(signups).dropDuplicates(["signup_id"])
-    return (_writer(accepted, checkpoint, available_now)
-            .foreachBatch(RosterSink(roster, out)).start())
+    return start_appending(accepted, checkpoint, available_now, RosterSink(roster, out))
 
 
 
