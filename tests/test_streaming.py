@@ -193,3 +193,11 @@ def test_holds_open_on_arrival_and_end_with_the_cart(spark, shop, tmp_path):
         paid, last = lines[key].paid_ts, max(_ts(*row[:2]) for row in REQUESTS + PAYMENTS if row[0] == key[0])
         assert (hold.held_from, hold.held_until, hold.result) == (
             lines[key].ts, paid or last + dt.timedelta(minutes=30), "sold" if paid else "released")
+
+
+def test_open_carts_need_no_streaming_state(spark, shop, tmp_path):
+    _stage_orders(spark, str(tmp_path), [[1, 2], [3]], with_sentinel=False)
+    query = sj.start_checkout_stream(spark, f"{tmp_path}/requests/*", f"{tmp_path}/payments/*", inputs.clean_catalog(spark, shop),
+                                     f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
