@@ -292,22 +292,23 @@ def start_demand_stream(spark: SparkSession, requests_path: str, out: str, check
                         available_now: bool = False) -> StreamingQuery:
     """Requests, units and distinct orders per group and UTC hour, each window written once final.
 
-    Distinct orders come from two chained aggregations: first per (hour,
-    group, order), then per (hour, group); both run in the state store and
-    emit a window once the watermark passes its end.
+    Two chained aggregations: one row per hour and order gathers the order's
+    distinct requests, which also drops redelivered copies; then these are
+    counted per hour and group. Both run in the state store and emit a window
+    once the watermark passes its end.
     """
-    requests = (read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger)
-                .withWatermark("ts", delay)
-                .dropDuplicatesWithinWatermark(["order_id", "seq"]))
-    per_order = (requests
-                 .groupBy(F.window("ts", "1 hour").alias("hour"), F.lower("item_group").alias("group_key"),
-                          "order_id")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.coalesce(F.sum(parse_quantity("quantity_raw")), F.lit(0)).alias("_units")))
-    per_group = (per_order
+    requests = read_stream(spark, requests_path, BASKET_REQUESTS, max_files_per_trigger).withWatermark("ts", delay)
+    request = F.struct(F.lower("item_group").alias("group_key"), "seq", parse_quantity("quantity_raw").alias("units"))
+    per_order = (requests.groupBy(F.window("ts", "1 hour").alias("hour"), "order_id")
+                 .agg(F.array_sort(F.collect_set(request)).alias("requests")))
+    # In the sorted requests of an order, each group's first one counts the order.
+    opens_group = F.transform("requests", lambda r, i: F.struct(
+        r["group_key"].alias("group_key"), r["units"].alias("units"),
+        ((i == 0) | ~r["group_key"].eqNullSafe(F.get("requests", i - 1)["group_key"])).alias("first")))
+    per_group = (per_order.select("hour", F.inline(opens_group))
                  .groupBy(F.window(F.window_time("hour"), "1 hour").alias("w"), "group_key")
-                 .agg(F.sum("_n").alias("n_requests"), F.sum("_units").alias("units"),
-                      F.count(F.lit(1)).alias("n_orders"))
+                 .agg(F.count(F.lit(1)).alias("n_requests"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+                      F.count_if("first").alias("n_orders"))
                  .select(F.col("w.start").alias("window_start"), "group_key", "n_requests", "units", "n_orders"))
     return start_appending(per_group, checkpoint, available_now, out)
 

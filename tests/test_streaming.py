@@ -201,3 +201,12 @@ def test_open_carts_need_no_streaming_state(spark, shop, tmp_path):
                                      f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True)
     query.awaitTermination()
     assert query.lastProgress["stateOperators"] == []
+
+
+def test_hourly_demand_keeps_a_row_per_order_and_hour_on_disk(spark, tmp_path):
+    _stage_orders(spark, str(tmp_path), [[1, 2, 3]], with_sentinel=False)
+    query = sj.start_demand_stream(spark, f"{tmp_path}/requests/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    stores = query.recentProgress[0]["stateOperators"]
+    assert [s["operatorName"] for s in stores] == ["stateStoreSave", "stateStoreSave"]
+    assert all(any(metric.startswith("rocksdb") for metric in s["customMetrics"]) for s in stores)
