@@ -1,7 +1,9 @@
 """Checkout operators: check requests, price cart lines, bill, settle, close.
 
 All orders are processed at once. Requests (joined to the item offers) and
-payment attempts are unioned and shuffled once by order. A running sum over
+payment attempts are unioned and shuffled once by order; redelivered copies are
+dropped there, next to each other, rather than in a shuffle of their own, and only
+the text as typed is moved, not the keys made from it. A running sum over
 ``seq`` gives every attempt its bill (the cart built before it); the attempt
 is settled, the order's first successful payment is found and the counted
 cart lines are marked on that same partitioning, and per-order summaries
@@ -83,16 +85,15 @@ def match_requests(requests: DataFrame, offers: DataFrame) -> DataFrame:
     Adds ``available`` and ``unit_price`` (null when no offer matches),
     ``_item_known`` and ``_group_known`` flags.
     """
-    reqs = requests.select(
-        *[c for c in requests.columns if c not in ("group_key", "name_key", "quantity")],
-        F.lower("item_group").alias("group_key"),
-        F.lower("item_name").alias("name_key"),
-        parse_quantity("quantity_raw").alias("quantity"))
-    items = offers.select("group_key", "name_key", "available", "unit_price",
+    group, name = F.lower("item_group"), F.lower("item_name")
+    items = offers.select(F.col("group_key").alias("_group"), F.col("name_key").alias("_name"), "available", "unit_price",
                           F.lit(True).alias("_item_known"))
-    groups = offers.select("group_key").distinct().withColumn("_group_known", F.lit(True))
-    return (reqs.join(items, ["group_key", "name_key"], "left")
-            .join(groups, ["group_key"], "left"))
+    groups = offers.select(F.col("group_key").alias("_known_group")).distinct().withColumn("_group_known", F.lit(True))
+    return (requests.drop("group_key", "name_key", "quantity")
+            .join(items, (group == F.col("_group")) & (name == F.col("_name")), "left")
+            .join(groups, group == F.col("_known_group"), "left")
+            .withColumns({"group_key": group, "name_key": name, "quantity": parse_quantity("quantity_raw")})
+            .drop("_group", "_name", "_known_group"))
 
 
 REQUEST_CHECK_COLUMNS = ["order_id", "seq", "group_key", "name_key", "quantity",
@@ -138,12 +139,13 @@ def settle(attempts: DataFrame) -> DataFrame:
     }).drop("_cash"))
 
 
-def order_activity(checks: DataFrame, payments: DataFrame,
-                   order_keys: Sequence[str] = ("order_id",)) -> DataFrame:
-    """Every request and payment attempt of every order, with checkout state.
+def order_activity(checks: DataFrame, payments: DataFrame, order_keys: Sequence[str] = ("order_id",),
+                   partitions: int | None = None) -> DataFrame:
+    """Every request and payment attempt of every order once, with checkout state.
 
-    ``checks`` are checked distinct requests and ``payments`` distinct payment
-    attempts, both with ``ts``. Output columns: the order keys, ``seq``,
+    ``checks`` are checked requests and ``payments`` payment attempts, both with
+    ``ts``; redelivered copies may be among them. The result is partitioned by
+    the order keys, into ``partitions`` when given. Output columns: the order keys, ``seq``,
     ``kind`` (``request`` or ``payment``), ``ts``, item and payment fields, and
 
     * ``is_line``: an accepted request, i.e. a cart line, with ``line_total``;
@@ -156,37 +158,39 @@ def order_activity(checks: DataFrame, payments: DataFrame,
     The running cart of each order is a window sum over ``seq``.
     """
     keys = list(order_keys)
-    settled = _settle_orders(_order_events(checks, payments, keys), keys)
+    events = _order_events(checks, payments, keys)
+    events = events.repartition(partitions, *keys) if partitions else events.repartition(*keys)
+    settled = _settle_orders(_price_lines(_drop_copies(events, keys)), keys)
     counted = F.col("is_line") & (F.col("paid_seq").isNull() | (F.col("seq") < F.col("paid_seq")))
     return (settled.withColumn("counted", counted)
             .drop("_cart_before", "_lines_before", "_one_line", "_first_paid", "request_status"))
 
 
 def _order_events(checks: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
-    """Checked requests (priced when accepted) and payment attempts as one frame."""
-    accepted = F.col("status") == "accepted"
-    req = (checks.withColumn("line_total",
-                             F.when(accepted, checked_product(F.col("quantity"), F.col("unit_price"))))
-           .select(*keys, "seq", "ts", F.lit("request").alias("kind"),
-                   "item_group", "item_name", "quantity_raw",
-                   "group_key", "name_key", "quantity", "available", "unit_price", "line_total",
-                   F.col("status").alias("request_status"),
-                   F.lit(None).cast("string").alias("method"),
-                   F.lit(None).cast("string").alias("confirmation"),
-                   F.lit(None).cast("string").alias("cash_raw")))
+    """Checked requests and payment attempts as one frame."""
+    requested = {"item_group": "string", "item_name": "string", "quantity_raw": "string", "quantity": "bigint",
+                 "available": "bigint", "unit_price": "bigint", "request_status": "string"}
+    paid_with = ["method", "confirmation", "cash_raw"]
+    req = checks.withColumnRenamed("status", "request_status").select(
+        *keys, "seq", "ts", F.lit("request").alias("kind"), *requested,
+        *[F.lit(None).cast("string").alias(c) for c in paid_with])
     pay = payments.select(*keys, "seq", "ts", F.lit("payment").alias("kind"),
-                          F.lit(None).cast("string").alias("item_group"),
-                          F.lit(None).cast("string").alias("item_name"),
-                          F.lit(None).cast("string").alias("quantity_raw"),
-                          F.lit(None).cast("string").alias("group_key"),
-                          F.lit(None).cast("string").alias("name_key"),
-                          F.lit(None).cast("bigint").alias("quantity"),
-                          F.lit(None).cast("bigint").alias("available"),
-                          F.lit(None).cast("bigint").alias("unit_price"),
-                          F.lit(None).cast("bigint").alias("line_total"),
-                          F.lit(None).cast("string").alias("request_status"),
-                          "method", "confirmation", "cash_raw")
-    return (req.unionByName(pay)
+                          *[F.lit(None).cast(t).alias(c) for c, t in requested.items()], *paid_with)
+    return req.unionByName(pay)
+
+
+def _drop_copies(events: DataFrame, keys: list[str]) -> DataFrame:
+    """One of each group of equal events. Sorted by ``seq`` first, as the running cart needs them."""
+    fields = ["seq", "kind", "ts", "item_group", "item_name", "quantity", "method", "confirmation", "cash_raw"]
+    event = F.struct(*fields)
+    before = F.lag(event).over(Window.partitionBy(*keys).orderBy(*fields))
+    return events.withColumn("_copy", event.eqNullSafe(before)).where(~F.col("_copy")).drop("_copy")
+
+
+def _price_lines(events: DataFrame) -> DataFrame:
+    """Adds the item keys and, to accepted requests, the line total."""
+    total = F.when(F.col("request_status") == "accepted", checked_product(F.col("quantity"), F.col("unit_price")))
+    return (events.withColumns({"group_key": F.lower("item_group"), "name_key": F.lower("item_name"), "line_total": total})
             .withColumns({"is_line": F.col("line_total").isNotNull(),
                           "_one_line": F.when(F.col("line_total").isNotNull(), F.lit(1))}))
 

@@ -34,8 +34,10 @@ def checks(spark: SparkSession, folder: str) -> DataFrame:
     return co.request_checks(distinct_requests(spark, folder), offers(spark, folder))
 
 
-def activity(spark: SparkSession, folder: str) -> DataFrame:
-    return co.order_activity(checks(spark, folder), distinct_payments(spark, folder))
+def activity(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Checkout state of every event; copies are dropped once the events lie by order."""
+    checked = co.request_checks(tables.read_requests(spark, folder), offers(spark, folder))
+    return co.order_activity(checked, tables.read_payments(spark, folder), partitions=partitions)
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from shopfloor.operators.events import order_history
 from shopfloor.plans import catalog_queries as cq
 from shopfloor.plans import checkout_queries as kq
+from shopfloor.plans import inputs
 from shopfloor.plans import sales_queries as sq
 
 
@@ -36,11 +38,16 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_checkout_shuffles_events_once_by_order(spark, sf0001):
     plan = _plan(kq.order_outcomes(spark, sf0001))
-    # One exchange on the order key alone; the others are the deduplication
-    # exchanges on whole rows.
+    # One exchange on the order key alone.
     assert len(re.findall(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)) == 1
 
 
+def test_dropping_copies_takes_no_shuffle_of_its_own(spark, sf0001):
+    history = order_history(inputs.activity(spark, sf0001, partitions=5))
+    by_order = re.findall(r"hashpartitioning\(order_id#\d+L[^)]*\)", _plan(history))
+    assert len(by_order) == 1 and by_order[0].endswith(", 5)")
+
+
 def test_planning_the_checkout_starts_no_job(spark, sf0001):
     spark.sparkContext.setJobGroup("planning", "plans only")
     kq.order_outcomes(spark, sf0001)
