@@ -73,3 +73,13 @@ def test_run_goes_on_from_earlier_passes_and_with_new_days(spark, orders, tmp_pa
     assert len(snapshots.list_folders(spark, f"{out}/sold")) == passes + 1
     grown = jobs.stock_ledger_job(spark, write_shop(spark, str(tmp_path / "all"), orders), out)
     assert {tuple(r) for r in grown.collect()} == day_by_day(orders)[0]
+
+
+@pytest.mark.parametrize("pass_orders", [1, 25])
+def test_passes_over_some_days_carry_the_stock_on(spark, orders, tmp_path, pass_orders):
+    expected, stock = day_by_day(orders)
+    written = jobs.run_stock_ledger(spark, write_shop(spark, str(tmp_path / "in"), orders), str(tmp_path / "out"), pass_orders)
+    assert {tuple(r) for r in spark.read.parquet(written["ledger"]).collect()} == expected
+    assert {r.name_key: r.closing_stock for r in spark.read.parquet(written["closing_stock"]).collect()} == stock
+    if pass_orders == 1:
+        assert len(snapshots.list_folders(spark, str(tmp_path / "out" / "sold"))) == len({lines[0][2].date() for lines, _ in orders.values()})
