@@ -56,6 +56,8 @@ def write_dataframe(df: DataFrame, path: str, fmt: str = "parquet", options: dic
     writer = df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if options:
         writer = writer.options(**options)
     writer.save(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from shopfloor.plans import checkout_queries as kq
@@ -48,3 +50,9 @@ def test_catalog_job_publishes_profiles(spark, shop, tmp_path):
     assert set(written) == {"catalog", "catalog_rejects", "null_counts", "schema_profile", "group_item_counts"}
     counts = [tuple(r) for r in jobs.catalog_summary_job(spark, shop, str(tmp_path / "again")).collect()]
     assert counts == [("FRUIT", 1), ("Fruit", 2), ("Pantry", 2), ("Snacks", 1), ("fruit", 1)]
+
+
+def test_snapshot_files_are_compressed_with_zstd(spark, tmp_path):
+    folder = snapshots.write_snapshot(spark.range(3), str(tmp_path / "numbers"))
+    files = [f.name for f in Path(folder).glob("*.parquet")]
+    assert files and all(".zstd." in name for name in files)
