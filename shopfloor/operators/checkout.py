@@ -158,15 +158,20 @@ def order_activity(checks: DataFrame, payments: DataFrame, order_keys: Sequence[
     The running cart of each order is a window sum over ``seq``.
     """
     keys = list(order_keys)
-    events = _order_events(checks, payments, keys)
+    events = order_events(checks, payments, keys)
     events = events.repartition(partitions, *keys) if partitions else events.repartition(*keys)
-    settled = _settle_orders(_price_lines(_drop_copies(events, keys)), keys)
+    return close_orders(_drop_copies(events, keys), keys)
+
+
+def close_orders(events: DataFrame, order_keys: Sequence[str]) -> DataFrame:
+    """The checkout state that ``order_activity`` adds to distinct ``order_events``."""
+    settled = _settle_orders(_price_lines(events), list(order_keys))
     counted = F.col("is_line") & (F.col("paid_seq").isNull() | (F.col("seq") < F.col("paid_seq")))
     return (settled.withColumn("counted", counted)
             .drop("_cart_before", "_lines_before", "_one_line", "_first_paid", "request_status"))
 
 
-def _order_events(checks: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
+def order_events(checks: DataFrame, payments: DataFrame, keys: list[str]) -> DataFrame:
     """Checked requests and payment attempts as one frame."""
     requested = {"item_group": "string", "item_name": "string", "quantity_raw": "string", "quantity": "bigint",
                  "available": "bigint", "unit_price": "bigint", "request_status": "string"}

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.operators import checkout as co
-from shopfloor.operators.catalog import item_offers
 from shopfloor.operators.inventory import ITEM_KEYS
 from shopfloor.sources import snapshots
 from shopfloor.streaming import jobs as sj
@@ -58,14 +57,13 @@ def start_hold_streams(spark: SparkSession, requests_path: str, payments_path: s
 
 def read_holds(spark: SparkSession, out: str, gap_minutes: int = sj.DEFAULT_GAP_MINUTES) -> DataFrame:
     """Final holds: those of all closed sessions."""
-    return session_holds(spark.read.parquet(*snapshots.committed_batches(spark, f"{out}/events")), gap_minutes)
+    return session_holds(sj.read_closed_events(spark, out), gap_minutes)
 
 
 def read_units_held(spark: SparkSession, out: str, gap_minutes: int = sj.DEFAULT_GAP_MINUTES) -> DataFrame:
     """Units per item that open carts hold at the newest event time seen."""
-    carts = sj.read_carts(spark, snapshots.committed_batches(spark, f"{out}/carts")[-1]).where("not closed")
+    carts = spark.read.parquet(snapshots.committed_batches(spark, f"{out}/events")[-1]).where("not closed")
     now = F.lit(carts.agg(F.max("ts")).first()[0])
-    offers = item_offers(snapshots.read_snapshot(spark, f"{out}/opening_catalog"))
-    return (session_holds(sj.settle_sessions(carts, offers), gap_minutes)
+    return (session_holds(carts, gap_minutes)
             .where((F.col("result") == "released") & (F.col("held_until") >= now))
             .groupBy(*ITEM_KEYS).agg(F.sum("quantity").alias("units_held")))

@@ -69,48 +69,46 @@ def order_event_stream(spark: SparkSession, requests_path: str, payments_path: s
 
 SESSION_KEYS = ["order_id", "session_start"]
 SESSION_COLUMNS = ["order_id", "session_start", "outcome", "paid_seq", "n_lines", "total_amount"]
-CART_SCHEMA = ("order_id bigint, seq bigint, kind string, ts timestamp, item_group string, item_name string, "
-               "quantity_raw string, method string, confirmation string, cash_raw string, "
-               "session_start timestamp, session_end timestamp, closed boolean")
 
 
 def checkout_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """Each event once, with the first and last event time of its session; one shuffle by order."""
-    by_time = Window.partitionBy("order_id").orderBy("ts", "seq")
-    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time))
+    """Each event once, with the first event time of its session; one shuffle and one sort by order."""
+    copies_meet = Window.partitionBy("order_id").orderBy("ts", "seq", *[c for c in EVENT_LOG_COLUMNS if c not in ("order_id", "ts", "seq")])
+    event = F.struct(*EVENT_LOG_COLUMNS)
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(copies_meet))
     starts = F.when(pause.isNull() | (pause > gap_minutes * MICROS_PER_MINUTE), F.col("ts"))
-    return (events.repartition("order_id").distinct().withColumn("_starts", starts)
-            .withColumn("session_start", F.last("_starts", ignorenulls=True).over(by_time))
-            .withColumn("session_end", F.max("ts").over(Window.partitionBy(*SESSION_KEYS))).drop("_starts"))
+    return (events.repartition("order_id")
+            .withColumns({"_starts": starts, "_copy": event.eqNullSafe(F.lag(event).over(copies_meet))})
+            .withColumn("session_start", F.last("_starts", ignorenulls=True).over(copies_meet))
+            .where(~F.col("_copy")).drop("_starts", "_copy"))
 
 
 def settle_sessions(sessions: DataFrame, offers: DataFrame) -> DataFrame:
-    """Checkout state of every event of ``checkout_sessions``.
+    """Checkout state of every event of ``checkout_sessions``, all sessions taken as closed.
 
     Each session is checked, billed, settled and closed as an order of its
     own, keyed by (order_id, session_start).
     """
     checks = co.request_checks(sessions.where(F.col("kind") == "request"), offers)
-    return co.order_activity(checks, sessions.where(F.col("kind") == "payment"), SESSION_KEYS)
+    return (co.order_activity(checks, sessions.where(F.col("kind") == "payment"), SESSION_KEYS)
+            .withColumn("closed", F.lit(True)))
 
 
 class CheckoutSink:
     """foreachBatch sink of the streaming checkout.
 
-    Open carts are kept as a table (``carts``), not in a state store: each batch
+    Open carts are kept in a table, not in a state store: each batch
     joins its events to the carts left open before it, splits them into sessions
     and closes those that no event within the allowance can still extend. So
     the carts take neither executor memory nor a look-up each, but the events of the
     last days are written again with every batch.
 
-    Per batch it writes these carts and the event state of the closed ones (every request
-    and attempt with its status, bill, settlement and ``counted`` flag), then
-    the session outcomes and the units sold per item up to this batch, and
-    finally commits new stock as a new stock snapshot. A batch reads only its
-    own rows, the open carts and totals of the batch before it and the opening stock. All but
-    the first write run in the catalog's session, because Spark turns adaptive
-    execution off in the session of a stream. Counted lines and settled attempts are
-    read from the event state (``read_counted_lines``, ``read_settled_attempts``).
+    Per batch it writes the event state once, from a single shuffle by order: every request
+    and attempt with its status, bill, settlement and ``counted`` flag, and whether its session
+    is ``closed``. Then come the session outcomes and the units sold per item up to this batch, and
+    finally new stock as a new stock snapshot. A batch reads only its
+    own rows, the open carts and totals of the batch before it and the opening stock. Counted lines
+    and settled attempts are read from the event state (``read_counted_lines``, ``read_settled_attempts``).
     """
 
     def __init__(self, catalog: DataFrame, out: str, gap_minutes: int = DEFAULT_GAP_MINUTES, delay: str = DEFAULT_DELAY):
@@ -131,22 +129,26 @@ class CheckoutSink:
 
     def new_events(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """The batch without rows that come too late, and the events of carts open before it, if any."""
-        earlier = snapshots.last_batch_before(self.catalog.sparkSession, f"{self.out}/carts", batch_id)
+        earlier = snapshots.last_batch_before(self.catalog.sparkSession, f"{self.out}/events", batch_id)
         if earlier is None:
             return batch, None
-        carts = read_carts(self.catalog.sparkSession, earlier).where("not closed").select(*EVENT_LOG_COLUMNS)
+        carts = self.catalog.sparkSession.read.parquet(earlier).where("not closed").select(*EVENT_LOG_COLUMNS)
         passed = self.watermark(carts)
         return batch if passed is None else batch.where(F.unix_micros("ts") >= passed), carts
 
-    def write_carts(self, batch: DataFrame, batch_id: int) -> str:
+    def write_events(self, batch: DataFrame, batch_id: int) -> str:
+        """Write the state of the batch's events and of the carts open before it."""
         events, carts = self.new_events(batch, batch_id)
         events = events.select(*EVENT_LOG_COLUMNS)
         events = events if carts is None else events.unionByName(carts)
         passed = self.watermark(events)
-        ends = F.unix_micros("session_end") + self.gap_minutes * MICROS_PER_MINUTE
-        closed = F.lit(False) if passed is None else ends < passed
-        return snapshots.write_batch_once(checkout_sessions(events, self.gap_minutes).withColumn("closed", closed),
-                                          f"{self.out}/carts", batch_id, partition_by=["closed"])
+        # Requests meet the offers first, so that all the rest stays where the shuffle by order puts it.
+        checks = co.request_checks(events.where(F.col("kind") == "request"), self.offers)
+        checked = co.order_events(checks, events.where(F.col("kind") == "payment"), ["order_id"])
+        settled = co.close_orders(checkout_sessions(checked, self.gap_minutes), SESSION_KEYS)
+        last = F.unix_micros(F.max("ts").over(Window.partitionBy(*SESSION_KEYS)))
+        closed = F.lit(False) if passed is None else last + self.gap_minutes * MICROS_PER_MINUTE < passed
+        return snapshots.write_batch_once(settled.withColumn("closed", closed), f"{self.out}/events", batch_id)
 
     def prepared_stock(self) -> DataFrame:
         """Opening stock with its allocation prefix sums, written once per stream."""
@@ -162,15 +164,10 @@ class CheckoutSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.catalog.sparkSession
-        events_root = f"{self.out}/events"
         # A replayed batch reuses its committed event state and writes only
         # the outputs a stopped run did not commit.
-        written = snapshots.committed_batch(spark, events_root, batch_id)
-        if written is None:
-            carts = snapshots.committed_batch(spark, f"{self.out}/carts", batch_id) or self.write_carts(batch, batch_id)
-            written = snapshots.write_batch_once(
-                settle_sessions(read_carts(spark, carts).where("closed"), self.offers), events_root, batch_id)
-        events = spark.read.parquet(written)
+        written = snapshots.committed_batch(spark, f"{self.out}/events", batch_id) or self.write_events(batch, batch_id)
+        events = spark.read.parquet(written).where("closed")
         summary = co.order_summary(events, SESSION_KEYS)
         snapshots.write_batch_once(summary.select(*SESSION_COLUMNS), f"{self.out}/sessions", batch_id)
         self.commit_stock(co.paid_lines(events), batch_id)
@@ -190,24 +187,19 @@ class CheckoutSink:
             inv.apply_allocation(self.prepared_stock(), spark.read.parquet(written)), f"{self.out}/stock")
 
 
-def read_carts(spark: SparkSession, folder: str) -> DataFrame:
-    """The carts of one batch; ``closed`` tells which are final."""
-    return spark.read.schema(CART_SCHEMA).parquet(folder)
-
-
-def _read_events(spark: SparkSession, out: str) -> DataFrame:
-    paths = snapshots.committed_batches(spark, f"{out.rstrip('/')}/events")
-    return spark.read.parquet(*paths)
+def read_closed_events(spark: SparkSession, out: str) -> DataFrame:
+    """Event state of every closed session."""
+    return spark.read.parquet(*snapshots.committed_batches(spark, f"{out.rstrip('/')}/events")).where("closed")
 
 
 def read_counted_lines(spark: SparkSession, out: str) -> DataFrame:
     """Counted cart lines of every closed session."""
-    return co.counted_lines(_read_events(spark, out)).select(*SESSION_KEYS, *co.CART_LINE_COLUMNS[1:])
+    return co.counted_lines(read_closed_events(spark, out)).select(*SESSION_KEYS, *co.CART_LINE_COLUMNS[1:])
 
 
 def read_settled_attempts(spark: SparkSession, out: str) -> DataFrame:
     """Settled attempts of every closed session, up to its first success."""
-    events = _read_events(spark, out)
+    events = read_closed_events(spark, out)
     return (events.where(F.col("billed") & (F.col("paid_seq").isNull() | (F.col("seq") <= F.col("paid_seq"))))
             .select(*SESSION_KEYS, "seq", "method", "confirmation", "cash_raw",
                     "amount_due", "status", "paid", "change"))

@@ -210,3 +210,17 @@ def test_hourly_demand_keeps_a_row_per_order_and_hour_on_disk(spark, tmp_path):
     stores = query.recentProgress[0]["stateOperators"]
     assert [s["operatorName"] for s in stores] == ["stateStoreSave", "stateStoreSave"]
     assert all(any(metric.startswith("rocksdb") for metric in s["customMetrics"]) for s in stores)
+
+
+def test_open_and_closed_carts_are_written_once_in_one_table(spark, shop, tmp_path):
+    from shopfloor.operators.events import event_log
+    from shopfloor.sources import snapshots
+
+    _stage_orders(spark, str(tmp_path), [[1, 2, 3, 4, 5, 6]], with_sentinel=True)
+    reqs = spark.read.schema(TABLE_SCHEMAS["basket_requests"]).parquet(f"{tmp_path}/requests/*")
+    pays = spark.read.schema(TABLE_SCHEMAS["payment_attempts"]).parquet(f"{tmp_path}/payments/*")
+    out = str(tmp_path / "out")
+    sj.CheckoutSink(inputs.clean_catalog(spark, shop), out)(event_log(reqs, pays), 0)
+    written = spark.read.parquet(*snapshots.committed_batches(spark, f"{out}/events"))
+    assert written.count() == event_log(reqs, pays).distinct().count()
+    assert {r.closed for r in written.select("closed").distinct().collect()} == {True, False}
