@@ -109,9 +109,12 @@ def _overlapping(docs: DataFrame, ranges: int) -> DataFrame:
     def block(number: int, shingles: list[np.ndarray], rows: list[np.ndarray], digests: list[np.ndarray]) -> pa.RecordBatch:
         # Equal sets of a block are one owner; 0 stands for several.
         digest, owner_of = np.unique(np.concatenate(digests), return_inverse=True)
-        shingle, owner = np.concatenate(shingles), owner_of[np.concatenate(rows)] + 1
-        order = np.argsort(shingle, kind="stable")
+        shingle, owner = np.concatenate(shingles), (owner_of + 1).astype(np.int32)[np.concatenate(rows)]
+        shingles.clear()  # the copies are sorted in their place
+        rows.clear()
+        order = np.argsort(shingle)
         shingle, owner = shingle[order], owner[order]
+        del order
         first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
         several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
         copies = np.bincount(owner_of, minlength=len(digest))
@@ -137,7 +140,7 @@ def _overlapping(docs: DataFrame, ranges: int) -> DataFrame:
             for part in slices(batch, "text"):
                 row, shingle, digest = shingle_sets(part["text"])
                 shingles.append(shingle)
-                rows.append(row + documents)
+                rows.append((row + documents).astype(np.int32))
                 digests.append(digest)
                 held, documents = held + len(row), documents + len(digest)
                 if held >= _HELD:

@@ -16,8 +16,10 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
+from threading import Timer
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,6 +35,8 @@ LENGTH = 2048
 UNIT = 8
 END_ID = 1
 _CACHED_WORDS = 800_000
+_REMEMBERED_SECONDS = 5
+_FORGETTING: list[Timer] = []
 _END = array("H", [END_ID]).tobytes()
 #: Byte-level vocabularies write every byte as a visible character: those that
 #: have none as characters from U+0100 on, in order.
@@ -95,6 +99,24 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@contextmanager
+def tokenizer_in_use(path: str) -> Iterator[WordTokenizer]:
+    """The worker's tokenizer for one task.
+
+    The worker forgets it a few seconds after its last task. It would otherwise
+    hold the memory of all these words while it works on something else.
+    """
+    while _FORGETTING:
+        _FORGETTING.pop().cancel()
+    try:
+        yield word_tokenizer(path)
+    finally:
+        timer = Timer(_REMEMBERED_SECONDS, word_tokenizer.cache_clear)
+        timer.daemon = True
+        timer.start()
+        _FORGETTING.append(timer)
+
+
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable filling of ``capacity`` units (unbounded knapsack); sizes ascend."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -185,24 +207,25 @@ def tail_bounds(total: int, length: int) -> list[tuple[int, int]]:
 def tokenize(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
     """Written table of token ids with each document's rank among the rests of its size and task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ranks, row = word_tokenizer(tokenizer_file), Counter(), 0
+        ranks, row = Counter(), 0
         task = TaskContext.get().partitionId()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = tokenizer.encode(part["text"].to_pylist())
-                counts = [len(i) // 2 for i in ids]
-                sizes = [-(-(n % length) // UNIT) for n in counts]
-                local = []
-                for size in sizes:
-                    local.append(ranks[size])
-                    ranks[size] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(ids)), pa.int64()), pa.array([task] * len(ids), pa.int32()), part["doc_id"],
-                     pa.array(counts, pa.int64()), pa.array(sizes, pa.int32()), pa.array(local, pa.int64()),
-                     pa.array(ids, pa.binary())],
-                    ["row", "task", "doc_id", "doc_tokens", "size", "local_rank", "ids"])
-                row += len(ids)
+        with tokenizer_in_use(tokenizer_file) as tokenizer:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    ids = tokenizer.encode(part["text"].to_pylist())
+                    counts = [len(i) // 2 for i in ids]
+                    sizes = [-(-(n % length) // UNIT) for n in counts]
+                    local = []
+                    for size in sizes:
+                        local.append(ranks[size])
+                        ranks[size] += 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(range(row, row + len(ids)), pa.int64()), pa.array([task] * len(ids), pa.int32()), part["doc_id"],
+                         pa.array(counts, pa.int64()), pa.array(sizes, pa.int32()), pa.array(local, pa.int64()),
+                         pa.array(ids, pa.binary())],
+                        ["row", "task", "doc_id", "doc_tokens", "size", "local_rank", "ids"])
+                    row += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return materialize(rows.mapInArrow(
