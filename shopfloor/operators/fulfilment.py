@@ -54,7 +54,9 @@ def fulfil_claims(lines: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFra
     ``claim`` numbers them in that order within an item.
     """
     order = [*ITEM_KEYS, "paid_ts", "order_id", "seq"]
-    numbered = with_global_position(lines.select(*order, "quantity", "available"), [F.col(c) for c in order], "claim")
+    # Numbering reads its input twice, first to find even ranges.
+    paid = materialize(lines.select(*order, "quantity", "available"), "paid_lines", "zstd")
+    numbered = with_global_position(paid, [F.col(c) for c in order], "claim")
     claims = numbered.withColumn("block", F.floor(F.col("claim") / block_claims))
     several = (claims.groupBy(*ITEM_KEYS).agg(F.min("block").alias("first"), F.max("block").alias("last"))
                .where("first != last").select(*ITEM_KEYS))

@@ -94,14 +94,15 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/shopfloor/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df, purpose: str):
+def materialize(df, purpose: str, compression: str = "snappy"):
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan:
     the branches then scan the written table instead of each recomputing its
     lineage, and a lost executor re-reads files instead of replaying shuffles.
+    Large tables of keys and numbers take less disk with ``zstd``.
     """
     spark = df.sparkSession
     path = fresh_location(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
