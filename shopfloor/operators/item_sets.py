@@ -18,19 +18,20 @@ from shopfloor.session import materialize
 
 def _frequent(held: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
     """Frequent sets with their orders counted, and the orders that hold them."""
-    held = materialize(held, "item_sets")
+    held = materialize(held, "item_sets", "zstd")
     counts = materialize(held.groupBy("items").agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_orders), "frequent_sets")
     return counts, held.join(counts.select("items"), "items")
 
 
 def frequent_item_sets(paid: DataFrame, min_orders: int = 3) -> DataFrame:
     """Every set of three or more items that at least ``min_orders`` paid orders contain whole."""
-    bought = paid.select("order_id", *ITEM_KEYS).distinct()
+    # Written first: what is popular and who bought it both start from here, and the orders are checked only once.
+    bought = materialize(paid.select("order_id", *ITEM_KEYS).distinct(), "bought_items", "zstd")
     popular = bought.groupBy(*ITEM_KEYS).count().where(F.col("count") >= min_orders).select(*ITEM_KEYS)
     # Numbers in the order of the keys keep the sets short and sorted.
     numbered = materialize(with_global_position(popular, [F.col(c) for c in ITEM_KEYS], "item"), "popular_items")
     held = bought.join(numbered, ITEM_KEYS).select("order_id", F.array("item").alias("items"))
-    held, found, size = materialize(held, "item_sets"), [], 1
+    held, found, size = materialize(held, "item_sets", "zstd"), [], 1
     while not held.isEmpty():
         start, last = F.slice("items", 1, size - 1) if size > 1 else F.array().cast("array<bigint>"), F.element_at("items", -1)
         sets = held.select("order_id", start.alias("start"), last.alias("last"))
