@@ -122,7 +122,7 @@ def restock_suggestions(spark: SparkSession, folder: str, horizon_days: int = 7)
     """Items to reorder: next week's forecast demand beyond the stock left after paid sales."""
     requests = materialize(inputs.activity(spark, folder).where(F.col("kind") == "request")
                            .select("order_id", "group_key", "name_key", "ts", "status", "quantity", "line_total", "counted", "paid_seq"),
-                           "checked_requests")
+                           "checked_requests", "zstd")
     stock = inv.allocate_stock(inputs.clean_catalog(spark, folder), inv.sold_quantities(co.paid_lines(requests)))
     return suggest_restock(forecast_item_demand(requests, horizon_days, request_log=requests), stock)
 
