@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.text import shuffle_partitions
 from shopfloor.llm.word_hashes import hash_words, mix, rolling, slices
 from shopfloor.operators.components import connected_components
-from shopfloor.session import materialize
+from shopfloor.session import materialize, small_batches
 
 SHINGLE = 5
 PERCENT = 75
@@ -324,11 +324,12 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     ``docs`` are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = _classes(rows)
-    classes = materialize(members.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-                          .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n")), "set_classes")
-    groups = materialize(_link_classes(rows, classes).join(classes.select("id", "digest"), "id")
-                         .select("digest", "component"), "linked_classes")
+    with small_batches(docs.sparkSession):
+        members = _classes(rows)
+        classes = materialize(members.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
+                              .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n")), "set_classes")
+        groups = materialize(_link_classes(rows, classes).join(classes.select("id", "digest"), "id")
+                             .select("digest", "component"), "linked_classes")
     labels = classes.join(groups, "digest", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return (members.join(labels, "digest", "left")
             .select("doc_id", "n_shingles",
