@@ -13,6 +13,7 @@ joined end to end and cut at sequence boundaries.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -24,19 +25,24 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopfloor.session import materialize
+from shopfloor.llm.word_hashes import slices
+from shopfloor.session import materialize, small_batches
 
 LENGTH = 2048
 UNIT = 8
 END_ID = 1
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 400_000
+#: Text that is encoded at once, each distinct word of it once.
+_ENCODED_BYTES = 1 << 22
 _REMEMBERED_SECONDS = 5
 _FORGETTING: list[Timer] = []
+_SIGNS = string.punctuation.encode()
 _END = array("H", [END_ID]).tobytes()
 #: Byte-level vocabularies write every byte as a visible character: those that
 #: have none as characters from U+0100 on, in order.
@@ -54,7 +60,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids must fit 16 bits")
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {b"": b""}
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of single words; those of letters in normal form go straight to the merges, which is faster."""
@@ -72,25 +78,37 @@ class WordTokenizer:
         ids.update((word, e.ids) for word, e in zip(others, encoded))
         return [array("H", ids[word]).tobytes() for word in words]
 
-    def _learn(self, new: set[bytes]) -> None:
-        # One full stop or comma after a letter is a token of its own.
-        marked = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        missing = [w for w in new - marked | {w[:-1] for w in marked} | {b".", b","} if w not in self._known]
+    def _learn(self, new: list[bytes]) -> None:
+        # ASCII signs at the end, after a letter, are tokens of their own. A special token may end in some.
+        marked = [w for w in new if w[-1] in _SIGNS and w.rstrip(_SIGNS)[-1:].isalpha() and b"<|" not in w]
+        stems = [w.rstrip(_SIGNS) for w in marked]
+        signs = [w[len(stem):] for w, stem in zip(marked, stems)]
+        missing = [*set(new).difference(marked).union(p for p in [*stems, *signs] if p not in self._known)]
         for at in range(0, len(missing), 20_000):
             part = missing[at:at + 20_000]
             self._known.update(zip(part, self._encode_words([w.decode() for w in part])))
-        for word in marked:
-            self._known[word] = self._known[word[:-1]] + self._known[word[-1:]]
+        self._known.update(zip(marked, [self._known[a] + self._known[b] for a, b in zip(stems, signs)]))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of each text and the end id."""
-        raw = [(t or "").encode() for t in texts]
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
         # Special tokens are told apart by case, so texts with their marks stay as they are.
-        split = [(r if b"<|" in r else r.lower()).split() for r in raw]
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {}
-        self._learn({w for words in split for w in words if w not in self._known})
-        return [b"".join(map(self._known.__getitem__, words)) + _END for words in split]
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        row = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        distinct = pc.binary_join(row, " ")[0].as_py().encode().split(b" ")
+        found = [*map(self._known.get, distinct)]
+        if len(self._known) > _CACHED_WORDS:  # what these texts repeat is common and stays
+            self._known = {b"": b""} | {w: ids for w, ids in zip(distinct, found) if ids is not None}
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([distinct[i] for i in missing])
+        for i in missing:
+            found[i] = self._known[distinct[i]]
+        # The ids of all words in a row; those of a text lie between the offsets of its words.
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1][words.offsets.to_numpy() - words.offsets[0].as_py()]
+        flat = memoryview(ids.buffers()[2] or b"")
+        return [bytes(flat[a:b]) + _END for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -99,6 +117,11 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _forget() -> None:
+    word_tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 @contextmanager
 def tokenizer_in_use(path: str) -> Iterator[WordTokenizer]:
     """The worker's tokenizer for one task.
@@ -108,10 +131,11 @@ def tokenizer_in_use(path: str) -> Iterator[WordTokenizer]:
     """
     while _FORGETTING:
         _FORGETTING.pop().cancel()
+    pa.default_memory_pool().release_unused()  # left by other work
     try:
         yield word_tokenizer(path)
     finally:
-        timer = Timer(_REMEMBERED_SECONDS, word_tokenizer.cache_clear)
+        timer = Timer(_REMEMBERED_SECONDS, _forget)
         timer.daemon = True
         timer.start()
         _FORGETTING.append(timer)
@@ -211,9 +235,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
         task = TaskContext.get().partitionId()
         with tokenizer_in_use(tokenizer_file) as tokenizer:
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500)
-                    ids = tokenizer.encode(part["text"].to_pylist())
+                for part in slices(batch, "text", _ENCODED_BYTES):
+                    ids = tokenizer.encode(part["text"])
                     counts = [len(i) // 2 for i in ids]
                     sizes = [-(-(n % length) // UNIT) for n in counts]
                     local = []
@@ -228,8 +251,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
                     row += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return materialize(rows.mapInArrow(
-        run, "row long, task int, doc_id long, doc_tokens long, size int, local_rank long, ids binary"), "tokens")
+    with small_batches(docs.sparkSession):
+        return materialize(rows.mapInArrow(
+            run, "row long, task int, doc_id long, doc_tokens long, size int, local_rank long, ids binary"), "tokens")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = LENGTH) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shopfloor.llm.chat_windows import build_windows, format_turn, read_turns
 from shopfloor.llm.html_text import extract_pages, main_text
-from shopfloor.llm.packing import pack_documents, plan_sequences, tail_bounds
+from shopfloor.llm.packing import WordTokenizer, pack_documents, plan_sequences, tail_bounds
 from shopfloor.llm.quality import build_dictionary, score_quality
 from shopfloor.llm.toxicity import score_toxicity
 
@@ -45,6 +45,20 @@ def test_packed_pieces_give_back_every_token(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_signs_after_a_word_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, words, seen = Tokenizer.from_file(path), WordTokenizer(path), []
+    encode = words._encode_words
+    monkeypatch.setattr(words, "_encode_words", lambda new: seen.extend(new) or encode(new))
+    # Made-up texts with signs, special tokens and white space in odd places.
+    texts = ["what&&& that&&& What### what", "", None, " \t\x0bwhat###\x1cthat \n", "don't' don't's. a''s é... Éa... \u0301a.",
+             "WHAT<|endoftext|>&&& <|ENDOFTEXT|> That<| 5.. 5a.. _a_ a\u00a0b.. ..a.. ...", "x" * 300 + "~^|"]
+    for some in (texts, texts[::-1], texts[1:3], []):
+        assert [np.frombuffer(ids, "u2").tolist() for ids in words.encode(some)] == [
+            plain.encode(t or "", add_special_tokens=False).ids + [1] for t in some]
+    assert seen.count("what") == seen.count("&&&") == 1 and not {"what&&&", "that&&&", "what###"} & set(seen)
+
+
 def test_patterns_use_few_sequences_and_no_item_twice():
     histogram = {n: 50 + 13 * n % 40 for n in range(3, 200, 5)}
     plan = plan_sequences(histogram, 256)
